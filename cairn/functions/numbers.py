@@ -32,7 +32,7 @@ def parse_int(c, type_: str = "int") -> Column:
 def parse_iso_date(c) -> Column:
     """A valid yyyy-MM-dd date, else NULL."""
     c = col_of(c)
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def truncate_to_long(c) -> Column:
