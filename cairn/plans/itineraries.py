@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.flights import day_part, in_year, usable_leg
 from cairn.operators.aggregates import arg_min
+from cairn.session import scratch_path
 from cairn.sources.keyed import KeyedTable, lookup
 from cairn.sources.tables import read_flights
 
@@ -138,10 +139,11 @@ def run_two_leg_itineraries(spark, data_dir, output=None, gap_days=2, year=2008,
     return KeyedTable(spark, f"{output}/trips", TRIP_KEY).upsert(trips)
 
 
-def run_routed_leg_store(spark, data_dir, output):
+def run_routed_leg_store(spark, data_dir, output=None):
     """Write best legs partitioned by day part and date under ``output`` and read them all back."""
-    write_routed_legs(best_legs(_legs_input(spark, data_dir)), output)
-    return read_routed_legs(spark, output)
+    path = output or scratch_path(spark, "routed-legs")
+    write_routed_legs(best_legs(_legs_input(spark, data_dir)), path)
+    return read_routed_legs(spark, path)
 
 
 def run_keyed_lookup(spark, data_dir, keys: DataFrame):
