@@ -69,3 +69,16 @@ SELECT origin, dest, flight_date, dep_time, flight_num FROM (
   FROM flights WHERE NOT regexp_matches(origin, '^\\s*$') AND NOT regexp_matches(dest, '^\\s*$'))
 WHERE rn = 1
 """
+
+COLUMN_UPSERT_SQL = """
+WITH pop AS (SELECT airport AS code, count(*)::BIGINT AS popularity FROM (
+               SELECT origin AS airport FROM flights UNION ALL SELECT dest FROM flights)
+             WHERE NOT regexp_matches(airport, '^\\s*$') GROUP BY airport),
+     rates AS (SELECT origin, dest,
+                      (sum(CASE WHEN coalesce(dep_delay_minutes <= 0, false) THEN 1 ELSE 0 END)::DOUBLE / count(*)) * 100 AS pct
+               FROM flights WHERE NOT regexp_matches(origin, '^\\s*$') AND NOT regexp_matches(dest, '^\\s*$')
+               GROUP BY origin, dest),
+     ranked AS (SELECT origin, dest, row_number() OVER (PARTITION BY origin ORDER BY pct DESC, dest) AS rank FROM rates),
+     lists AS (SELECT origin AS code, list(dest ORDER BY rank) AS top_dest FROM ranked WHERE rank <= 10 GROUP BY origin)
+SELECT code, popularity, top_dest FROM pop FULL OUTER JOIN lists USING (code)
+"""

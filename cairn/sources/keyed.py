@@ -37,7 +37,7 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str] | None
 def upsert_rows(old: DataFrame, new: DataFrame, keys: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
     """Content of ``old`` after writing ``new``: the last write per key wins."""
     latest = last_per_key(new, keys, order)
-    kept = old.join(latest.select(*keys), list(keys), "left_anti")
+    kept = old.join(latest.select(*keys), list(keys), "left_anti").select(*old.columns)
     return kept.unionByName(latest.select(*old.columns))
 
 
@@ -68,7 +68,7 @@ def lookup(table: DataFrame, keys: DataFrame) -> DataFrame:
     A left-semi join: repeated or absent listed keys never repeat or invent rows. The
     key list is shuffled or broadcast by the planner according to its measured size.
     """
-    return table.join(keys.dropDuplicates(), keys.columns, "left_semi")
+    return table.join(keys.dropDuplicates(), keys.columns, "left_semi").select(*table.columns)
 
 
 class KeyedTable:

@@ -116,3 +116,37 @@ def message_rejects(feed: DataFrame) -> DataFrame:
     return feed.select(*FEED_ID, "msg_value", n.alias("fields"), exp.alias("expected")).where(
         F.col("expected").isNull() | (F.col("fields") != F.col("expected"))
     )
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over a view ``flight_feed``: every unique accepted message decoded.
+# ----------------------------------------------------------------------------------
+
+
+def _typed_sql(field: str, name: str) -> str:
+    t = FIELD_TYPES[name]
+    if t == "string":
+        return field
+    if t == "double":
+        return (f"CASE WHEN regexp_full_match({field}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN TRY_CAST({field} AS DOUBLE) END")
+    if t == "int":
+        return f"CASE WHEN regexp_full_match({field}, '[+-]?[0-9]+') THEN TRY_CAST({field} AS INTEGER) END"
+    return f"CASE WHEN regexp_full_match({field}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({field} AS DATE) END"
+
+
+def _decoded_sql() -> str:
+    expected = "CASE topic " + " ".join(f"WHEN '{t}' THEN {len(l)}" for t, l in LAYOUTS.items()) + " END"
+    cols = []
+    for name in DECODED_COLUMNS:
+        arms = [f"WHEN '{t}' THEN {_typed_sql(f'f[{l.index(name) + 1}]', name)}" for t, l in LAYOUTS.items() if name in l]
+        cols.append(f"(CASE topic {' '.join(arms)} END)::{FIELD_TYPES[name].upper()} AS {name}")
+    return f"""
+SELECT topic, partition_id, offset_no, event_ts, {', '.join(cols)}
+FROM (SELECT DISTINCT topic, partition_id, offset_no, event_ts, msg_value, string_split(msg_value, ',') AS f
+      FROM flight_feed)
+WHERE len(f) = {expected}
+"""
+
+
+DECODED_FEED_SQL = _decoded_sql()

@@ -31,6 +31,7 @@ from cairn.operators.aggregates import endpoint_counts
 from cairn.operators.ranking import ranked_list, top_k, top_k_per_group
 from cairn.plans.itineraries import AM_LEG_KEY, BEST_LEG_COLUMNS, LEG_KEY, PM_LEG_KEY, TRIP_KEY, pair_legs
 from cairn.sources.keyed import KeyedTable
+from cairn.sources.records import DECODED_FEED_SQL
 from cairn.streaming.runner import RunLimits, rows_processed, run
 from cairn.streaming.sources import DEFAULT_MAX_LATENESS, decoded_stream, feed_stream
 
@@ -246,3 +247,76 @@ def stream_itineraries(spark, feed: FeedInput, output: str, limits: RunLimits =
     run(_best_leg_state(spark, feed).writeStream.outputMode("update").foreachBatch(publish),
         _checkpoint(output, checkpoint), limits)
     return trips.read()
+
+
+# ----------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over a view ``flight_feed``: the final result of each stream.
+# ----------------------------------------------------------------------------------
+
+def _over_decoded(topic: str) -> str:
+    return f"(SELECT * FROM ({DECODED_FEED_SQL}) WHERE topic = '{topic}')"
+
+
+_PRESENT = "NOT regexp_matches({c}, '^\\s*$')"
+
+STREAM_TOP_AIRPORTS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY n DESC, airport))::INT AS rank, airport, n FROM (
+  SELECT airport, count(*)::BIGINT AS n FROM (
+    SELECT origin AS airport FROM {_over_decoded('endpoints')} UNION ALL SELECT dest FROM {_over_decoded('endpoints')})
+  WHERE {_PRESENT.format(c='airport')} GROUP BY airport)
+ORDER BY n DESC, airport LIMIT 10
+"""
+
+STREAM_TOP_AIRLINES_SQL = f"""
+SELECT (row_number() OVER (ORDER BY pct DESC, airline_id))::INT AS rank, airline_id, pct, flights FROM (
+  SELECT airline_id, (sum(CASE WHEN arr_delay <= 0 THEN 1 ELSE 0 END)::DOUBLE / count(*)) * 100 AS pct,
+         count(*)::BIGINT AS flights
+  FROM {_over_decoded('airline')} WHERE cancelled = 0.0 AND {_PRESENT.format(c='airline_id')} GROUP BY airline_id)
+ORDER BY pct DESC, airline_id LIMIT 10
+"""
+
+STREAM_AIRPORT_CARRIER_RANKINGS_SQL = f"""
+SELECT origin, rank, carrier, round_even(pct, 3) AS pct FROM (
+  SELECT origin, carrier, pct, (row_number() OVER (PARTITION BY origin ORDER BY pct DESC, carrier))::INT AS rank FROM (
+    SELECT origin, carrier, (sum(CASE WHEN carrier_delay <= 0 THEN 1 ELSE 0 END)::DOUBLE / count(*)) * 100 AS pct
+    FROM {_over_decoded('carrier')}
+    WHERE cancelled = 0.0 AND carrier_delay IS NOT NULL AND {_PRESENT.format(c='origin')} GROUP BY origin, carrier))
+WHERE rank <= 10
+"""
+
+STREAM_AIRPORT_DESTINATION_RANKINGS_SQL = f"""
+SELECT origin, rank, dest, pct FROM (
+  SELECT origin, dest, pct, (row_number() OVER (PARTITION BY origin ORDER BY pct DESC, dest))::INT AS rank FROM (
+    SELECT origin, dest, (sum(CASE WHEN dep_delay_minutes <= 0 THEN 1 ELSE 0 END)::DOUBLE / count(*)) * 100 AS pct
+    FROM {_over_decoded('departure')}
+    WHERE dep_delay_minutes IS NOT NULL AND {_PRESENT.format(c='origin')} AND {_PRESENT.format(c='dest')}
+    GROUP BY origin, dest))
+WHERE rank <= 10
+"""
+
+STREAM_ROUTE_MEAN_DELAY_SQL = f"""
+SELECT origin, dest, (sum(trunc(arr_delay)::BIGINT)::BIGINT // count(*))::BIGINT AS mean
+FROM {_over_decoded('route')}
+WHERE arr_delay IS NOT NULL AND {_PRESENT.format(c='origin')} AND {_PRESENT.format(c='dest')}
+GROUP BY origin, dest
+"""
+
+STREAM_BEST_LEGS_SQL = f"""
+SELECT origin, dest, flight_date, day_part, dep_time, flight_num, arr_delay FROM (
+  SELECT *, row_number() OVER (PARTITION BY origin, dest, flight_date, day_part
+                               ORDER BY arr_delay, dep_time, flight_num) AS rn
+  FROM (SELECT origin, dest, flight_date, CASE WHEN dep_time < 1200 THEN 'AM' ELSE 'PM' END AS day_part,
+               dep_time, flight_num, arr_delay
+        FROM {_over_decoded('leg')}
+        WHERE cancelled = 0.0 AND arr_delay IS NOT NULL AND dep_time IS NOT NULL AND flight_date IS NOT NULL
+          AND {_PRESENT.format(c='origin')} AND {_PRESENT.format(c='dest')}))
+WHERE rn = 1
+"""
+
+STREAM_ITINERARIES_SQL = f"""
+WITH legs AS ({STREAM_BEST_LEGS_SQL})
+SELECT a.origin AS x, a.dest AS y, p.dest AS z, a.flight_date AS x_dep_date, a.dep_time AS x_dep_time,
+       p.flight_date AS y_dep_date, p.dep_time AS y_dep_time, a.flight_num AS xy_flight, p.flight_num AS yz_flight
+FROM legs a JOIN legs p ON a.dest = p.origin AND p.flight_date = a.flight_date + 2
+WHERE a.day_part = 'AM' AND p.day_part = 'PM'
+"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.plans.telemetry import POLL_ID, host_ports, host_vlans
+from cairn.plans.telemetry import POLL_ID, TENANT_BANDWIDTH_SQL, host_ports, host_vlans
 from cairn.sources.keyed import KeyedTable
 from cairn.streaming.runner import RunLimits, run_many
 from cairn.streaming.sources import port_stats_stream
@@ -68,3 +68,8 @@ def stream_bandwidth_monitor(spark: SparkSession, source: str, ports: DataFrame,
         writers.append((df.writeStream.outputMode("update").foreachBatch(_publisher(table)), f"{output}/_checkpoint/{name}"))
     run_many(writers, limits)
     return outputs[2][1].read()
+
+
+# Reference SQL (DuckDB) over views ``port_stats``, ``ports`` and ``hosts``: polls sit on 5 s
+# boundaries and all reports are within the lateness bound, so each window is one poll.
+BANDWIDTH_MONITOR_SQL = f"SELECT ts AS window_start, vlan, tx_bytes, rx_bytes FROM ({TENANT_BANDWIDTH_SQL})"

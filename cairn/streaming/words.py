@@ -73,3 +73,27 @@ def stream_top_words(spark: SparkSession, source: str, output: str, stop_words:
     run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint or f"{output}/_checkpoint", limits)
     return table.read()
 
+
+
+# Reference SQL (DuckDB) over views ``titles`` and ``stop_words``: the final result of each stream.
+
+STREAM_FILE_LINES_SQL = "SELECT title AS line FROM titles"
+
+_SENTENCE_WORDS = r"""
+SELECT token AS word FROM (
+  SELECT unnest(regexp_split_to_array(title, '[ \t\n\r\f\v0-9~`!@#$%^&*()+=_:;''",.<>?/\\\[\]{}]+')) AS token FROM titles)
+WHERE token <> ''
+"""
+
+STREAM_WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS n FROM ({_SENTENCE_WORDS}) GROUP BY word"
+
+STREAM_NORMALIZED_WORD_COUNT_SQL = rf"""
+SELECT lower(word) AS word, count(*)::BIGINT AS n FROM ({_SENTENCE_WORDS})
+WHERE lower(word) NOT IN (SELECT lower(regexp_replace(word, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) FROM stop_words)
+GROUP BY lower(word)
+"""
+
+STREAM_TOP_WORDS_SQL = f"""
+SELECT (row_number() OVER (ORDER BY n DESC, word))::INT AS rank, word, n
+FROM ({STREAM_NORMALIZED_WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 10
+"""

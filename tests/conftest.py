@@ -54,7 +54,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return round(v, 6) + 0.0
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
