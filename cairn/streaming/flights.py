@@ -38,16 +38,20 @@ from cairn.streaming.sources import DEFAULT_MAX_LATENESS, decoded_stream, feed_s
 
 @dataclass(frozen=True)
 class FeedInput:
-    """Where the feed comes from: a Parquet folder (or Kafka servers) and its batch cap."""
+    """Where the feed comes from: a Parquet folder (or Kafka servers), its batch cap, and
+    optionally which topics to read instead of a job's default topic."""
 
     source: str
     source_format: str = "parquet"
     max_per_trigger: int | None = None
     glob: str | None = None
     max_lateness: str = DEFAULT_MAX_LATENESS
+    topics: tuple[str, ...] | None = None
 
 
 def decoded(spark: SparkSession, feed: FeedInput, topics: list[str]) -> DataFrame:
+    """Unique decoded messages of ``topics`` (or of the topics the input names)."""
+    topics = list(feed.topics) if feed.topics else topics
     raw = feed_stream(spark, feed.source, topics, feed.source_format, feed.max_per_trigger, feed.glob)
     return decoded_stream(raw, topics, feed.max_lateness)
 
