@@ -48,6 +48,18 @@ def medium_dir() -> str:
     return os.path.join(_data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str | None:
+    """A small copy of the tables with NULLs, repeated rows and repeated keys, when present."""
+    d = os.path.join(_data_root(), "odd")
+    return d if os.path.isdir(d) else None
+
+
+@pytest.fixture(scope="session")
+def data_dirs(small_dir, odd_dir) -> list[str]:
+    return [small_dir] + ([odd_dir] if odd_dir else [])
+
+
 def _norm(v):
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:
         return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
