@@ -1,73 +1,106 @@
 """Streaming bandwidth monitor: per-poll host, switch-drop and tenant roll-ups.
 
-Reports arrive late and out of order. Each report is de-duplicated per
-(ts, switch, port_no) and counted in its 5-second tumbling window (aligned to the
-epoch) while the window is open; the watermark keeps a window open until the
-newest poll time seen is ``allowed_lateness`` past it, after which its state is
-dropped and later reports for it are ignored. Windows are published in update
-mode and upserted by (window_start, key), so the tables hold the final roll-ups
-once the stream has passed. Host and tenant sums are linear, so the tenant roll-up
-is one aggregation over reports labelled with the VLANs of the host they face.
+Reports arrive late and out of order. The late rule is applied per report: a
+report is counted when its poll time is at most ``allowed_lateness`` behind the
+newest poll time received before it (earlier batches, and earlier arrivals within
+its own batch by ``received_at``); otherwise it is dropped. Each poll of a port is
+counted once, also when its copy arrives in a later batch.
+
+State lives in keyed tables written from ``foreachBatch``:
+
+* ``_progress``: the newest poll time after each batch id, so a replayed batch
+  sees exactly the threshold it saw the first time;
+* ``_open_reports``: the counted reports whose windows can still change (within
+  twice the lateness of the newest poll), used to drop repeated polls and to
+  recompute the windows a batch touches;
+* ``hosts``, ``switch_drops``, ``tenants``: the roll-ups per 5-second tumbling
+  window aligned to the epoch, upserted for the windows each batch touches.
+
+Every step is a deterministic function of the batch and the state written for
+earlier batch ids, so replaying a batch rewrites the same rows. The arrival-order
+scan inside a batch sorts that batch only; its size is bounded by the source's
+per-batch cap, not by the data at rest.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.plans.telemetry import POLL_ID, TENANT_BANDWIDTH_SQL, host_ports, host_vlans
 from cairn.sources.keyed import KeyedTable
-from cairn.streaming.runner import RunLimits, run_many
+from cairn.streaming.runner import RunLimits, run
 from cairn.streaming.sources import port_stats_stream
 
 WINDOW = "5 seconds"
+REPORT_COLUMNS = ["ts", "switch", "port_no", "tx_bytes", "rx_bytes", "tx_dropped", "rx_dropped", "received_at"]
 
 
-def _publisher(table: KeyedTable):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch)
+def _window_start(col: str = "ts"):
+    return F.window(col, WINDOW).start
+
 
-    return publish
+def rollups(reports: DataFrame, ports: DataFrame, hosts: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(hosts, switch_drops, tenants) roll-ups per window of reports counted once per poll."""
+    once = reports.groupBy(*POLL_ID).agg(
+        F.max("tx_bytes").alias("tx_bytes"), F.max("rx_bytes").alias("rx_bytes"),
+        F.max("tx_dropped").alias("tx_dropped"), F.max("rx_dropped").alias("rx_dropped"),
+    ).withColumn("window_start", _window_start())
+    faced = once.join(host_ports(ports), ["switch", "port_no"])
+    per_host = faced.groupBy("window_start", "host").agg(
+        F.sum("tx_bytes").cast("long").alias("tx_bytes"), F.sum("rx_bytes").cast("long").alias("rx_bytes"))
+    drops = once.groupBy("window_start", "switch").agg(
+        F.sum(F.coalesce(F.col("tx_dropped"), F.lit(0)) + F.coalesce(F.col("rx_dropped"), F.lit(0))).cast("long").alias("dropped"))
+    tenants = faced.join(host_vlans(hosts), "host").groupBy("window_start", "vlan").agg(
+        F.sum("tx_bytes").cast("long").alias("tx_bytes"), F.sum("rx_bytes").cast("long").alias("rx_bytes"))
+    return per_host, drops, tenants
 
 
 def stream_bandwidth_monitor(spark: SparkSession, source: str, ports: DataFrame, hosts: DataFrame, output: str,
                              allowed_lateness: str = "5 minutes", max_files_per_trigger: int | None = 1,
-                             limits: RunLimits = RunLimits(False, "5 seconds"), glob: str | None = None) -> DataFrame:
-    """Run the three roll-ups; returns the tenant table (window_start, vlan, tx_bytes, rx_bytes).
+                             limits: RunLimits = RunLimits(False, "5 seconds"), glob: str | None = None,
+                             checkpoint: str | None = None) -> DataFrame:
+    """Run the monitor; returns the tenant table (window_start, vlan, tx_bytes, rx_bytes).
 
-    Side outputs: ``output``/hosts (window_start, host, ...) and ``output``/switch_drops.
+    Side outputs: ``output``/hosts (window_start, host, tx_bytes, rx_bytes) and
+    ``output``/switch_drops (window_start, switch, dropped).
     """
-
-    def reports() -> DataFrame:
-        raw = port_stats_stream(spark, source, max_files_per_trigger, glob)
-        return raw.withWatermark("ts", allowed_lateness).dropDuplicatesWithinWatermark(POLL_ID)
-
-    def faced() -> DataFrame:
-        return reports().join(host_ports(ports), ["switch", "port_no"])
-
-    win = F.window("ts", WINDOW)
-
-    host_q = faced().groupBy(win.alias("w"), "host").agg(
-        F.sum("tx_bytes").cast("long").alias("tx_bytes"), F.sum("rx_bytes").cast("long").alias("rx_bytes")
-    ).select(F.col("w.start").alias("window_start"), "host", "tx_bytes", "rx_bytes")
-    drop_q = reports().groupBy(win.alias("w"), "switch").agg(
-        F.sum(F.coalesce(F.col("tx_dropped"), F.lit(0)) + F.coalesce(F.col("rx_dropped"), F.lit(0))).cast("long").alias("dropped")
-    ).select(F.col("w.start").alias("window_start"), "switch", "dropped")
-    tenant_q = faced().join(host_vlans(hosts), "host").groupBy(win.alias("w"), "vlan").agg(
-        F.sum("tx_bytes").cast("long").alias("tx_bytes"), F.sum("rx_bytes").cast("long").alias("rx_bytes")
-    ).select(F.col("w.start").alias("window_start"), "vlan", "tx_bytes", "rx_bytes")
-
-    outputs = [
-        (host_q, KeyedTable(spark, f"{output}/hosts", ["window_start", "host"]), "hosts"),
-        (drop_q, KeyedTable(spark, f"{output}/switch_drops", ["window_start", "switch"]), "switch_drops"),
-        (tenant_q, KeyedTable(spark, f"{output}/tenants", ["window_start", "vlan"]), "tenants"),
-    ]
-    writers = []
-    for df, table, name in outputs:
+    lateness = F.expr(f"INTERVAL {allowed_lateness}")
+    horizon = F.expr(f"INTERVAL {allowed_lateness}") * 2
+    progress = KeyedTable(spark, f"{output}/_progress", ["batch_id"])
+    progress.create_if_absent(spark.createDataFrame([], "batch_id bigint, max_ts timestamp").schema)
+    open_reports = KeyedTable(spark, f"{output}/_open_reports", POLL_ID)
+    raw = port_stats_stream(spark, source, max_files_per_trigger, glob)
+    open_reports.create_if_absent(raw.select(*REPORT_COLUMNS).schema)
+    tables = {
+        "hosts": KeyedTable(spark, f"{output}/hosts", ["window_start", "host"]),
+        "switch_drops": KeyedTable(spark, f"{output}/switch_drops", ["window_start", "switch"]),
+        "tenants": KeyedTable(spark, f"{output}/tenants", ["window_start", "vlan"]),
+    }
+    empty = rollups(spark.createDataFrame([], raw.select(*REPORT_COLUMNS).schema), ports, hosts)
+    for table, df in zip(tables.values(), empty):
         table.create_if_absent(df.schema)
-        writers.append((df.writeStream.outputMode("update").foreachBatch(_publisher(table)), f"{output}/_checkpoint/{name}"))
-    run_many(writers, limits)
-    return outputs[2][1].read()
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        prev_max = progress.read().where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+        arrivals = Window.orderBy("received_at", *POLL_ID).rowsBetween(Window.unboundedPreceding, -1)
+        seen = F.greatest(F.max("ts").over(arrivals), F.lit(prev_max).cast("timestamp")) if prev_max else F.max("ts").over(arrivals)
+        rows = batch.select(*REPORT_COLUMNS).withColumn("_seen", seen)
+        kept = rows.where(F.col("_seen").isNull() | (F.col("ts") >= F.col("_seen") - lateness)).drop("_seen").cache()
+        batch_max = batch.agg(F.max("ts")).first()[0]
+        new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
+        stored = open_reports.upsert(kept, order=["received_at"])
+        touched = kept.select(_window_start().alias("window_start")).distinct()
+        current = stored.withColumn("window_start", _window_start()).join(touched, "window_start", "left_semi")
+        for table, df in zip(tables.values(), rollups(current.drop("window_start"), ports, hosts)):
+            table.upsert(df)
+        if new_max is not None:
+            open_reports.replace(open_reports.read().where(F.col("ts") >= F.lit(new_max).cast("timestamp") - horizon))
+        progress.upsert(spark.createDataFrame([(batch_id, new_max)], "batch_id bigint, max_ts timestamp"))
+        kept.unpersist()
+
+    run(raw.writeStream.foreachBatch(publish), checkpoint or f"{output}/_checkpoint", limits)
+    return tables["tenants"].read()
 
 
 # Reference SQL (DuckDB) over views ``port_stats``, ``ports`` and ``hosts``: polls sit on 5 s
