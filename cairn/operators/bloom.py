@@ -1,18 +1,25 @@
 """Approximate semi-join through a Bloom filter, with an exact fallback.
 
 The filter is sized from the distinct build-key count for a target false-positive
-rate, its bits are aggregated on the executors (one row per 64-bit word), and the
-probe keeps rows whose k double-hashed positions are all set - a JVM expression
-over a literal word array, so the large probe side is filtered inside its scan
-stage and never shuffled. The filter's size is checked before it is shipped: above
-``max_words`` the job uses an exact left-semi join instead, which has no false
-positives at all.
+rate and its bits are aggregated on the executors (one row per 64-bit word); only
+the words reach the driver. The k double-hashed probe positions are JVM
+expressions. The bit test runs inside the probe's scan stage, so the large probe
+side is filtered without a shuffle:
+
+* small filters (up to ``literal_words`` words) are tested as a constant array
+  inside whole-stage code generation;
+* larger ones are shipped once per executor as a broadcast variable and tested by
+  a vectorised pandas UDF over Arrow batches;
+* above ``max_words`` the filter would not be small any more, and the job uses an
+  exact left-semi join instead (no false positives at all).
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +41,27 @@ def _positions(col, m: int, k: int):
     return [F.pmod(h1 + F.lit(i) * h2, F.lit(m)) for i in range(k)]
 
 
+def _bits_test_udf(broadcast_words):
+    @F.pandas_udf("boolean")
+    def all_bits_set(*positions: pd.Series) -> pd.Series:
+        words = broadcast_words.value
+        ok = np.ones(len(positions[0]), dtype=bool)
+        for p in positions:
+            pos = p.to_numpy(dtype=np.int64)
+            ok &= ((words[pos >> 6] >> (pos & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
+        return pd.Series(ok)
+
+    return all_bits_set
+
+
 def bloom_semi_join(
     probe: DataFrame,
     probe_col: str,
     build: DataFrame,
     build_col: str,
     fpp: float = 0.005,
-    max_words: int = 1 << 16,
+    literal_words: int = 1024,
+    max_words: int = 1 << 22,
 ) -> DataFrame:
     """Probe rows whose key may be in the build keys: no false negatives, ~``fpp`` false positives."""
     keys = build.select(F.col(build_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
@@ -58,9 +79,15 @@ def bloom_semi_join(
     words = [0] * (m // 64)
     for r in rows:
         words[r["word"]] = r["bits"]
-    arr = word_array(words)
-    cond = None
-    for p in _positions(F.col(probe_col), m, k):
-        t = bit_test(arr, p)
-        cond = t if cond is None else cond & t
-    return probe.where(F.col(probe_col).isNotNull() & cond)
+    present = F.col(probe_col).isNotNull()
+    if len(words) <= literal_words:
+        arr = word_array(words)
+        cond = None
+        for p in _positions(F.col(probe_col), m, k):
+            t = bit_test(arr, p)
+            cond = t if cond is None else cond & t
+        return probe.where(present & cond)
+    shipped = probe.sparkSession.sparkContext.broadcast(np.array(words, dtype=np.int64).view(np.uint64))
+    test = _bits_test_udf(shipped)
+    staged = probe.where(present).select("*", *[p.alias(f"_p{i}") for i, p in enumerate(_positions(F.col(probe_col), m, k))])
+    return staged.where(test(*[F.col(f"_p{i}") for i in range(k)])).select(*probe.columns)

@@ -162,3 +162,16 @@ def test_league_rank_fixture(spark):
     league = spark.createDataFrame([(1,), (2,), (3,), (4,), (4,), (77,)], "page_id bigint")
     got = dict(lk.popularity_league(edges, league).collect())
     assert got == {1: 0, 2: 1, 3: 1, 4: 3}
+
+
+def test_bloom_semi_join_vectorised_tier(spark, small_dir):
+    from cairn.operators.bloom import bloom_semi_join
+
+    edges = lk.run_link_graph_parse(spark, small_dir)
+    kept = bloom_semi_join(edges.select("src", "dst"), "src", edges, "dst", literal_words=0)
+    targets = edges.where(F.col("dst").isNotNull()).select(F.col("dst").alias("src")).distinct()
+    truth = edges.join(targets, "src", "left_semi").select("src", "dst")
+    assert truth.exceptAll(kept).count() == 0
+    assert kept.exceptAll(truth).count() <= 0.01 * max(edges.count() - truth.count(), 1)
+    exact = bloom_semi_join(edges.select("src", "dst"), "src", edges, "dst", max_words=0)
+    assert rows_of(exact) == rows_of(truth)
