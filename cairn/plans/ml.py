@@ -8,7 +8,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.sources.features import parse_labelled_features, parse_named_features
+from cairn.sources.features import (
+    labelled_feature_rejects,
+    named_feature_rejects,
+    parse_labelled_features,
+    parse_named_features,
+)
 from cairn.sources.tables import read_table
 
 
@@ -64,6 +69,16 @@ def run_screening_parse(spark, data_dir, output=None):
     return _screenings(spark, data_dir)
 
 
+def run_feature_quarantine(spark, data_dir, output=None):
+    """(line): car feature lines that are not a name and eleven numbers."""
+    return named_feature_rejects(read_table(spark, data_dir, "car_specs", ["line"]))
+
+
+def run_screening_quarantine(spark, data_dir, output=None):
+    """(sample_id, split, line): screening rows that are not eight numbers and a 0/1 label."""
+    return labelled_feature_rejects(read_table(spark, data_dir, "screenings", ["sample_id", "split", "line"]))
+
+
 def run_kmeans_clusters(spark, data_dir, output=None):
     result = kmeans_clusters(_cars(spark, data_dir))
     if output:
@@ -80,3 +95,19 @@ def run_random_forest_predict(spark, data_dir, output=None):
     if output:
         result.write.mode("errorifexists").parquet(output)
     return result
+
+
+_DECIMAL = "regexp_full_match(x, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')"
+
+FEATURE_QUARANTINE_SQL = f"""
+SELECT line FROM car_specs
+WHERE NOT (len(string_split(line, ',')) = 12
+           AND list_bool_and(list_transform(string_split(line, ',')[2:12], lambda x: {_DECIMAL})))
+"""
+
+SCREENING_QUARANTINE_SQL = f"""
+SELECT sample_id, split, line FROM screenings
+WHERE NOT (len(string_split(line, ',')) = 9
+           AND list_bool_and(list_transform(string_split(line, ',')[1:8], lambda x: {_DECIMAL}))
+           AND string_split(line, ',')[9] IN ('0', '1'))
+"""

@@ -45,7 +45,7 @@ class FeedInput:
     source_format: str = "parquet"
     max_per_trigger: int | None = None
     glob: str | None = None
-    max_lateness: str = DEFAULT_MAX_LATENESS
+    max_lateness: str | None = DEFAULT_MAX_LATENESS
     topics: tuple[str, ...] | None = None
 
 

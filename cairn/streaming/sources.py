@@ -21,9 +21,10 @@ PORT_STATS_SCHEMA = (
     "ts timestamp, switch string, port_no int, tx_bytes bigint, rx_bytes bigint, "
     "tx_dropped bigint, rx_dropped bigint, received_at timestamp"
 )
-# Redelivered copies are recognised while their event time is within this bound of
-# the newest event seen; the feed's own lateness must stay below it.
-DEFAULT_MAX_LATENESS = "1 hour"
+# By default redelivered copies are recognised whatever the arrival order, which keeps one
+# state entry per message id. A feed whose disorder is known to be bounded can pass a
+# lateness bound instead (e.g. "1 hour"), so state expires with event time.
+DEFAULT_MAX_LATENESS: str | None = None
 
 
 def feed_stream(
@@ -58,16 +59,23 @@ def feed_stream(
     return df.where(F.col("topic").isin(list(topics))) if topics else df
 
 
-def unique_messages(feed: DataFrame, max_lateness: str = DEFAULT_MAX_LATENESS) -> DataFrame:
+def unique_messages(feed: DataFrame, max_lateness: str | None = DEFAULT_MAX_LATENESS) -> DataFrame:
     """Drop redelivered copies: the first delivery of each (topic, partition_id, offset_no) wins.
 
-    State per message is kept only while its event time is within ``max_lateness``
-    of the newest event time seen, so it stays bounded on an endless feed.
+    Without ``max_lateness`` this is exact for any arrival order; the state holds one
+    key per message (hash-partitioned across the state store, so it spreads over the
+    cluster; a disk-backed state store provider suits long runs). With
+    ``max_lateness`` a message id is remembered only while its event time is within
+    that bound of the newest event time seen, so state stays bounded, and a message
+    arriving later than the bound is dropped.
     """
+    if max_lateness is None:
+        return feed.dropDuplicates(FEED_ID)
     return feed.withWatermark("event_ts", max_lateness).dropDuplicatesWithinWatermark(FEED_ID)
 
 
-def decoded_stream(feed: DataFrame, topics: Sequence[str] | None = None, max_lateness: str = DEFAULT_MAX_LATENESS) -> DataFrame:
+def decoded_stream(feed: DataFrame, topics: Sequence[str] | None = None,
+                   max_lateness: str | None = DEFAULT_MAX_LATENESS) -> DataFrame:
     """Unique, decoded messages of the given topics (malformed ones left out)."""
     return decode_messages(unique_messages(feed, max_lateness), topics)
 

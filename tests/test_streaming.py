@@ -111,3 +111,15 @@ def test_bandwidth_monitor_drops_reports_far_behind(spark):
         return t0 + dt.timedelta(minutes=m)
 
     assert got == {minute(0): 10, minute(4): 20, minute(15): 30, minute(11): 25}
+
+
+def test_feed_in_reverse_order_gives_the_same_result(spark, small_dir):
+    root = fresh(spark, "reversed")
+    feed = spark.read.parquet(f"{small_dir}/flight_feed.parquet").withColumn("_i", F.monotonically_increasing_id())
+    n = feed.count()
+    for i in range(3):
+        part = feed.where((F.col("_i") * 3 / n).cast("int") == 2 - i).drop("_i")
+        part.coalesce(1).write.parquet(f"{root}/chunk-{i}")
+    result = sf.stream_route_mean_delay(spark, sf.FeedInput(f"{root}/chunk-*", max_per_trigger=1), fresh(spark, "rev"), ONCE)
+    decoded = fd.decoded_feed(spark.read.parquet(f"{small_dir}/flight_feed.parquet")).where(F.col("topic") == "route")
+    assert rows_of(result) == rows_of(fl.route_mean_delay(decoded).drop("n"))
