@@ -150,3 +150,9 @@ WHERE len(f) = {expected}
 
 
 DECODED_FEED_SQL = _decoded_sql()
+
+
+def read_records(spark, path: str, layout: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of headerless positional text files under ``path`` (split only at newlines)."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return parse_records(lines, layout), record_rejects(lines, layout)

@@ -95,3 +95,11 @@ def port_stats_stream(spark: SparkSession, source: str, max_files_per_trigger: i
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(source)
+
+
+def sentence_stream(spark: SparkSession, sentences: Sequence[str], rows_per_second: int = 10) -> DataFrame:
+    """(line): one of ``sentences`` per tick of a rate source, chosen by a hash of the tick."""
+    options = F.array(*[F.lit(x) for x in sentences])
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()
+    pick = F.pmod(F.xxhash64("value"), F.lit(len(sentences))).cast("int") + 1
+    return ticks.select(F.element_at(options, pick).alias("line"))

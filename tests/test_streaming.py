@@ -123,3 +123,17 @@ def test_feed_in_reverse_order_gives_the_same_result(spark, small_dir):
     result = sf.stream_route_mean_delay(spark, sf.FeedInput(f"{root}/chunk-*", max_per_trigger=1), fresh(spark, "rev"), ONCE)
     decoded = fd.decoded_feed(spark.read.parquet(f"{small_dir}/flight_feed.parquet")).where(F.col("topic") == "route")
     assert rows_of(result) == rows_of(fl.route_mean_delay(decoded).drop("n"))
+
+
+def test_sentence_stream_emits_only_given_sentences(spark):
+    from cairn.streaming.sources import sentence_stream
+
+    # Made-up sentences for the test.
+    sentences = ["a quick test", "another line here", "third one"]
+    got = []
+    q = (sentence_stream(spark, sentences, rows_per_second=50).writeStream
+         .foreachBatch(lambda b, i: got.extend(r["line"] for r in b.collect()))
+         .option("checkpointLocation", fresh(spark, "sentences")).trigger(processingTime="1 second").start())
+    q.awaitTermination(4)
+    q.stop()
+    assert got and set(got) <= set(sentences)
