@@ -403,7 +403,7 @@ def run_route_scorecard(spark, data_dir, output=None):
 
 
 # ----------------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over a view named ``flights``; used by the tests.
+# Expected-result SQL (DuckDB dialect) over a view named ``flights``; used by the tests.
 # ----------------------------------------------------------------------------------
 
 _BLANK = "regexp_matches({c}, '^\\s*$')"

@@ -152,7 +152,7 @@ def run_keyed_lookup(spark, data_dir, keys: DataFrame):
 
 
 # ----------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over a view named ``flights``.
+# Expected-result SQL (DuckDB) over a view named ``flights``.
 # ----------------------------------------------------------------------------------
 
 BEST_LEGS_SQL = """

@@ -84,7 +84,7 @@ def run_tenant_bandwidth(spark, data_dir, output=None):
     return tenant_bandwidth(hb, read_table(spark, data_dir, "hosts"))
 
 
-# Reference SQL (DuckDB) over views ``port_stats``, ``ports`` and ``hosts``.
+# Expected-result SQL (DuckDB) over views ``port_stats``, ``ports`` and ``hosts``.
 
 HOST_BANDWIDTH_SQL = """
 WITH faces AS (SELECT DISTINCT switch, port_no, peer AS host FROM ports WHERE switch_role = 'edge' AND peer_kind = 'host'),

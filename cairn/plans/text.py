@@ -179,7 +179,7 @@ def run_sampled_top_words(spark, data_dir, output=None, seed=SAMPLE_SEED, n=1000
 
 
 # ----------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over views ``titles`` and ``stop_words``.
+# Expected-result SQL (DuckDB) over views ``titles`` and ``stop_words``.
 # ----------------------------------------------------------------------------------
 
 DELIMITER_TOKENS_SQL = r"""

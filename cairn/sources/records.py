@@ -119,7 +119,7 @@ def message_rejects(feed: DataFrame) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over a view ``flight_feed``: every unique accepted message decoded.
+# Expected-result SQL (DuckDB) over a view ``flight_feed``: every unique accepted message decoded.
 # ----------------------------------------------------------------------------------
 
 

@@ -254,7 +254,7 @@ def stream_itineraries(spark, feed: FeedInput, output: str, limits: RunLimits =
 
 
 # ----------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over a view ``flight_feed``: the final result of each stream.
+# Expected-result SQL (DuckDB) over a view ``flight_feed``: the final result of each stream.
 # ----------------------------------------------------------------------------------
 
 def _over_decoded(topic: str) -> str:

@@ -103,6 +103,6 @@ def stream_bandwidth_monitor(spark: SparkSession, source: str, ports: DataFrame,
     return tables["tenants"].read()
 
 
-# Reference SQL (DuckDB) over views ``port_stats``, ``ports`` and ``hosts``: polls sit on 5 s
+# Expected-result SQL (DuckDB) over views ``port_stats``, ``ports`` and ``hosts``: polls sit on 5 s
 # boundaries and all reports are within the lateness bound, so each window is one poll.
 BANDWIDTH_MONITOR_SQL = f"SELECT ts AS window_start, vlan, tx_bytes, rx_bytes FROM ({TENANT_BANDWIDTH_SQL})"

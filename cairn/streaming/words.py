@@ -75,7 +75,7 @@ def stream_top_words(spark: SparkSession, source: str, output: str, stop_words:
 
 
 
-# Reference SQL (DuckDB) over views ``titles`` and ``stop_words``: the final result of each stream.
+# Expected-result SQL (DuckDB) over views ``titles`` and ``stop_words``: the final result of each stream.
 
 STREAM_FILE_LINES_SQL = "SELECT title AS line FROM titles"
 

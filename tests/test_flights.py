@@ -1,4 +1,4 @@
-"""Flight reports: fixture cases for every on-time policy and quirk, plus reference SQL."""
+"""Flight reports: fixture cases for every on-time policy and quirk, plus expected-result SQL."""
 
 from __future__ import annotations
 
@@ -169,7 +169,7 @@ def test_route_scorecard_columns_follow_their_reports(spark):
     assert got == [("A", "B", 2, 50.0, -3, 0, "XX"), ("A", "C", 1, 0.0, None, None, "XX")]
 
 
-ORACLES = [
+EXPECTED_SQL = [
     (fl.run_airport_popularity, fl.AIRPORT_POPULARITY_SQL), (fl.run_top_airports, fl.TOP_AIRPORTS_SQL),
     (fl.run_airline_on_time, fl.AIRLINE_ON_TIME_SQL), (fl.run_top_airlines, fl.TOP_AIRLINES_SQL),
     (fl.run_carrier_on_time, fl.CARRIER_ON_TIME_SQL), (fl.run_airport_carrier_rankings, fl.AIRPORT_CARRIER_RANKINGS_SQL),
@@ -184,8 +184,8 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("run,sql", ORACLES, ids=[r.__name__ for r, _ in ORACLES])
-def test_matches_reference_sql(spark, data_dirs, run, sql):
+@pytest.mark.parametrize("run,sql", EXPECTED_SQL, ids=[r.__name__ for r, _ in EXPECTED_SQL])
+def test_matches_expected_sql(spark, data_dirs, run, sql):
     for d in data_dirs:
         assert rows_of(run(spark, d)) == duck_rows(sql, {"flights": os.path.join(d, "flights.parquet")}), d
 

@@ -143,15 +143,15 @@ def test_bloom_semi_join_error_bounds(spark, medium_dir):
     assert kept.exceptAll(edges.select("src", "dst")).count() == 0
 
 
-ORACLES = [
+EXPECTED_SQL = [
     (lk.run_link_graph_parse, lk.LINK_GRAPH_PARSE_SQL), (lk.run_in_degree, lk.IN_DEGREE_SQL),
     (lk.run_top_linked_pages, lk.TOP_LINKED_PAGES_SQL), (lk.run_orphan_pages, lk.ORPHAN_PAGES_SQL),
     (lk.run_league_members, lk.LEAGUE_MEMBERS_SQL), (lk.run_popularity_league, lk.POPULARITY_LEAGUE_SQL),
 ]
 
 
-@pytest.mark.parametrize("run,sql", ORACLES, ids=[r.__name__ for r, _ in ORACLES])
-def test_matches_reference_sql(spark, data_dirs, run, sql):
+@pytest.mark.parametrize("run,sql", EXPECTED_SQL, ids=[r.__name__ for r, _ in EXPECTED_SQL])
+def test_matches_expected_sql(spark, data_dirs, run, sql):
     for d in data_dirs:
         tables = {t: os.path.join(d, f"{t}.parquet") for t in ("links", "league")}
         assert rows_of(run(spark, d)) == duck_rows(sql, tables), d

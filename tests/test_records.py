@@ -58,7 +58,7 @@ def test_decode_and_quarantine(spark):
 
 @pytest.mark.parametrize("run,sql", [(fd.run_feed_quarantine, fd.FEED_QUARANTINE_SQL),
                                      (fd.run_flight_extract_parse, fd.FLIGHT_EXTRACT_PARSE_SQL)])
-def test_feed_views_match_reference_sql(spark, data_dirs, run, sql):
+def test_feed_views_match_expected_sql(spark, data_dirs, run, sql):
     for d in data_dirs:
         assert rows_of(run(spark, d)) == duck_rows(sql, {"flight_feed": os.path.join(d, "flight_feed.parquet")}), d
 

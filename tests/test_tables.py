@@ -94,7 +94,7 @@ def test_wide_column_put_replaces_cells_and_scans_in_key_order(spark):
     assert [tuple(r) for r in scan_column(stored, "identity", "mac").collect()] == [("h1", "m1b"), ("h2", "m2")]
 
 
-def test_keyed_upsert_and_column_upsert_match_reference_sql(spark, data_dirs):
+def test_keyed_upsert_and_column_upsert_match_expected_sql(spark, data_dirs):
     for d in data_dirs:
         fl = {"flights": os.path.join(d, "flights.parquet")}
         assert rows_of(tb.run_keyed_upsert(spark, d)) == duck_rows(tb.KEYED_UPSERT_SQL, fl)

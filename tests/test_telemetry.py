@@ -32,13 +32,13 @@ def test_host_and_tenant_rollups_count_each_poll_once(spark):
     assert rows_of(tm.switch_drops(stats)) == [(T0, "a1", 0), (T0, "e1", 9)]
 
 
-ORACLES = [(tm.run_host_bandwidth, tm.HOST_BANDWIDTH_SQL), (tm.run_switch_drops, tm.SWITCH_DROPS_SQL),
+EXPECTED_SQL = [(tm.run_host_bandwidth, tm.HOST_BANDWIDTH_SQL), (tm.run_switch_drops, tm.SWITCH_DROPS_SQL),
            (tm.run_tenant_bandwidth, tm.TENANT_BANDWIDTH_SQL), (ck.run_causal_relations, ck.CAUSAL_RELATIONS_SQL),
            (hs.run_wide_column_put, hs.WIDE_COLUMN_PUT_SQL), (hs.run_wide_column_scan, hs.WIDE_COLUMN_SCAN_SQL)]
 
 
-@pytest.mark.parametrize("run,sql", ORACLES, ids=[r.__name__ for r, _ in ORACLES])
-def test_matches_reference_sql(spark, data_dirs, run, sql):
+@pytest.mark.parametrize("run,sql", EXPECTED_SQL, ids=[r.__name__ for r, _ in EXPECTED_SQL])
+def test_matches_expected_sql(spark, data_dirs, run, sql):
     for d in data_dirs:
         tables = {t: os.path.join(d, f"{t}.parquet") for t in ("port_stats", "ports", "hosts", "clock_log")}
         assert rows_of(run(spark, d)) == duck_rows(sql, tables), d

@@ -62,7 +62,7 @@ def test_seeded_sample_matches_a_direct_computation(spark):
         assert got[j] == (pos * 3 + 100, titles[pos])
 
 
-ORACLES = [
+EXPECTED_SQL = [
     (tx.run_delimiter_tokens, tx.DELIMITER_TOKENS_SQL), (tx.run_sentence_tokens, tx.SENTENCE_TOKENS_SQL),
     (tx.run_drop_stop_words, tx.DROP_STOP_WORDS_SQL), (tx.run_title_word_count, tx.TITLE_WORD_COUNT_SQL),
     (tx.run_top_title_words, tx.TOP_TITLE_WORDS_SQL), (tx.run_top_title_word_stats, tx.TOP_TITLE_WORD_STATS_SQL),
@@ -70,8 +70,8 @@ ORACLES = [
 ]
 
 
-@pytest.mark.parametrize("run,sql", ORACLES, ids=[r.__name__ for r, _ in ORACLES])
-def test_matches_reference_sql(spark, data_dirs, run, sql):
+@pytest.mark.parametrize("run,sql", EXPECTED_SQL, ids=[r.__name__ for r, _ in EXPECTED_SQL])
+def test_matches_expected_sql(spark, data_dirs, run, sql):
     for d in data_dirs:
         tables = {t: os.path.join(d, f"{t}.parquet") for t in ("titles", "stop_words")}
         assert rows_of(run(spark, d)) == duck_rows(sql, tables), d
