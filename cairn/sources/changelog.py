@@ -1,0 +1,72 @@
+"""Append-only change logs read as keyed tables (the latest row per key wins).
+
+Used by running jobs whose key sets grow without bound (best legs, trips, word
+counts, per-window roll-ups). Each streaming batch appends only the rows it
+changed, into its own folder ``log_batch=<id>`` - optionally partitioned further,
+for example by date - so a batch costs what it writes, not what the table holds.
+A replayed batch overwrites its own folder, so replays never duplicate rows.
+
+Reading the current table is an arg-max per key over ``log_batch``; a filter on
+the partition column (``where``) prunes the folders read first, so looking up the
+legs of a few dates reads only those dates. Hidden staging folders and
+incomplete writes are ignored by Spark's file index.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from cairn.operators.aggregates import arg_max
+from cairn.sources import fs
+
+BATCH_COL = "log_batch"
+
+
+class ChangeLog:
+    """Rows appended per batch id; the current table is the latest row per key."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType,
+                 partition_by: Sequence[str] = ()):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+        self.schema = schema
+        self.partition_by = list(partition_by)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write ``rows`` (at most one per key) as the changes of ``batch_id``; idempotent."""
+        rows = rows.select(*self.schema.names)
+        if self.partition_by:
+            # One writer task per partition value keeps a batch to one file per value.
+            writer = rows.repartition(*self.partition_by).write.mode("overwrite").partitionBy(*self.partition_by)
+        else:
+            writer = rows.write.mode("overwrite")
+        writer.parquet(f"{self.path}/{BATCH_COL}={int(batch_id)}")
+
+    def _log(self) -> DataFrame | None:
+        if not any(n.startswith(f"{BATCH_COL}=") for n in fs.list_children(self.spark, self.path)):
+            return None
+        return self.spark.read.schema(self._read_schema()).option("basePath", self.path).parquet(self.path)
+
+    def _read_schema(self) -> StructType:
+        data = [f for f in self.schema.fields if f.name not in self.partition_by]
+        parts = [f for f in self.schema.fields if f.name in self.partition_by]
+        return StructType([StructField(BATCH_COL, LongType())] + data + parts)
+
+    def current(self, where: Column | None = None, before_batch: int | None = None) -> DataFrame:
+        """The latest row per key (optionally only rows matching ``where``, a partition filter,
+        and only batches before ``before_batch``)."""
+        log = self._log()
+        if log is None:
+            return self.spark.createDataFrame([], self.schema)
+        if where is not None:
+            log = log.where(where)
+        if before_batch is not None:
+            log = log.where(F.col(BATCH_COL) < before_batch)
+        rest = [c for c in self.schema.names if c not in self.keys]
+        latest = arg_max(log, self.keys, [BATCH_COL], rest)
+        return latest.select(*self.schema.names)

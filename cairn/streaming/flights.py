@@ -30,7 +30,8 @@ from cairn.functions.policies import rule
 from cairn.operators.aggregates import endpoint_counts
 from cairn.operators.ranking import ranked_list, top_k, top_k_per_group
 from cairn.plans.itineraries import AM_LEG_KEY, BEST_LEG_COLUMNS, LEG_KEY, PM_LEG_KEY, TRIP_KEY, pair_legs
-from cairn.sources.keyed import KeyedTable
+from cairn.sources.changelog import ChangeLog
+from cairn.sources.keyed import KeyedTable, last_per_key
 from cairn.sources.records import DECODED_FEED_SQL
 from cairn.streaming.runner import RunLimits, rows_processed, run
 from cairn.streaming.sources import DEFAULT_MAX_LATENESS, decoded_stream, feed_stream
@@ -204,9 +205,16 @@ def _best_leg_state(spark, feed: FeedInput) -> DataFrame:
     )
 
 
-def _leg_tables(spark, output):
-    am = _ensure(KeyedTable(spark, f"{output}/legs_am", AM_LEG_KEY), _LEGS_SCHEMA)
-    pm = _ensure(KeyedTable(spark, f"{output}/legs_pm", PM_LEG_KEY), _LEGS_SCHEMA)
+def _schema(spark, ddl: str):
+    return spark.createDataFrame([], ddl).schema
+
+
+def _leg_logs(spark, output):
+    """Change logs of best legs, partitioned by date: morning legs keyed by where they land,
+    afternoon legs by where they leave."""
+    schema = _schema(spark, _LEGS_SCHEMA)
+    am = ChangeLog(spark, f"{output}/legs_am", AM_LEG_KEY, schema, ["flight_date"])
+    pm = ChangeLog(spark, f"{output}/legs_pm", PM_LEG_KEY, schema, ["flight_date"])
     return am, pm
 
 
@@ -214,43 +222,55 @@ def stream_best_legs(spark, feed: FeedInput, output: str, limits: RunLimits = Ru
                      checkpoint: str | None = None) -> DataFrame:
     """Running best leg per (origin, dest, date, half-day), never replaced by a worse one.
 
-    Morning legs are kept keyed by (dest, flight_date, origin), afternoon legs by
-    (origin, flight_date, dest).
+    Each batch appends the legs it improved to the morning or afternoon change log
+    (by date); the stored legs are the latest row per key.
     """
-    am, pm = _leg_tables(spark, output)
+    am, pm = _leg_logs(spark, output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        am.upsert(batch.where(F.col("day_part") == "AM").select(*BEST_LEG_COLUMNS))
-        pm.upsert(batch.where(F.col("day_part") == "PM").select(*BEST_LEG_COLUMNS))
+        am.append(batch.where(F.col("day_part") == "AM").select(*BEST_LEG_COLUMNS), batch_id)
+        pm.append(batch.where(F.col("day_part") == "PM").select(*BEST_LEG_COLUMNS), batch_id)
         batch.unpersist()
 
     run(_best_leg_state(spark, feed).writeStream.outputMode("update").foreachBatch(publish),
         _checkpoint(output, checkpoint), limits)
-    return am.read().unionByName(pm.read())
+    return am.current().unionByName(pm.current())
+
+
+def _dates(df: DataFrame, shift: int) -> list:
+    """Distinct leg dates of a batch shifted by ``shift`` days (a calendar-bounded list)."""
+    return [r[0] for r in df.select(F.date_add("flight_date", shift)).distinct().collect()]
 
 
 def stream_itineraries(spark, feed: FeedInput, output: str, limits: RunLimits = RunLimits(False, "10 seconds"),
                        gap_days: int = 2, checkpoint: str | None = None) -> DataFrame:
-    """Running best two-leg trips (round trips allowed, no year filter), whatever the arrival order."""
-    am, pm = _leg_tables(spark, output)
-    trips = _ensure(KeyedTable(spark, f"{output}/trips", TRIP_KEY), _TRIPS_SCHEMA)
+    """Running best two-leg trips (round trips allowed, no year filter), whatever the arrival order.
+
+    A batch appends its improved legs, then pairs improved morning legs with the stored
+    afternoon legs ``gap_days`` later and improved afternoon legs with the stored morning
+    legs ``gap_days`` earlier - reading only those dates of the leg logs - and appends the
+    resulting trips; a trip's latest row reflects the latest best of both its legs.
+    """
+    am, pm = _leg_logs(spark, output)
+    trips = ChangeLog(spark, f"{output}/trips", TRIP_KEY, _schema(spark, _TRIPS_SCHEMA), ["x_dep_date"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         changed_am = batch.where(F.col("day_part") == "AM").select(*BEST_LEG_COLUMNS)
         changed_pm = batch.where(F.col("day_part") == "PM").select(*BEST_LEG_COLUMNS)
         # Store the legs first, so two legs of one trip that arrive in the same batch meet.
-        stored_am = am.upsert(changed_am)
-        stored_pm = pm.upsert(changed_pm)
-        forward = pair_legs(changed_am, stored_pm, gap_days, round_trips=True)
-        backward = pair_legs(stored_am, changed_pm, gap_days, round_trips=True)
-        trips.upsert(forward.unionByName(backward))
+        am.append(changed_am, batch_id)
+        pm.append(changed_pm, batch_id)
+        pm_dates, am_dates = _dates(changed_am, gap_days), _dates(changed_pm, -gap_days)
+        forward = pair_legs(changed_am, pm.current(F.col("flight_date").isin(pm_dates)), gap_days, round_trips=True)
+        backward = pair_legs(am.current(F.col("flight_date").isin(am_dates)), changed_pm, gap_days, round_trips=True)
+        trips.append(last_per_key(forward.unionByName(backward), TRIP_KEY), batch_id)
         batch.unpersist()
 
     run(_best_leg_state(spark, feed).writeStream.outputMode("update").foreachBatch(publish),
         _checkpoint(output, checkpoint), limits)
-    return trips.read()
+    return trips.current()
 
 
 # ----------------------------------------------------------------------------------

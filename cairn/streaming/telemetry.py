@@ -8,13 +8,14 @@ counted once, also when its copy arrives in a later batch.
 
 State lives in keyed tables written from ``foreachBatch``:
 
-* ``_progress``: the newest poll time after each batch id, so a replayed batch
-  sees exactly the threshold it saw the first time;
+* ``_progress``: a change log of the newest poll time after each batch id, so a
+  replayed batch sees exactly the threshold it saw the first time;
 * ``_open_reports``: the counted reports whose windows can still change (within
   twice the lateness of the newest poll), used to drop repeated polls and to
   recompute the windows a batch touches;
-* ``hosts``, ``switch_drops``, ``tenants``: the roll-ups per 5-second tumbling
-  window aligned to the epoch, upserted for the windows each batch touches.
+* ``hosts``, ``switch_drops``, ``tenants``: change logs of the roll-ups per
+  5-second tumbling window aligned to the epoch; each batch appends the windows it
+  touched, and the latest row per window and key is the roll-up.
 
 Every step is a deterministic function of the batch and the state written for
 earlier batch ids, so replaying a batch rewrites the same rows. The arrival-order
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.plans.telemetry import POLL_ID, TENANT_BANDWIDTH_SQL, host_ports, host_vlans
+from cairn.sources.changelog import ChangeLog
 from cairn.sources.keyed import KeyedTable
 from cairn.streaming.runner import RunLimits, run
 from cairn.streaming.sources import port_stats_stream
@@ -67,24 +69,24 @@ def stream_bandwidth_monitor(spark: SparkSession, source: str, ports: DataFrame,
     """
     lateness = F.expr(f"INTERVAL {allowed_lateness}")
     horizon = F.expr(f"INTERVAL {allowed_lateness}") * 2
-    progress = KeyedTable(spark, f"{output}/_progress", ["batch_id"])
-    progress.create_if_absent(spark.createDataFrame([], "batch_id bigint, max_ts timestamp").schema)
+    progress = ChangeLog(spark, f"{output}/_progress", ["batch_id"],
+                         spark.createDataFrame([], "batch_id bigint, max_ts timestamp").schema)
     open_reports = KeyedTable(spark, f"{output}/_open_reports", POLL_ID)
     raw = port_stats_stream(spark, source, max_files_per_trigger, glob)
     open_reports.create_if_absent(raw.select(*REPORT_COLUMNS).schema)
+    empty = rollups(spark.createDataFrame([], raw.select(*REPORT_COLUMNS).schema), ports, hosts)
     tables = {
-        "hosts": KeyedTable(spark, f"{output}/hosts", ["window_start", "host"]),
-        "switch_drops": KeyedTable(spark, f"{output}/switch_drops", ["window_start", "switch"]),
-        "tenants": KeyedTable(spark, f"{output}/tenants", ["window_start", "vlan"]),
+        "hosts": ChangeLog(spark, f"{output}/hosts", ["window_start", "host"], empty[0].schema),
+        "switch_drops": ChangeLog(spark, f"{output}/switch_drops", ["window_start", "switch"], empty[1].schema),
+        "tenants": ChangeLog(spark, f"{output}/tenants", ["window_start", "vlan"], empty[2].schema),
     }
-    empty = rollups(spark.createDataFrame([], raw.select(*REPORT_COLUMNS).schema), ports, hosts)
-    for table, df in zip(tables.values(), empty):
-        table.create_if_absent(df.schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        prev_max = progress.read().where(F.col("batch_id") < batch_id).agg(F.max("max_ts")).first()[0]
+        prev_max = progress.current(before_batch=batch_id).agg(F.max("max_ts")).first()[0]
         arrivals = Window.orderBy("received_at", *POLL_ID).rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.greatest(F.max("ts").over(arrivals), F.lit(prev_max).cast("timestamp")) if prev_max else F.max("ts").over(arrivals)
+        seen = F.max("ts").over(arrivals)
+        if prev_max is not None:
+            seen = F.greatest(seen, F.lit(prev_max).cast("timestamp"))
         rows = batch.select(*REPORT_COLUMNS).withColumn("_seen", seen)
         kept = rows.where(F.col("_seen").isNull() | (F.col("ts") >= F.col("_seen") - lateness)).drop("_seen").cache()
         batch_max = batch.agg(F.max("ts")).first()[0]
@@ -93,14 +95,14 @@ def stream_bandwidth_monitor(spark: SparkSession, source: str, ports: DataFrame,
         touched = kept.select(_window_start().alias("window_start")).distinct()
         current = stored.withColumn("window_start", _window_start()).join(touched, "window_start", "left_semi")
         for table, df in zip(tables.values(), rollups(current.drop("window_start"), ports, hosts)):
-            table.upsert(df)
+            table.append(df, batch_id)
         if new_max is not None:
             open_reports.replace(open_reports.read().where(F.col("ts") >= F.lit(new_max).cast("timestamp") - horizon))
-        progress.upsert(spark.createDataFrame([(batch_id, new_max)], "batch_id bigint, max_ts timestamp"))
+        progress.append(spark.createDataFrame([(batch_id, new_max)], "batch_id bigint, max_ts timestamp"), batch_id)
         kept.unpersist()
 
     run(raw.writeStream.foreachBatch(publish), checkpoint or f"{output}/_checkpoint", limits)
-    return tables["tenants"].read()
+    return tables["tenants"].current()
 
 
 # Expected-result SQL (DuckDB) over views ``port_stats``, ``ports`` and ``hosts``: polls sit on 5 s
