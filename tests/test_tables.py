@@ -99,3 +99,18 @@ def test_keyed_upsert_and_column_upsert_match_expected_sql(spark, data_dirs):
         fl = {"flights": os.path.join(d, "flights.parquet")}
         assert rows_of(tb.run_keyed_upsert(spark, d)) == duck_rows(tb.KEYED_UPSERT_SQL, fl)
         assert rows_of(tb.run_column_upsert(spark, d)) == duck_rows(tb.COLUMN_UPSERT_SQL, fl)
+
+
+def test_change_log_latest_row_wins_replays_are_harmless_and_filters_prune(spark):
+    from cairn.sources.changelog import ChangeLog
+
+    schema = spark.createDataFrame([], "k string, d date, v int").schema
+    log = ChangeLog(spark, fresh(spark, "log"), ["k", "d"], schema, ["d"])
+    d1, d2 = dt.date(2008, 1, 1), dt.date(2008, 1, 2)
+    assert log.current().count() == 0
+    log.append(spark.createDataFrame([("a", d1, 1), ("b", d2, 1)], schema), 0)
+    log.append(spark.createDataFrame([("a", d1, 2)], schema), 1)
+    log.append(spark.createDataFrame([("a", d1, 2)], schema), 1)
+    assert rows_of(log.current()) == [("a", d1, 2), ("b", d2, 1)]
+    assert rows_of(log.current(F.col("d") == d2)) == [("b", d2, 1)]
+    assert rows_of(log.current(before_batch=1)) == [("a", d1, 1), ("b", d2, 1)]
