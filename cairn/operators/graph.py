@@ -16,6 +16,36 @@ from pyspark.sql import functions as F
 
 from cairn.session import cut_lineage
 
+# When one source holds far more edges than a partition's fair share, edges are spread
+# over (src, salt) with salt = hash(dst) mod salts, splitting the hot source over that
+# many partitions; per-vertex state is then replicated salts times (explode of a short
+# sequence) to meet every salt of its edges. MAX_SALTS caps the replication.
+MAX_SALTS = 64
+
+
+def salts_for(edges: DataFrame, src_col: str = "src") -> int:
+    """How many ways to split the hottest source: 1 unless its out-degree exceeds twice
+    the average partition's share of the edges."""
+    stats = edges.groupBy(src_col).agg(F.count(F.lit(1)).alias("d")).agg(
+        F.max("d").alias("hot"), F.sum("d").alias("total")
+    ).first()
+    if not stats or not stats["total"]:
+        return 1
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = stats["total"] / max(parts, 1)
+    ratio = stats["hot"] / max(share, 1.0)
+    return 1 if ratio <= 2 else min(MAX_SALTS, int(math.ceil(ratio)))
+
+
+def _salt(dst_col, salts: int):
+    return F.pmod(F.xxhash64(dst_col), F.lit(salts)).cast("int")
+
+
+def _replicate(df: DataFrame, salts: int) -> DataFrame:
+    if salts == 1:
+        return df.withColumn("salt", F.lit(0))
+    return df.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+
 
 def vertices(edges: DataFrame) -> DataFrame:
     """(id): every id occurring as src or as non-NULL dst."""
@@ -91,21 +121,33 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 # -- breadth-first hop distances -----------------------------------------------------
 
 
-def hop_distances(edges: DataFrame, source: int, max_rounds: int = 10_000) -> DataFrame:
-    """(id, distance): fewest directed edges from ``source``; NULL when unreachable."""
+def hop_distances(edges: DataFrame, source: int, max_rounds: int = 10_000, salts: int | None = None) -> DataFrame:
+    """(id, distance): fewest directed edges from ``source``; NULL when unreachable.
+
+    Each round joins the frontier (replicated over the salts) to the edges, which are
+    partitioned once by (src, salt); with a hot source (see :func:`salts_for`) its
+    out-edges are spread over many tasks.
+    """
     verts = cut_lineage(vertices(edges))
+    plain = cut_lineage(
+        edges.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))).select("src", "dst").distinct()
+    )
+    salts = salts or salts_for(plain)
     links = cut_lineage(
-        edges.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-        .select("src", "dst")
-        .distinct()
-        .repartition("src")
+        plain.withColumn("salt", _salt(F.col("dst"), salts))
+        .repartition("src", "salt")
     )
     visited = cut_lineage(
         verts.where(F.col("id") == F.lit(source)).select("id", F.lit(0).cast("long").alias("distance"))
     )
     frontier = visited
     for step in range(1, max_rounds + 1):
-        reached = frontier.join(links, frontier["id"] == links["src"]).select(F.col("dst").alias("id")).distinct()
+        probe = _replicate(frontier.select("id"), salts)
+        reached = (
+            probe.join(links, (probe["id"] == links["src"]) & (probe["salt"] == links["salt"]))
+            .select(F.col("dst").alias("id"))
+            .distinct()
+        )
         new = cut_lineage(reached.join(visited, "id", "left_anti").withColumn("distance", F.lit(step).cast("long")))
         if new.isEmpty():
             break
@@ -119,7 +161,7 @@ def hop_distances(edges: DataFrame, source: int, max_rounds: int = 10_000) -> Da
 # -- PageRank ---------------------------------------------------------------------------
 
 
-def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85, salts: int | None = None) -> DataFrame:
     """(id, rank): unnormalised PageRank from 1.0 after ``iterations`` synchronous updates.
 
     new(v) = (1 - damping) + damping * sum over rows u->v of rank(u) / out(u); pages
@@ -129,13 +171,17 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85) ->
     verts = cut_lineage(vertices(edges))
     links = edges.where(F.col("dst").isNotNull()).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     out = links.groupBy("src").agg(F.sum("mult").alias("out"))
+    salts = salts or salts_for(links)
     weighted = cut_lineage(
-        links.join(out, "src").select("src", "dst", (F.col("mult") / F.col("out")).alias("w")).repartition("src")
+        links.join(out, "src")
+        .select("src", "dst", (F.col("mult") / F.col("out")).alias("w"), _salt(F.col("dst"), salts).alias("salt"))
+        .repartition("src", "salt")
     )
     ranks = verts.select("id", F.lit(1.0).alias("rank"))
     for _ in range(iterations):
+        spread = _replicate(ranks, salts)
         contrib = (
-            weighted.join(ranks, weighted["src"] == ranks["id"])
+            weighted.join(spread, (weighted["src"] == spread["id"]) & (weighted["salt"] == spread["salt"]))
             .groupBy("dst")
             .agg(F.sum(F.col("rank") * F.col("w")).alias("s"))
         )

@@ -175,3 +175,14 @@ def test_bloom_semi_join_vectorised_tier(spark, small_dir):
     assert kept.exceptAll(truth).count() <= 0.01 * max(edges.count() - truth.count(), 1)
     exact = bloom_semi_join(edges.select("src", "dst"), "src", edges, "dst", max_words=0)
     assert rows_of(exact) == rows_of(truth)
+
+
+def test_hot_source_is_salted_and_results_do_not_change(spark):
+    # Made-up star: page 0 links to 400 pages, which link back to page 1.
+    pairs = [(0, i) for i in range(2, 402)] + [(i, 1) for i in range(2, 402, 7)]
+    edges = edges_df(spark, pairs)
+    assert graph.salts_for(edges) > 1
+    salted = dict(graph.page_rank(edges, 3).collect())
+    plain = dict(graph.page_rank(edges, 3, salts=1).collect())
+    assert salted.keys() == plain.keys() and all(salted[k] == pytest.approx(plain[k]) for k in plain)
+    assert dict(graph.hop_distances(edges, 0).collect()) == dict(graph.hop_distances(edges, 0, salts=1).collect())
