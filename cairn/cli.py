@@ -71,6 +71,7 @@ FEED_JOBS = {
     "stream_airport_carrier_rankings": (stream_flights.stream_airport_carrier_rankings, ["carrier"], "5 seconds"),
     "stream_airport_destination_rankings": (stream_flights.stream_airport_destination_rankings, ["departure"], "5 seconds"),
     "stream_route_mean_delay": (stream_flights.stream_route_mean_delay, ["route"], "5 seconds"),
+    "stream_weekday_on_time": (stream_flights.stream_weekday_on_time, ["leg"], "60 seconds"),
     "stream_best_legs": (stream_flights.stream_best_legs, ["leg"], "10 seconds"),
     "stream_itineraries": (stream_flights.stream_itineraries, ["leg"], "10 seconds"),
 }

@@ -20,11 +20,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.codes import present
-from cairn.functions.flights import day_part
+from cairn.functions.flights import day_part, iso_weekday
 from cairn.functions.numbers import pct, truncate_to_long
 from cairn.functions.policies import rule
 from cairn.operators.aggregates import endpoint_counts
@@ -138,6 +138,27 @@ def stream_airport_destination_rankings(spark, feed: FeedInput, output: str,
     return _stream_partner_rankings(spark, msgs, "dest", "top_dest", output, limits, k, False, checkpoint, r.flag)
 
 
+def stream_weekday_on_time(spark, feed: FeedInput, output: str, limits: RunLimits = RunLimits(False, "60 seconds"),
+                           policy: str = "arrival_batch", checkpoint: str | None = None) -> DataFrame:
+    """Running ranking of ISO weekdays by on-time arrival percentage from the ``leg`` topic.
+
+    Messages without a valid date are not counted. State is one row per weekday.
+    """
+    r = rule(policy)
+    legs = decoded(spark, feed, ["leg"]).where(F.col("flight_date").isNotNull() & r.counted)
+    counts = legs.groupBy(iso_weekday("flight_date").alias("weekday")).agg(
+        F.count(F.lit(1)).alias("flights"), F.sum(r.flag).cast("long").alias("hits"))
+    table = _ensure(KeyedTable(spark, f"{output}/weekdays", ["weekday"]), "weekday int, flights bigint, pct double, rank int")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rates = batch.withColumn("pct", pct("hits", "flights"))
+        table.replace(rates.select("weekday", "flights", "pct",
+                                   F.rank().over(Window.orderBy(F.desc("pct"))).cast("int").alias("rank")))
+
+    run(counts.writeStream.outputMode("complete").foreachBatch(publish), _checkpoint(output, checkpoint), limits)
+    return table.read()
+
+
 # -- route mean delay ------------------------------------------------------------------
 
 
@@ -344,3 +365,11 @@ SELECT a.origin AS x, a.dest AS y, p.dest AS z, a.flight_date AS x_dep_date, a.d
 FROM legs a JOIN legs p ON a.dest = p.origin AND p.flight_date = a.flight_date + 2
 WHERE a.day_part = 'AM' AND p.day_part = 'PM'
 """
+
+STREAM_WEEKDAY_ON_TIME_SQL = f"""
+SELECT weekday, flights, pct, (rank() OVER (ORDER BY pct DESC))::INT AS rank FROM (
+  SELECT isodow(flight_date)::INT AS weekday, count(*)::BIGINT AS flights,
+         (sum(CASE WHEN coalesce(cancelled = 1.0, false) OR coalesce(arr_delay > 0, false) THEN 0 ELSE 1 END)::DOUBLE
+          / count(*)) * 100 AS pct
+  FROM {_over_decoded('leg')} WHERE flight_date IS NOT NULL GROUP BY 1)
+"""

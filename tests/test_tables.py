@@ -114,3 +114,17 @@ def test_change_log_latest_row_wins_replays_are_harmless_and_filters_prune(spark
     assert rows_of(log.current()) == [("a", d1, 2), ("b", d2, 1)]
     assert rows_of(log.current(F.col("d") == d2)) == [("b", d2, 1)]
     assert rows_of(log.current(before_batch=1)) == [("a", d1, 1), ("b", d2, 1)]
+
+
+def test_airport_profile_writers_own_their_columns(spark, small_dir):
+    from cairn.plans import flights as fl
+
+    path = fresh(spark, "profile")
+    stored = fl.run_airport_profile(spark, small_dir, path)
+    assert rows_of(stored.select("code", "popularity", "top_carriers", "top_dest")) == rows_of(
+        fl.run_airport_profile(spark, small_dir))
+    before = rows_of(stored.select("code", "popularity", "top_dest"))
+    again = fl.run_airport_carrier_rankings(spark, small_dir, path)
+    assert again.count() > 0
+    after = KeyedTable(spark, path, ["code"]).read()
+    assert rows_of(after.select("code", "popularity", "top_dest")) == before
