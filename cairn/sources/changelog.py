@@ -30,16 +30,19 @@ class ChangeLog:
     """Rows appended per batch id; the current table is the latest row per key."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType,
-                 partition_by: Sequence[str] = ()):
+                 partition_by: Sequence[str] = (), derived: dict[str, tuple[Column, str]] | None = None):
+        """``derived`` maps extra partition columns to (expression over the rows, type),
+        e.g. a month computed from a date; they are written as folders and dropped on read."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.schema = schema
-        self.partition_by = list(partition_by)
+        self.derived = dict(derived or {})
+        self.partition_by = list(partition_by) + list(self.derived)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Write ``rows`` (at most one per key) as the changes of ``batch_id``; idempotent."""
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*self.schema.names, *[e.cast(t).alias(n) for n, (e, t) in self.derived.items()])
         if self.partition_by:
             # One writer task per partition value keeps a batch to one file per value.
             writer = rows.repartition(*self.partition_by).write.mode("overwrite").partitionBy(*self.partition_by)
@@ -55,6 +58,9 @@ class ChangeLog:
     def _read_schema(self) -> StructType:
         data = [f for f in self.schema.fields if f.name not in self.partition_by]
         parts = [f for f in self.schema.fields if f.name in self.partition_by]
+        extra = StructType.fromJson({"type": "struct", "fields": [
+            {"name": n, "type": t, "nullable": True, "metadata": {}} for n, (_, t) in self.derived.items()]})
+        parts = parts + list(extra.fields)
         return StructType([StructField(BATCH_COL, LongType())] + data + parts)
 
     def current(self, where: Column | None = None, before_batch: int | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cairn.functions.codes import present
@@ -231,11 +231,12 @@ def _schema(spark, ddl: str):
 
 
 def _leg_logs(spark, output):
-    """Change logs of best legs, partitioned by date: morning legs keyed by where they land,
-    afternoon legs by where they leave."""
+    """Change logs of best legs, in folders by month: morning legs keyed by where they
+    land, afternoon legs by where they leave."""
     schema = _schema(spark, _LEGS_SCHEMA)
-    am = ChangeLog(spark, f"{output}/legs_am", AM_LEG_KEY, schema, ["flight_date"])
-    pm = ChangeLog(spark, f"{output}/legs_pm", PM_LEG_KEY, schema, ["flight_date"])
+    by_month = {"leg_month": (F.trunc("flight_date", "month"), "date")}
+    am = ChangeLog(spark, f"{output}/legs_am", AM_LEG_KEY, schema, derived=by_month)
+    pm = ChangeLog(spark, f"{output}/legs_pm", PM_LEG_KEY, schema, derived=by_month)
     return am, pm
 
 
@@ -244,7 +245,7 @@ def stream_best_legs(spark, feed: FeedInput, output: str, limits: RunLimits = Ru
     """Running best leg per (origin, dest, date, half-day), never replaced by a worse one.
 
     Each batch appends the legs it improved to the morning or afternoon change log
-    (by date); the stored legs are the latest row per key.
+    (folders by month); the stored legs are the latest row per key.
     """
     am, pm = _leg_logs(spark, output)
 
@@ -259,9 +260,12 @@ def stream_best_legs(spark, feed: FeedInput, output: str, limits: RunLimits = Ru
     return am.current().unionByName(pm.current())
 
 
-def _dates(df: DataFrame, shift: int) -> list:
-    """Distinct leg dates of a batch shifted by ``shift`` days (a calendar-bounded list)."""
-    return [r[0] for r in df.select(F.date_add("flight_date", shift)).distinct().collect()]
+def _partner_filter(df: DataFrame, shift: int) -> Column:
+    """A filter on the leg logs for the batch's leg dates shifted by ``shift`` days: the
+    month folders prune the read, the date list narrows it (a calendar-bounded list)."""
+    dates = [r[0] for r in df.select(F.date_add("flight_date", shift)).distinct().collect()]
+    months = sorted({d.replace(day=1) for d in dates})
+    return F.col("leg_month").isin(months) & F.col("flight_date").isin(dates)
 
 
 def stream_itineraries(spark, feed: FeedInput, output: str, limits: RunLimits = RunLimits(False, "10 seconds"),
@@ -270,11 +274,12 @@ def stream_itineraries(spark, feed: FeedInput, output: str, limits: RunLimits =
 
     A batch appends its improved legs, then pairs improved morning legs with the stored
     afternoon legs ``gap_days`` later and improved afternoon legs with the stored morning
-    legs ``gap_days`` earlier - reading only those dates of the leg logs - and appends the
+    legs ``gap_days`` earlier - reading only those months and dates of the leg logs - and appends the
     resulting trips; a trip's latest row reflects the latest best of both its legs.
     """
     am, pm = _leg_logs(spark, output)
-    trips = ChangeLog(spark, f"{output}/trips", TRIP_KEY, _schema(spark, _TRIPS_SCHEMA), ["x_dep_date"])
+    trips = ChangeLog(spark, f"{output}/trips", TRIP_KEY, _schema(spark, _TRIPS_SCHEMA),
+                      derived={"trip_month": (F.trunc("x_dep_date", "month"), "date")})
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -283,9 +288,8 @@ def stream_itineraries(spark, feed: FeedInput, output: str, limits: RunLimits =
         # Store the legs first, so two legs of one trip that arrive in the same batch meet.
         am.append(changed_am, batch_id)
         pm.append(changed_pm, batch_id)
-        pm_dates, am_dates = _dates(changed_am, gap_days), _dates(changed_pm, -gap_days)
-        forward = pair_legs(changed_am, pm.current(F.col("flight_date").isin(pm_dates)), gap_days, round_trips=True)
-        backward = pair_legs(am.current(F.col("flight_date").isin(am_dates)), changed_pm, gap_days, round_trips=True)
+        forward = pair_legs(changed_am, pm.current(_partner_filter(changed_am, gap_days)), gap_days, round_trips=True)
+        backward = pair_legs(am.current(_partner_filter(changed_pm, -gap_days)), changed_pm, gap_days, round_trips=True)
         trips.append(last_per_key(forward.unionByName(backward), TRIP_KEY), batch_id)
         batch.unpersist()
 
