@@ -13,8 +13,7 @@ def clock_leq(a: Column, b: Column) -> Column:
     return F.coalesce(F.forall(F.zip_with(a, b, lambda x, y: x <= y), lambda t: t), F.lit(False))
 
 
-def middle_events(clock_log: DataFrame) -> DataFrame:
-    """(event_id): per run, the event at 0-based position floor(count / 2) in event_id order."""
+def _middle_by_window(clock_log: DataFrame) -> DataFrame:
     w = Window.partitionBy("run_id").orderBy("event_id")
     counted = clock_log.select(
         "run_id",
@@ -22,7 +21,33 @@ def middle_events(clock_log: DataFrame) -> DataFrame:
         (F.row_number().over(w) - 1).alias("pos"),
         F.count(F.lit(1)).over(Window.partitionBy("run_id")).alias("cnt"),
     )
-    return counted.where(F.col("pos") == F.floor(F.col("cnt") / 2)).select("event_id")
+    return counted.where(F.col("pos") == F.floor(F.col("cnt") / 2)).select("run_id", "event_id")
+
+
+def middle_events(clock_log: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """(event_id): per run, the event at 0-based position floor(count / 2) in event_id order.
+
+    A run may be very large, so it is never sorted whole in one task. Approximate
+    percentiles (rank error at most count / ``accuracy``) bracket the middle event;
+    an exact count of the events below the lower bound fixes the offset, and only
+    the events inside the bracket - a small slice of each run - are ranked. Runs
+    whose bracket misses the middle (not expected) are resolved by a full window.
+    """
+    eps = 3.0 / accuracy
+    bounds = clock_log.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("cnt"),
+        F.percentile_approx("event_id", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("b"),
+    ).select("run_id", (F.col("cnt") / 2).cast("long").alias("target"), F.col("b")[0].alias("lo"), F.col("b")[1].alias("hi"))
+    tagged = clock_log.select("run_id", "event_id").join(bounds, "run_id")
+    below = tagged.groupBy("run_id").agg(F.sum((F.col("event_id") < F.col("lo")).cast("long")).alias("below"))
+    slice_ = tagged.where((F.col("event_id") >= F.col("lo")) & (F.col("event_id") <= F.col("hi")))
+    w = Window.partitionBy("run_id").orderBy("event_id")
+    ranked = slice_.join(below, "run_id").select(
+        "run_id", "event_id", "target", (F.col("below") + F.row_number().over(w) - 1).alias("pos")
+    )
+    found = ranked.where(F.col("pos") == F.col("target")).select("run_id", "event_id")
+    missed = clock_log.join(found.select("run_id"), "run_id", "left_anti")
+    return found.unionByName(_middle_by_window(missed)).select("event_id")
 
 
 def causal_relations(clock_log: DataFrame, anchors: DataFrame) -> DataFrame:

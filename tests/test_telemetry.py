@@ -54,3 +54,19 @@ def test_causal_relations_on_hand_made_clocks(spark):
     assert got == {"before": 1, "after": 2, "concurrent": 1, "equal": 1}
     middle = [r["event_id"] for r in ck.middle_events(log).collect()]
     assert sorted(middle) == [4, 7]
+
+
+def test_middle_event_of_large_runs(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = []
+    for run, size in ((0, 25_001), (1, 2), (2, 1), (3, 40_000)):
+        ids = rng.sample(range(10_000_000), size)
+        rows += [(i + run * 10_000_000, run, [0]) for i in ids]
+    log = spark.createDataFrame(rows, "event_id bigint, run_id bigint, clock array<bigint>")
+    want = []
+    for run in range(4):
+        ids = sorted(r[0] for r in rows if r[1] == run)
+        want.append(ids[len(ids) // 2])
+    assert sorted(r["event_id"] for r in ck.middle_events(log, accuracy=1000).collect()) == sorted(want)
