@@ -10,9 +10,9 @@ State lives in keyed tables written from ``foreachBatch``:
 
 * ``_progress``: a change log of the newest poll time after each batch id, so a
   replayed batch sees exactly the threshold it saw the first time;
-* ``_open_reports``: the counted reports whose windows can still change (within
-  twice the lateness of the newest poll), used to drop repeated polls and to
-  recompute the windows a batch touches;
+* ``_open_reports``: the counted reports (copies included) whose windows can still
+  change (within twice the lateness of the newest poll), used to recompute the
+  windows a batch touches, counting each poll once;
 * ``hosts``, ``switch_drops``, ``tenants``: change logs of the roll-ups per
   5-second tumbling window aligned to the epoch; each batch appends the windows it
   touched, and the latest row per window and key is the roll-up.
@@ -58,6 +58,25 @@ def rollups(reports: DataFrame, ports: DataFrame, hosts: DataFrame) -> tuple[Dat
     return per_host, drops, tenants
 
 
+def _output_logs(spark: SparkSession, output: str, ports: DataFrame, hosts: DataFrame, report_schema) -> dict:
+    empty = rollups(spark.createDataFrame([], report_schema), ports, hosts)
+    return {
+        "hosts": ChangeLog(spark, f"{output}/hosts", ["window_start", "host"], empty[0].schema),
+        "switch_drops": ChangeLog(spark, f"{output}/switch_drops", ["window_start", "switch"], empty[1].schema),
+        "tenants": ChangeLog(spark, f"{output}/tenants", ["window_start", "vlan"], empty[2].schema),
+    }
+
+
+def monitor_outputs(spark: SparkSession, output: str, ports: DataFrame, hosts: DataFrame) -> dict[str, DataFrame]:
+    """The monitor's current tables: ``hosts``, ``switch_drops`` and ``tenants``."""
+    schema = spark.createDataFrame([], _REPORT_DDL).schema
+    return {name: log.current() for name, log in _output_logs(spark, output, ports, hosts, schema).items()}
+
+
+_REPORT_DDL = ("ts timestamp, switch string, port_no int, tx_bytes bigint, rx_bytes bigint, tx_dropped bigint, "
+               "rx_dropped bigint, received_at timestamp")
+
+
 def stream_bandwidth_monitor(spark: SparkSession, source: str, ports: DataFrame, hosts: DataFrame, output: str,
                              allowed_lateness: str = "5 minutes", max_files_per_trigger: int | None = 1,
                              limits: RunLimits = RunLimits(False, "5 seconds"), glob: str | None = None,
@@ -71,15 +90,12 @@ def stream_bandwidth_monitor(spark: SparkSession, source: str, ports: DataFrame,
     horizon = F.expr(f"INTERVAL {allowed_lateness}") * 2
     progress = ChangeLog(spark, f"{output}/_progress", ["batch_id"],
                          spark.createDataFrame([], "batch_id bigint, max_ts timestamp").schema)
-    open_reports = KeyedTable(spark, f"{output}/_open_reports", POLL_ID)
+    # Copies of a poll are all kept (keyed with their arrival time); the roll-up counts a poll
+    # once, taking each counter's non-NULL value from any copy.
+    open_reports = KeyedTable(spark, f"{output}/_open_reports", [*POLL_ID, "received_at"])
     raw = port_stats_stream(spark, source, max_files_per_trigger, glob)
     open_reports.create_if_absent(raw.select(*REPORT_COLUMNS).schema)
-    empty = rollups(spark.createDataFrame([], raw.select(*REPORT_COLUMNS).schema), ports, hosts)
-    tables = {
-        "hosts": ChangeLog(spark, f"{output}/hosts", ["window_start", "host"], empty[0].schema),
-        "switch_drops": ChangeLog(spark, f"{output}/switch_drops", ["window_start", "switch"], empty[1].schema),
-        "tenants": ChangeLog(spark, f"{output}/tenants", ["window_start", "vlan"], empty[2].schema),
-    }
+    tables = _output_logs(spark, output, ports, hosts, raw.select(*REPORT_COLUMNS).schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         prev_max = progress.current(before_batch=batch_id).agg(F.max("max_ts")).first()[0]
@@ -91,7 +107,7 @@ def stream_bandwidth_monitor(spark: SparkSession, source: str, ports: DataFrame,
         kept = rows.where(F.col("_seen").isNull() | (F.col("ts") >= F.col("_seen") - lateness)).drop("_seen").cache()
         batch_max = batch.agg(F.max("ts")).first()[0]
         new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
-        stored = open_reports.upsert(kept, order=["received_at"])
+        stored = open_reports.upsert(kept)
         touched = kept.select(_window_start().alias("window_start")).distinct()
         current = stored.withColumn("window_start", _window_start()).join(touched, "window_start", "left_semi")
         for table, df in zip(tables.values(), rollups(current.drop("window_start"), ports, hosts)):

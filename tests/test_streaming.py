@@ -137,3 +137,30 @@ def test_sentence_stream_emits_only_given_sentences(spark):
     q.awaitTermination(4)
     q.stop()
     assert got and set(got) <= set(sentences)
+
+
+def test_side_outputs_equal_batch(spark, small_dir):
+    from cairn.plans import telemetry as tm
+
+    root = fresh(spark, "counters")
+    stats = spark.read.parquet(f"{small_dir}/port_stats.parquet").withColumn("_i", F.monotonically_increasing_id())
+    n = stats.count()
+    for i in range(3):
+        stats.where((F.col("_i") * 3 / n).cast("int") == i).drop("_i").coalesce(1).write.parquet(f"{root}/chunk-{i}")
+    ports = spark.read.parquet(f"{small_dir}/ports.parquet")
+    hosts = spark.read.parquet(f"{small_dir}/hosts.parquet")
+    out = fresh(spark, "monitor")
+    st.stream_bandwidth_monitor(spark, f"{root}/chunk-*", ports, hosts, out, limits=ONCE)
+    tables = st.monitor_outputs(spark, out, ports, hosts)
+    ps = spark.read.parquet(f"{small_dir}/port_stats.parquet")
+    assert rows_of(tables["hosts"]) == rows_of(tm.host_bandwidth(ps, ports))
+    assert rows_of(tables["switch_drops"]) == rows_of(tm.switch_drops(ps))
+
+    feed_src = split_feed(spark, small_dir, parts=3)
+    from cairn.streaming import feed as stream_feed
+
+    dec_out = fresh(spark, "decode")
+    stream_feed.stream_decode_feed(spark, sf.FeedInput(feed_src, max_per_trigger=1), dec_out, limits=ONCE)
+    quarantine = spark.read.parquet(f"{dec_out}/quarantine").drop("batch")
+    want = fd.feed_quarantine(spark.read.parquet(f"{small_dir}/flight_feed.parquet"))
+    assert rows_of(quarantine.select(*want.columns)) == rows_of(want)
