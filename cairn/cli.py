@@ -46,6 +46,29 @@ BATCH_JOBS = {
     "column_upsert": tables.run_column_upsert,
     "result_file_roundtrip": tables.run_result_file_roundtrip,
     "title_word_count": text.run_title_word_count,
+    "delimiter_tokens": text.run_delimiter_tokens,
+    "sentence_tokens": text.run_sentence_tokens,
+    "seeded_sample": text.run_seeded_sample,
+    "airport_popularity": flights.run_airport_popularity,
+    "airline_on_time": flights.run_airline_on_time,
+    "carrier_on_time": flights.run_carrier_on_time,
+    "route_on_time": flights.run_route_on_time,
+    "route_mean_delay": flights.run_route_mean_delay,
+    "usable_flights": flights.run_usable_flights,
+    "on_time_flags": flights.run_on_time_flags,
+    "day_parts": flights.run_day_parts,
+    "top_carriers_per_route": flights.run_top_carriers_per_route,
+    "weekday_on_time": flights.run_weekday_on_time,
+    "on_time_policy_matrix": flights.run_on_time_policy_matrix,
+    "route_scorecard": flights.run_route_scorecard,
+    "best_legs": itineraries.run_best_legs,
+    "distinct_legs": itineraries.run_distinct_legs,
+    "feed_quarantine": feed.run_feed_quarantine,
+    "in_degree": links.run_in_degree,
+    "league_members": links.run_league_members,
+    "bloom_prefilter": links.run_bloom_prefilter,
+    "bloom_semi_join": links.run_bloom_semi_join,
+    "cluster_members": ml.run_cluster_members,
     "top_title_words": text.run_top_title_words,
     "top_title_word_stats": text.run_top_title_word_stats,
     "top_linked_pages": links.run_top_linked_pages,
@@ -64,6 +87,17 @@ BATCH_JOBS = {
     "tenant_bandwidth": telemetry.run_tenant_bandwidth,
 }
 
+# Jobs that write their own results under --output (key/value text, keyed tables, folders);
+# the others return a DataFrame that the entry point writes to --output as Parquet.
+WRITES_ITSELF = {
+    "top_airports", "top_airlines", "airport_carrier_rankings", "airport_destination_rankings", "airport_profile",
+    "route_mean_lateness", "airport_popularity_distribution", "two_leg_itineraries", "routed_leg_store",
+    "flight_extract_parse", "keyed_upsert", "column_upsert", "result_file_roundtrip", "top_title_words",
+    "top_linked_pages", "orphan_pages", "popularity_league", "connected_components", "shortest_paths", "page_rank",
+    "kmeans_clusters", "random_forest_predict", "wide_column_put", "wide_column_scan", "top_title_word_stats",
+    "causal_relations",
+}
+
 # Job -> (topics, default trigger interval)
 FEED_JOBS = {
     "stream_top_airports": (stream_flights.stream_top_airports, ["endpoints"], "5 seconds"),
@@ -106,17 +140,25 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--ports", help="data folder holding ports.parquet and hosts.parquet (bandwidth_monitor)")
     p.add_argument("--stop-words", help="data folder holding stop_words.parquet (word streams)")
     p.add_argument("--columns", default="Origin,Dest,FlightDate,ArrDelay", help="archive columns to keep, in order")
+    p.add_argument("--corpus", help="text files of titles, one per line (title_word_count)")
+    p.add_argument("--stop-list", help="text file of stop words, one per line (title_word_count)")
     args = p.parse_args(argv)
     spark = _session()
     job = args.job
 
-    if job in BATCH_JOBS:
+    if job == "title_word_count" and args.corpus:
+        if not args.stop_list:
+            p.error("--stop-list is required with --corpus")
+        text.run_title_word_count_text(spark, args.corpus, args.stop_list, args.output)
+    elif job in BATCH_JOBS:
         kwargs = {}
         if args.k is not None:
             kwargs["n" if job in ("top_title_words", "top_title_word_stats", "top_linked_pages") else "k"] = args.k
         if job == "page_rank":
             kwargs["iterations"] = args.iterations
-        BATCH_JOBS[job](spark, args.input, args.output, **kwargs)
+        result = BATCH_JOBS[job](spark, args.input, args.output, **kwargs)
+        if job not in WRITES_ITSELF:
+            result.write.mode("errorifexists").parquet(args.output)
     elif job == "sampled_top_words":
         text.run_sampled_top_words(spark, args.input, seed=args.seed).write.mode("errorifexists").parquet(args.output)
     elif job == "flight_archive_ingest":

@@ -74,7 +74,10 @@ def causal_relations(clock_log: DataFrame, anchors: DataFrame) -> DataFrame:
 def run_causal_relations(spark, data_dir, output=None, anchors: DataFrame | None = None):
     """Relations against the given anchors, or against the middle event of every run."""
     log = read_table(spark, data_dir, "clock_log", ["event_id", "run_id", "clock"])
-    return causal_relations(log, anchors if anchors is not None else middle_events(log))
+    result = causal_relations(log, anchors if anchors is not None else middle_events(log))
+    if output:
+        result.write.mode("errorifexists").parquet(output)
+    return result
 
 
 CAUSAL_RELATIONS_SQL = """

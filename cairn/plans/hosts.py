@@ -30,8 +30,13 @@ def run_wide_column_put(spark, data_dir, output=None):
 
 
 def run_wide_column_scan(spark, data_dir, output=None):
-    cells = run_wide_column_put(spark, data_dir, output)
-    return scan_column(cells, "identity", "mac", "mac")
+    """Put the hosts' cells, then scan identity:mac; with ``output``, the cell table goes to
+    ``output``/cells and the scan to ``output``/scan."""
+    cells = run_wide_column_put(spark, data_dir, f"{output}/cells" if output else None)
+    result = scan_column(cells, "identity", "mac", "mac")
+    if output:
+        result.write.mode("errorifexists").parquet(f"{output}/scan")
+    return result
 
 
 WIDE_COLUMN_PUT_SQL = """

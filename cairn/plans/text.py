@@ -167,7 +167,10 @@ def run_top_title_words(spark, data_dir, output=None, n=10):
 
 
 def run_top_title_word_stats(spark, data_dir, output=None, n=10):
-    return top_word_stats(top_title_words(_titles(spark, data_dir), _stops(spark, data_dir), n), n)
+    result = top_word_stats(top_title_words(_titles(spark, data_dir), _stops(spark, data_dir), n), n)
+    if output:
+        result.write.mode("errorifexists").parquet(output)
+    return result
 
 
 def run_seeded_sample(spark, data_dir, output=None, seed=SAMPLE_SEED, n=10000):

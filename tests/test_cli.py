@@ -30,3 +30,22 @@ def test_streaming_job_resumes_from_its_output(spark, small_dir):
     decoded = fd.decoded_feed(spark.read.parquet(f"{small_dir}/flight_feed.parquet")).where(F.col("topic") == "route")
     got = KeyedTable(spark, f"{out}/route_delay", ["origin", "dest"]).read()
     assert rows_of(got) == rows_of(fl.route_mean_delay(decoded).drop("n"))
+
+
+def test_jobs_returning_tables_are_written_to_output(spark, small_dir, tmp_path):
+    out = tmp_path / "delay"
+    assert main(["route_mean_delay", "--input", small_dir, "--output", str(out)]) == 0
+    assert rows_of(spark.read.parquet(str(out))) == rows_of(fl.run_route_mean_delay(spark, small_dir))
+
+
+def test_word_count_from_text_files(spark, tmp_path):
+    # Made-up corpus and stop list for the test.
+    corpus = tmp_path / "corpus"
+    corpus.mkdir()
+    (corpus / "a.txt").write_text("The cat, the hat\nA cat\n")
+    (tmp_path / "stops.txt").write_text("the\nA \n")
+    out = tmp_path / "wc"
+    assert main(["title_word_count", "--corpus", str(corpus), "--stop-list", str(tmp_path / "stops.txt"),
+                 "--output", str(out)]) == 0
+    lines = sorted("".join(p.read_text() for p in out.glob("part-*")).splitlines())
+    assert lines == ["cat\t2", "hat\t1"]
