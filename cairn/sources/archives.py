@@ -1,12 +1,15 @@
 """Ingest of zipped CSV archives from a folder tree.
 
-Archives are listed with the ``binaryFile`` source (recursive, ``*.zip`` only), so
-each archive is one row and archives are spread over tasks. A zip archive cannot
-be split, so one archive is the unit of parallelism and must fit in a task's
-memory. Inside a task, ``mapInPandas`` opens each archive, reads every member
-whose name contains ``.csv`` with the header row naming the columns, and yields
-the requested columns in chunks; unreadable archives become reject rows instead of
-failing the job.
+Archives are listed with the ``binaryFile`` source (recursive, ``*.zip`` only)
+selecting only path and length, so Spark does not load their bytes; each archive
+is one row and archives are spread over tasks. A zip archive cannot be split, so
+one archive is the unit of parallelism. Inside a task, ``mapInPandas`` opens each
+archive as a seekable stream through ``pyarrow.fs`` (local, HDFS or object
+stores), checks every member's CRC first - so a corrupt archive contributes no
+rows at all - then reads every member whose name contains ``.csv`` with the header
+row naming the columns, yielding the requested columns in chunks. Memory use is
+bounded by the chunk size, not the archive size. Unreadable archives become
+reject rows instead of failing the job.
 """
 
 from __future__ import annotations
@@ -43,9 +46,9 @@ def _reader(columns: Sequence[str]):
             )
 
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
+            for path in batch["path"]:
                 try:
-                    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    with _open(path) as raw, zipfile.ZipFile(raw) as zf:
                         bad = zf.testzip()
                         if bad is not None:
                             raise zipfile.BadZipFile(f"corrupt member {bad}")
@@ -74,6 +77,15 @@ def _reader(columns: Sequence[str]):
     return read, out_cols
 
 
+def _open(path: str):
+    """A seekable binary stream of ``path`` (a URI as Spark lists it)."""
+    from pyarrow import fs as pafs
+
+    uri = "file://" + path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
+    filesystem, inner = pafs.FileSystem.from_uri(uri)
+    return filesystem.open_input_file(inner)
+
+
 def read_archives(spark: SparkSession, root: str, columns: Sequence[str]) -> DataFrame:
     """(status, archive, member, error, <columns...>): rows of all archives plus one row per reject."""
     read, out_cols = _reader(columns)
@@ -82,7 +94,7 @@ def read_archives(spark: SparkSession, root: str, columns: Sequence[str]) -> Dat
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.zip")
         .load(root)
-        .select("path", "content")
+        .select("path")
     )
     schema = "status string, archive string, member string, error string, " + ", ".join(f"{c} string" for c in out_cols)
     return files.mapInPandas(read, schema)
