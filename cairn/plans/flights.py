@@ -21,7 +21,7 @@ from cairn.functions.codes import present
 from cairn.functions.flights import day_part, in_year, iso_weekday
 from cairn.functions.numbers import pct, truncate_to_long
 from cairn.functions.policies import POLICIES, flag_or_null, rule
-from cairn.operators.aggregates import arg_min, conditional_rate, endpoint_counts
+from cairn.operators.aggregates import conditional_rate, endpoint_counts
 from cairn.operators.ranking import ranked_list, top_k, top_k_per_group
 from cairn.sources.keyed import KeyedTable
 from cairn.sources.kvtext import write_kv_text
