@@ -23,6 +23,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from cairn.plans import clocks, feed, flights, hosts, itineraries, links, ml, tables, telemetry, text
+from cairn.session import BATCH_DEFAULTS, STREAMING_DEFAULTS, build_session
 from cairn.sources.archives import ingest_archives
 from cairn.sources.tables import read_table
 from cairn.streaming import feed as stream_feed
@@ -111,8 +112,11 @@ FEED_JOBS = {
 }
 
 
-def _session() -> SparkSession:
-    return SparkSession.builder.appName("cairn").getOrCreate()
+def _session(job: str) -> SparkSession:
+    if SparkSession.getActiveSession() is not None:
+        return SparkSession.getActiveSession()
+    streaming = job.startswith("stream_") or job in ("flight_feed_decode", "bandwidth_monitor")
+    return build_session(f"cairn {job}", STREAMING_DEFAULTS if streaming else BATCH_DEFAULTS)
 
 
 def _limits(args, interval: str) -> RunLimits:
@@ -143,8 +147,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--corpus", help="text files of titles, one per line (title_word_count)")
     p.add_argument("--stop-list", help="text file of stop words, one per line (title_word_count)")
     args = p.parse_args(argv)
-    spark = _session()
     job = args.job
+    spark = _session(job)
 
     if job == "title_word_count" and args.corpus:
         if not args.stop_list:

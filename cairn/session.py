@@ -44,3 +44,35 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Session settings for large inputs, applied by the command-line entry points unless
+# already set (spark-submit --conf or spark-defaults take precedence).
+BATCH_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    # Start wide and let adaptive execution coalesce small partitions after each shuffle.
+    "spark.sql.shuffle.partitions": "2000",
+    "spark.sql.files.maxPartitionBytes": "128m",
+}
+STREAMING_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    # Streaming state partitions are fixed at a query's first start; state lives on disk.
+    "spark.sql.shuffle.partitions": "200",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def build_session(app_name: str, defaults: dict[str, str]) -> SparkSession:
+    """A session with ``defaults`` for every setting the environment leaves unset."""
+    from pyspark import SparkConf
+
+    present = SparkConf()
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in defaults.items():
+        if not present.contains(key):
+            builder = builder.config(key, value)
+    return builder.getOrCreate()
