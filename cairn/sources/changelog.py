@@ -10,6 +10,10 @@ Reading the current table is an arg-max per key over ``log_batch``; a filter on
 the partition column (``where``) prunes the folders read first, so looking up the
 legs of a few dates reads only those dates. Hidden staging folders and
 incomplete writes are ignored by Spark's file index.
+
+``compact`` writes the current rows as a snapshot (``_snapshots/upto=<id>``); later
+reads take the newest complete snapshot plus only the batch folders after it, so a
+long-running log is not re-read from its first batch.
 """
 
 from __future__ import annotations
@@ -30,9 +34,12 @@ class ChangeLog:
     """Rows appended per batch id; the current table is the latest row per key."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType,
-                 partition_by: Sequence[str] = (), derived: dict[str, tuple[Column, str]] | None = None):
+                 partition_by: Sequence[str] = (), derived: dict[str, tuple[Column, str]] | None = None,
+                 compact_every: int | None = 50):
         """``derived`` maps extra partition columns to (expression over the rows, type),
-        e.g. a month computed from a date; they are written as folders and dropped on read."""
+        e.g. a month computed from a date; they are written as folders and dropped on read.
+        ``compact_every``: snapshot after every that many batch ids (None: never)."""
+        self.compact_every = compact_every
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -49,6 +56,8 @@ class ChangeLog:
         else:
             writer = rows.write.mode("overwrite")
         writer.parquet(f"{self.path}/{BATCH_COL}={int(batch_id)}")
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
 
     def _log(self) -> DataFrame | None:
         if not any(n.startswith(f"{BATCH_COL}=") for n in fs.list_children(self.spark, self.path)):
@@ -63,12 +72,35 @@ class ChangeLog:
         parts = parts + list(extra.fields)
         return StructType([StructField(BATCH_COL, LongType())] + data + parts)
 
+    def _snapshot(self, before_batch: int | None) -> int | None:
+        done = []
+        for name in fs.list_children(self.spark, f"{self.path}/_snapshots"):
+            if name.startswith("upto=") and fs.exists(self.spark, f"{self.path}/_snapshots/{name}/_SUCCESS"):
+                upto = int(name[len("upto="):])
+                if before_batch is None or upto < before_batch:
+                    done.append(upto)
+        return max(done, default=None)
+
+    def compact(self, upto_batch: int) -> None:
+        """Snapshot the latest rows of batches up to ``upto_batch``; idempotent."""
+        rows = self.current(before_batch=upto_batch + 1).withColumn(BATCH_COL, F.lit(upto_batch).cast("long"))
+        target = f"{self.path}/_snapshots/upto={int(upto_batch)}"
+        if not fs.exists(self.spark, f"{target}/_SUCCESS"):
+            rows.write.mode("overwrite").parquet(target)
+
     def current(self, where: Column | None = None, before_batch: int | None = None) -> DataFrame:
         """The latest row per key (optionally only rows matching ``where``, a partition filter,
         and only batches before ``before_batch``)."""
         log = self._log()
         if log is None:
             return self.spark.createDataFrame([], self.schema)
+        snap = self._snapshot(before_batch)
+        if snap is not None:
+            log = log.where(F.col(BATCH_COL) > snap)
+            base = self.spark.read.parquet(f"{self.path}/_snapshots/upto={snap}")
+            for name, (expr, type_) in self.derived.items():
+                base = base.withColumn(name, expr.cast(type_))
+            log = log.unionByName(base.select(*log.columns))
         if where is not None:
             log = log.where(where)
         if before_batch is not None:

@@ -128,3 +128,22 @@ def test_airport_profile_writers_own_their_columns(spark, small_dir):
     assert again.count() > 0
     after = KeyedTable(spark, path, ["code"]).read()
     assert rows_of(after.select("code", "popularity", "top_dest")) == before
+
+
+def test_change_log_compaction_keeps_the_same_table(spark):
+    from cairn.sources.changelog import ChangeLog
+
+    schema = spark.createDataFrame([], "k string, d date, v int").schema
+    derived = {"m": (F.trunc("d", "month"), "date")}
+    log = ChangeLog(spark, fresh(spark, "compact"), ["k"], schema, derived=derived)
+    d1 = dt.date(2008, 1, 5)
+    for b in range(4):
+        log.append(spark.createDataFrame([("a", d1, b), (f"k{b}", d1, b)], schema), b)
+    before = rows_of(log.current())
+    log.compact(2)
+    log.compact(2)
+    assert rows_of(log.current()) == before
+    log.append(spark.createDataFrame([("a", d1, 9)], schema), 4)
+    assert ("a", d1, 9) in rows_of(log.current())
+    assert rows_of(log.current(before_batch=2)) == [("a", d1, 1), ("k0", d1, 0), ("k1", d1, 1)]
+    assert rows_of(log.current(F.col("m") == dt.date(2008, 1, 1))) == rows_of(log.current())
