@@ -19,11 +19,13 @@ from cairn.session import cut_lineage
 _LOW_BITS = (1 << 33) - 1
 
 
-def with_positions(df: DataFrame, order_col: str, pos_col: str = "pos") -> DataFrame:
-    """``df`` plus ``pos_col`` = 0-based rank in ascending ``order_col`` (which must be unique)."""
+def with_positions(df: DataFrame, order_col, pos_col: str = "pos", *more_order) -> DataFrame:
+    """``df`` plus ``pos_col`` = 0-based rank under the order ``order_col, *more_order``
+    (column names or sort expressions), which must be a total order on the rows."""
+    order = [order_col, *more_order]
     laid_out = cut_lineage(
-        df.repartitionByRange(order_col)
-        .sortWithinPartitions(order_col)
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
         .withColumn("_mono", F.monotonically_increasing_id())
     )
     tagged = laid_out.select(

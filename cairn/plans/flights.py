@@ -22,6 +22,7 @@ from cairn.functions.flights import day_part, in_year, iso_weekday
 from cairn.functions.numbers import pct, truncate_to_long
 from cairn.functions.policies import POLICIES, flag_or_null, rule
 from cairn.operators.aggregates import conditional_rate, endpoint_counts
+from cairn.operators.positions import with_positions
 from cairn.operators.ranking import ranked_list, top_k, top_k_per_group
 from cairn.sources.keyed import KeyedTable
 from cairn.sources.kvtext import write_kv_text
@@ -46,15 +47,13 @@ def top_airports(flights: DataFrame, k: int = 10) -> DataFrame:
 def popularity_distribution(flights: DataFrame) -> DataFrame:
     """(airport, n, rank, log_rank, log_n): the table behind a rank-popularity plot.
 
-    The ranking window is unpartitioned; its input is one row per distinct airport
-    code, a set bounded by the code space rather than by the flight count.
+    Ranks come from per-partition counts of the range-partitioned airport counts, so
+    no single task ranks the whole set, however many distinct codes there are.
     """
     counts = airport_popularity(flights)
-    w = Window.orderBy(F.desc("n"), F.asc("airport"))
-    return counts.select(
-        "airport",
-        "n",
-        F.row_number().over(w).cast("int").alias("rank"),
+    ranked = with_positions(counts, F.desc("n"), "pos", F.asc("airport"))
+    return ranked.select(
+        "airport", "n", (F.col("pos") + 1).cast("int").alias("rank"),
     ).select(
         "airport", "n", "rank",
         F.log10(F.col("rank").cast("double")).alias("log_rank"),
