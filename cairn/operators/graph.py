@@ -73,49 +73,35 @@ def orphans(edges: DataFrame) -> DataFrame:
     return in_degree(edges).where(F.col("n") == 0).select("id")
 
 
-# -- connected components: alternating large-star / small-star -------------------------
+# -- connected components ------------------------------------------------------------------
 
 
-def _large_star(e: DataFrame) -> DataFrame:
-    both = e.union(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-
-
-def _small_star(e: DataFrame) -> DataFrame:
-    o = e.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    m = o.groupBy("u").agg(F.min("v").alias("m"))
-    linked = o.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = m.select(F.col("u"), F.col("m").alias("v"))
-    return linked.union(centre).where(F.col("u") != F.col("v")).distinct()
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(id, component): the least id of each vertex's component, edges taken as undirected.
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014) until
-    the edge set stops changing; the result is a forest of stars centred on each
-    component's least id. The number of rounds grows with log^2 of the component
-    size, not with its diameter, so long chains stay cheap.
+    Every vertex starts with the least id next to it as its label. In each round it learns the least
+    label of its neighbours, passes that on to the vertex its own label names, and then follows its
+    label one step further, so that labels travel ever longer ways and a long chain takes few rounds.
+    All minima are taken in part before the shuffle. In the joins each vertex has one row on the side
+    that is looked up, and both sides are shuffled, so that adaptive execution can split a hub.
     """
-    verts = vertices(edges)
-    e = cut_lineage(
-        edges.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-        .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-        .distinct()
-    )
-    for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        same = nxt.count() == e.count() and nxt.exceptAll(e).isEmpty()
-        e = nxt
-        if same:
+    linked = edges.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
+    pairs = cut_lineage(linked.select("src", "dst").union(linked.select("dst", "src")).distinct())
+    labels = cut_lineage(pairs.groupBy("src").agg(F.least(F.min("dst"), "src").alias("label")))
+    while True:
+        seen = labels.select(F.col("src").alias("dst"), "label")
+        near = cut_lineage(
+            pairs.join(seen, "dst").groupBy("src").agg(F.min("label").alias("near")).join(labels, "src")
+            .select("src", "label", F.least("near", "label").alias("near")))
+        told = near.groupBy("label").agg(F.min("near").alias("told")).select(F.col("label").alias("src"), "told")
+        known = cut_lineage(near.join(told, "src", "left").select("src", "label", F.least("near", "told").alias("next")))
+        ahead = known.select(F.col("src").alias("next"), F.col("next").alias("ahead"))
+        moved = cut_lineage(known.join(ahead, "next").select("src", "label", F.least("next", "ahead").alias("next")))
+        labels = moved.select("src", F.col("next").alias("label"))
+        if moved.where("next <> label").isEmpty():
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    parent = e.groupBy("u").agg(F.min("v").alias("root"))
-    return verts.join(parent, verts["id"] == parent["u"], "left").select(
-        "id", F.coalesce(F.col("root"), F.col("id")).alias("component")
-    )
+    found = labels.select(F.col("src").alias("id"), "label")
+    return vertices(edges).join(found, "id", "left").select("id", F.coalesce("label", "id").alias("component"))
 
 
 # -- breadth-first hop distances -----------------------------------------------------
