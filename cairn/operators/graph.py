@@ -90,10 +90,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = cut_lineage(pairs.groupBy("src").agg(F.least(F.min("dst"), "src").alias("label")))
     while True:
         seen = labels.select(F.col("src").alias("dst"), "label")
-        near = cut_lineage(
+        near = (
             pairs.join(seen, "dst").groupBy("src").agg(F.min("label").alias("near")).join(labels, "src")
             .select("src", "label", F.least("near", "label").alias("near")))
         told = near.groupBy("label").agg(F.min("near").alias("told")).select(F.col("label").alias("src"), "told")
+        # Written before the next join, so that its rows are shuffled anew and those of a large component can be split.
         known = cut_lineage(near.join(told, "src", "left").select("src", "label", F.least("near", "told").alias("next")))
         ahead = known.select(F.col("src").alias("next"), F.col("next").alias("ahead"))
         moved = cut_lineage(known.join(ahead, "next").select("src", "label", F.least("next", "ahead").alias("next")))
