@@ -9,7 +9,7 @@ such pairs meet. Of more different pairs at the required similarity, about two i
 Links between documents that meet are confirmed on their full shingle sets. Only components are asked
 for, so pairs within a component need no test. Candidates first lead each document to the least id of
 each key it shares; pairs that still join two components are then all listed and tested. Every round
-tests, for each component, its closest candidates, several times as many as the round before.
+tests, for each component, its closest candidates, many times as many as the round before.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ SYMBOLS = CHUNKS * CHUNK
 #: Pairs of signatures with more differences are no candidates. At the required similarity of 0.8 the
 #: mean is 12 and the deviation 3.1, which leaves out fewer than one pair in 100,000.
 MOST_DIFFERENT = 27
-FIRST_TESTED, MORE_TESTED = 1, 8  # closest candidates of a component in the first round, and the factor of the next
+FIRST_TESTED, MORE_TESTED = 1, 32  # closest candidates of a component in the first round, and the factor of the next
 FUNCTIONS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -145,14 +145,18 @@ class Linker:
                 return
             self.test(ranked.where(F.col("rank") <= most), shingles)
             left = ranked.where(F.col("rank") > most).drop("rank")
+            if left.isEmpty():
+                return
             most *= MORE_TESTED
 
     def test(self, pairs: DataFrame, shingles: DataFrame) -> None:
         full = lambda c: shingles.select(F.col("set_id").alias(c), F.col("shingles").alias(f"shingles_{c}"))
         found = pairs.select("a", "b").join(full("a"), "a").join(full("b"), "b").where(
             self.similar("shingles_a", "shingles_b")).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        self.links = cut_lineage(found if self.links is None else self.links.union(found))
-        self.labels = cut_lineage(connected_components(self.links))
+        found = cut_lineage(found)
+        if not found.isEmpty():
+            self.links = found if self.links is None else self.links.union(found)
+            self.labels = cut_lineage(connected_components(self.links))
 
 
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
