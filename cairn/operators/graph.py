@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cairn.session import cut_lineage
+from cairn.session import StepTables, cut_lineage
 
 # When one source holds far more edges than a partition's fair share, edges are spread
 # over (src, salt) with salt = hash(dst) mod salts, splitting the hot source over that
@@ -85,9 +85,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     All minima are taken in part before the shuffle. In the joins each vertex has one row on the side
     that is looked up, and both sides are shuffled, so that adaptive execution can split a hub.
     """
+    steps = StepTables(edges.sparkSession, "components")
     linked = edges.where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst")))
-    pairs = cut_lineage(linked.select("src", "dst").union(linked.select("dst", "src")).distinct())
-    labels = cut_lineage(pairs.groupBy("src").agg(F.least(F.min("dst"), "src").alias("label")))
+    pairs = steps.keep(linked.select("src", "dst").union(linked.select("dst", "src")).distinct())
+    labels = steps.keep(pairs.groupBy("src").agg(F.least(F.min("dst"), "src").alias("label")))
     while True:
         seen = labels.select(F.col("src").alias("dst"), "label")
         near = (
@@ -95,12 +96,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .select("src", "label", F.least("near", "label").alias("near")))
         told = near.groupBy("label").agg(F.min("near").alias("told")).select(F.col("label").alias("src"), "told")
         # Written before the next join, so that its rows are shuffled anew and those of a large component can be split.
-        known = cut_lineage(near.join(told, "src", "left").select("src", "label", F.least("near", "told").alias("next")))
-        ahead = known.select(F.col("src").alias("next"), F.col("next").alias("ahead"))
-        moved = cut_lineage(known.join(ahead, "next").select("src", "label", F.least("next", "ahead").alias("next")))
-        labels = moved.select("src", F.col("next").alias("label"))
-        if moved.where("next <> label").isEmpty():
+        known = steps.keep(near.join(told, "src", "left").select("src", "label", F.least("near", "told").alias("next")))
+        done = known.where("next <> label").isEmpty()
+        if not done:
+            ahead = known.select(F.col("src").alias("next"), F.col("next").alias("ahead"))
+            moved = steps.keep(known.join(ahead, "next").select("src", F.least("next", "ahead").alias("label")))
+            steps.drop(labels)
+            labels = moved
+        steps.drop(known)
+        if done:
             break
+    steps.drop(pairs)
     found = labels.select(F.col("src").alias("id"), "label")
     return vertices(edges).join(found, "id", "left").select("id", F.coalesce("label", "id").alias("component"))
 

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cairn.sources.fs import remove_tree
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and scratch tables."""
@@ -46,6 +48,31 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+class StepTables:
+    """Tables that the steps of an iterative job write to the checkpoint folder and read again.
+
+    A table read back has a plan of one scan and a known size, so plans stay small however many
+    steps there are, and small tables are broadcast. :meth:`drop` removes a table that no later step
+    reads; it removes nothing but folders that this object has written.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
+        self._paths: dict[int, tuple[DataFrame, str]] = {}
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        path = scratch_path(self.spark, self.name)
+        df.write.parquet(path)
+        out = self.spark.read.schema(df.schema).parquet(path)
+        self._paths[id(out)] = (out, path)
+        return out
+
+    def drop(self, *tables: DataFrame) -> None:
+        for table in tables:
+            _, path = self._paths.pop(id(table))
+            remove_tree(self.spark, path)
+
+
 # Session settings for large inputs, applied by the command-line entry points unless
 # already set (spark-submit --conf or spark-defaults take precedence).
 BATCH_DEFAULTS = {
