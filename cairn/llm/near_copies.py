@@ -25,7 +25,7 @@ from pyspark.sql.types import IntegerType
 
 from cairn.llm.words import Words, groups, mix, runs
 from cairn.operators.graph import connected_components
-from cairn.session import cut_lineage, scratch_path
+from cairn.session import StepTables
 from cairn.sources.tables import read_table
 
 SHINGLE = 4
@@ -118,8 +118,8 @@ def similar(percent: int):
 class Linker:
     """Finds the components of sets from candidate pairs (a, b), testing pairs only between components."""
 
-    def __init__(self, sets: DataFrame, sets_of, percent: int):
-        self.sets, self.sets_of, self.similar = sets, sets_of, similar(percent)
+    def __init__(self, steps: StepTables, sets: DataFrame, sets_of, percent: int):
+        self.steps, self.sets, self.sets_of, self.similar = steps, sets, sets_of, similar(percent)
         self.links = self.labels = None
 
     def component(self, rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -134,29 +134,30 @@ class Linker:
         signature = lambda c: self.sets.select(F.col("set_id").alias(c), F.col("signature").alias(f"signature_{c}"))
         near = pairs.join(signature("a"), "a").join(signature("b"), "b").select(
             "a", "b", differences("signature_a", "signature_b").alias("apart"))
-        left = cut_lineage(near.where(F.col("apart") <= MOST_DIFFERENT))
+        left = self.steps.keep(near.where(F.col("apart") <= MOST_DIFFERENT))
         shingles = self.sets_of(left.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
         most = FIRST_TESTED
         while True:
             between = self.component(self.component(left, "a", "of_a"), "b", "of_b").where("of_a <> of_b")
             closest = Window.partitionBy("of_a").orderBy("apart", "b", "a")
-            ranked = cut_lineage(between.withColumn("rank", F.row_number().over(closest)).select("a", "b", "apart", "rank"))
+            ranked = self.steps.keep(between.withColumn("rank", F.row_number().over(closest)).select("a", "b", "apart", "rank"))
             if ranked.isEmpty():
-                return
+                break
             self.test(ranked.where(F.col("rank") <= most), shingles)
             left = ranked.where(F.col("rank") > most).drop("rank")
             if left.isEmpty():
-                return
+                break
             most *= MORE_TESTED
+        self.steps.drop(shingles)
 
     def test(self, pairs: DataFrame, shingles: DataFrame) -> None:
         full = lambda c: shingles.select(F.col("set_id").alias(c), F.col("shingles").alias(f"shingles_{c}"))
         found = pairs.select("a", "b").join(full("a"), "a").join(full("b"), "b").where(
             self.similar("shingles_a", "shingles_b")).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        found = cut_lineage(found)
+        found = self.steps.keep(found)
         if not found.isEmpty():
             self.links = found if self.links is None else self.links.union(found)
-            self.labels = cut_lineage(connected_components(self.links))
+            self.labels = self.steps.keep(connected_components(self.links))
 
 
 def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -168,8 +169,9 @@ def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
     Repeated rows are exact copies of each other, so all of them have the same component; rows that
     share an id but not the text are different documents.
     """
-    placed = cut_lineage(components(docs, percent))
-    least = cut_lineage(placed.where("of IS NOT NULL").groupBy("of").agg(F.min("doc_id").alias("least")))
+    steps = StepTables(docs.sparkSession, "near-copies")
+    placed = steps.keep(components(docs, percent))
+    least = steps.keep(placed.where("of IS NOT NULL").groupBy("of").agg(F.min("doc_id").alias("least")))
     return placed.join(least, "of", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -183,7 +185,7 @@ def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     placed = components(docs, percent)
     alone = placed.where("of IS NULL").select("row")
     chosen = placed.where("of IS NOT NULL").groupBy("of").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"))
-    wanted = cut_lineage(alone.union(chosen.select("least.row")).distinct())
+    wanted = StepTables(docs.sparkSession, "near-copies").keep(alone.union(chosen.select("least.row")).distinct())
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row"), whole)
     return rows.join(wanted, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
@@ -191,25 +193,23 @@ def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def components(docs: DataFrame, percent: int) -> DataFrame:
     """(doc_id, row, n_shingles, of): `of` names the component of each row, NULL without shingles."""
-    spark = docs.sparkSession
-    rows = cut_lineage(described(docs))
-    sets = cut_lineage(rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
+    steps = StepTables(docs.sparkSession, "near-copies")
+    rows = steps.keep(described(docs))
+    sets = steps.keep(rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("row").alias("row"), F.min("signature").alias("signature")))
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         """(set_id, shingles) of some sets, from one text of each."""
         full = F.arrow_udf(lambda texts: pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary()), "binary")
         chosen = sets.join(wanted, "set_id").select("set_id", "row")
-        path = scratch_path(spark, "shingles")
         texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row")).join(chosen, "row")
-        texts.dropDuplicates(["set_id"]).select("set_id", full("text").alias("shingles")).write.parquet(path)
-        return spark.read.parquet(path)
+        return steps.keep(texts.dropDuplicates(["set_id"]).select("set_id", full("text").alias("shingles")))
 
     keyed = sets.select("set_id", F.explode(chunk_keys(F.col("signature"))).alias("key"))
-    leaders = cut_lineage(keyed.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where(
+    leaders = steps.keep(keyed.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where(
         "leader <> last").select("key", "leader"))
-    met = cut_lineage(keyed.join(leaders, "key"))
-    linker = Linker(sets, sets_of, percent)
+    met = steps.keep(keyed.join(leaders, "key"))
+    linker = Linker(steps, sets, sets_of, percent)
     led = met.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
     linker.connect(led)
     linker.connect(cross_pairs(met, linker).join(led, ["a", "b"], "left_anti"))
@@ -222,11 +222,11 @@ def cross_pairs(met: DataFrame, linker: Linker) -> DataFrame:
     Of each key the most frequent component is set aside: only the other members look for partners,
     so a large group that is linked already costs nothing.
     """
-    placed = cut_lineage(linker.component(met, "set_id", "of").select("key", "set_id", "of"))
+    placed = linker.steps.keep(linker.component(met, "set_id", "of").select("key", "set_id", "of"))
     parts = placed.groupBy("key", "of").agg(F.count(F.lit(1)).alias("n"))
     main = parts.groupBy("key").agg(F.max(F.struct("n", "of")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    open_keys = cut_lineage(main.where("parts > 1").select("key", F.col("main.of").alias("main")))
-    members = cut_lineage(placed.join(open_keys, "key"))
+    open_keys = linker.steps.keep(main.where("parts > 1").select("key", F.col("main.of").alias("main")))
+    members = linker.steps.keep(placed.join(open_keys, "key"))
     others = members.where("of <> main").select("key", F.col("set_id").alias("x"), F.col("of").alias("of_x"))
     return others.join(members, "key").where("of <> of_x").select(
         F.greatest("x", "set_id").alias("a"), F.least("x", "set_id").alias("b")).distinct()
