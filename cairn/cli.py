@@ -167,8 +167,7 @@ def main(argv: list[str] | None = None) -> int:
         text.run_sampled_top_words(spark, args.input, seed=args.seed).write.mode("errorifexists").parquet(args.output)
     elif job == "flight_archive_ingest":
         rows, rejects = ingest_archives(spark, args.input, args.columns.split(","), args.output)
-        for r in rejects.collect():
-            print(f"unreadable archive {r['archive']}: {r['error']}", file=sys.stderr)
+        print(f"unreadable archives: {rejects.count()}, listed in {args.output}/rejects", file=sys.stderr)
     elif job in FEED_JOBS:
         fn, topics, interval = FEED_JOBS[job]
         if args.topics:
@@ -180,19 +179,22 @@ def main(argv: list[str] | None = None) -> int:
         topics = args.topics.split(",") if args.topics else None
         stream_feed.stream_decode_feed(spark, feed_in, args.output, topics, _limits(args, "5 seconds"), args.checkpoint)
     elif job == "stream_to_keyed_table":
-        feed_in = stream_flights.FeedInput(args.source, args.format, args.max_per_trigger or 1)
-        stream_flights.publish_until_exhausted(spark, feed_in, args.output, checkpoint=args.checkpoint)
+        # A cap counts files of a folder but messages of a broker.
+        cap = args.max_per_trigger or (100_000 if args.format == "kafka" else 1)
+        topics = {"topics": tuple(args.topics.split(","))} if args.topics else {}
+        feed_in = stream_flights.FeedInput(args.source, args.format, cap, **topics)
+        stream_flights.publish_until_exhausted(spark, feed_in, args.output, checkpoint=args.checkpoint, timeout=args.timeout)
     elif job == "stream_file_lines":
         stream_words.stream_file_lines(spark, args.source, args.output, args.max_per_trigger or 2, _limits(args, "5 seconds"))
     elif job in ("stream_word_count", "stream_normalized_word_count", "stream_top_words"):
         stops = read_table(spark, args.stop_words, "stop_words") if args.stop_words else None
         cap = args.max_per_trigger or 2
+        if job != "stream_word_count" and stops is None:
+            p.error("--stop-words is required")
         if job == "stream_top_words":
             stream_words.stream_top_words(spark, args.source, args.output, stops, args.k or 10, cap,
                                           _limits(args, "20 milliseconds"), args.checkpoint)
         else:
-            if job == "stream_normalized_word_count" and stops is None:
-                p.error("--stop-words is required")
             stream_words.stream_word_count(spark, args.source, args.output,
                                            stops if job == "stream_normalized_word_count" else None, cap,
                                            _limits(args, "5 seconds"), args.checkpoint)
@@ -200,6 +202,7 @@ def main(argv: list[str] | None = None) -> int:
         stream_telemetry.stream_bandwidth_monitor(
             spark, args.source, read_table(spark, args.ports, "ports"), read_table(spark, args.ports, "hosts"),
             args.output, max_files_per_trigger=args.max_per_trigger, limits=_limits(args, "5 seconds"),
+            checkpoint=args.checkpoint,
         )
     else:
         p.error(f"unknown job {job!r}")

@@ -36,8 +36,8 @@ def parse_iso_date(c) -> Column:
 
 
 def truncate_to_long(c) -> Column:
-    """Truncate a double toward zero to a bigint (Java's (int) cast of a delay)."""
-    return col_of(c).cast("long")
+    """Truncate a double toward zero to a bigint; NULL if it does not fit."""
+    return col_of(c).try_cast("long")
 
 
 def pct(part, whole) -> Column:

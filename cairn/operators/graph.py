@@ -10,6 +10,7 @@ once; the checkpoint keeps that partitioning, so later rounds shuffle only the
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,7 +115,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 # -- breadth-first hop distances -----------------------------------------------------
 
 
-def hop_distances(edges: DataFrame, source: int, max_rounds: int = 10_000, salts: int | None = None) -> DataFrame:
+def hop_distances(edges: DataFrame, source: int, salts: int | None = None) -> DataFrame:
     """(id, distance): fewest directed edges from ``source``; NULL when unreachable.
 
     Each round joins the frontier (replicated over the salts) to the edges, which are
@@ -134,7 +135,7 @@ def hop_distances(edges: DataFrame, source: int, max_rounds: int = 10_000, salts
         verts.where(F.col("id") == F.lit(source)).select("id", F.lit(0).cast("long").alias("distance"))
     )
     frontier = visited
-    for step in range(1, max_rounds + 1):
+    for step in count(1):
         probe = _replicate(frontier.select("id"), salts)
         reached = (
             probe.join(links, (probe["id"] == links["src"]) & (probe["salt"] == links["salt"]))
@@ -146,8 +147,6 @@ def hop_distances(edges: DataFrame, source: int, max_rounds: int = 10_000, salts
             break
         visited = cut_lineage(visited.unionByName(new))
         frontier = new
-    else:
-        raise RuntimeError(f"breadth-first search did not finish in {max_rounds} rounds")
     return verts.join(visited, "id", "left")
 
 

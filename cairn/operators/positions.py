@@ -42,3 +42,25 @@ def with_positions(df: DataFrame, order_col, pos_col: str = "pos", *more_order)
         .withColumn(pos_col, F.col("_offset") + F.col("_local"))
         .drop("_mono", "_part", "_local", "_offset")
     )
+
+
+def with_earlier_max(df: DataFrame, value_col: str, max_col: str, *order) -> DataFrame:
+    """``df`` plus ``max_col``: the greatest ``value_col`` of all rows before each one in ``order``.
+
+    NULL for the first row. Each range partition's own maximum is passed on to the later ones, and a
+    window then runs inside every partition.
+    """
+    laid_out = cut_lineage(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_mono", F.monotonically_increasing_id())
+    ).withColumn("_part", F.shiftright(F.col("_mono"), 33))
+    tops = laid_out.groupBy("_part").agg(F.max(value_col).alias("_top"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        laid_out.withColumn("_inside", F.max(value_col).over(inside))
+        .join(F.broadcast(tops.select("_part", F.max("_top").over(before).alias("_before"))), "_part")
+        .withColumn(max_col, F.greatest("_inside", "_before"))
+        .drop("_mono", "_part", "_inside", "_before")
+    )

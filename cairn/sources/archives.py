@@ -16,15 +16,24 @@ from __future__ import annotations
 
 import csv
 import io
+import lzma
 import re
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.session import StepTables
+
 CHUNK_ROWS = 50_000
+#: What reading a damaged, encrypted or unusually compressed archive can raise.
+UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, lzma.LZMAError, csv.Error, RuntimeError,
+              NotImplementedError, ValueError, OSError, EOFError)
 
 
 def snake_case(name: str) -> str:
@@ -36,6 +45,8 @@ def _reader(columns: Sequence[str]):
     out_cols = [snake_case(c) for c in columns]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        csv.field_size_limit(sys.maxsize)
+
         def frame(rows, status, path, member, error):
             data = {c: [r[i] for r in rows] for i, c in enumerate(out_cols)}
             n = len(rows) if rows else 1
@@ -47,8 +58,9 @@ def _reader(columns: Sequence[str]):
 
         for batch in batches:
             for path in batch["path"]:
+                raw = _open(path)  # a store that cannot be reached fails the job
                 try:
-                    with _open(path) as raw, zipfile.ZipFile(raw) as zf:
+                    with raw, zipfile.ZipFile(raw) as zf:
                         bad = zf.testzip()
                         if bad is not None:
                             raise zipfile.BadZipFile(f"corrupt member {bad}")
@@ -71,7 +83,7 @@ def _reader(columns: Sequence[str]):
                                         rows = []
                                 if rows:
                                     yield frame(rows, "row", path, member, None)
-                except (zipfile.BadZipFile, zipfile.LargeZipFile, ValueError, OSError, EOFError, UnicodeDecodeError) as exc:
+                except UNREADABLE as exc:
                     yield frame([], "reject", path, None, f"{type(exc).__name__}: {exc}")
 
     return read, out_cols
@@ -81,8 +93,11 @@ def _open(path: str):
     """A seekable binary stream of ``path`` (a URI as Spark lists it)."""
     from pyarrow import fs as pafs
 
-    uri = "file://" + path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
-    filesystem, inner = pafs.FileSystem.from_uri(uri)
+    scheme, rest = path.split(":", 1)
+    if scheme == "file":
+        return pafs.LocalFileSystem().open_input_file("/" + rest.lstrip("/"))
+    scheme = {"s3a": "s3", "s3n": "s3"}.get(scheme, scheme)
+    filesystem, inner = pafs.FileSystem.from_uri(f"{scheme}:{quote(rest)}")
     return filesystem.open_input_file(inner)
 
 
@@ -103,12 +118,15 @@ def read_archives(spark: SparkSession, root: str, columns: Sequence[str]) -> Dat
 def ingest_archives(spark: SparkSession, root: str, columns: Sequence[str], output: str) -> tuple[DataFrame, DataFrame]:
     """Write the archive rows to ``output``/rows and the unreadable archives to ``output``/rejects.
 
-    The archives are read once: the combined result is written partitioned by status.
+    The archives are read once, into a table that is removed at the end. An archive that turns out to
+    be unreadable only after some of its rows were read is among the rejects and has no rows.
     """
-    staged = read_archives(spark, root, columns)
-    staged.write.mode("errorifexists").partitionBy("status").parquet(f"{output}/staged")
-    out_cols = [snake_case(c) for c in columns]
-    stored = spark.read.parquet(f"{output}/staged")
-    rows = stored.where(F.col("status") == "row").select(*out_cols)
-    rejects = stored.where(F.col("status") == "reject").select("archive", "error")
-    return rows, rejects
+    steps = StepTables(spark, "archives")
+    staged = steps.keep(read_archives(spark, root, columns))
+    rejects = staged.where(F.col("status") == "reject").select("archive", "error")
+    rejects.write.mode("errorifexists").parquet(f"{output}/rejects")
+    rejects = spark.read.parquet(f"{output}/rejects")
+    rows = staged.where(F.col("status") == "row").join(rejects, "archive", "left_anti")
+    rows.select(*[snake_case(c) for c in columns]).write.mode("errorifexists").parquet(f"{output}/rows")
+    steps.drop(staged)
+    return spark.read.parquet(f"{output}/rows"), rejects

@@ -18,6 +18,9 @@ the same tables.
 
 from __future__ import annotations
 
+import time
+from functools import reduce
+
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,7 +36,7 @@ from cairn.plans.itineraries import AM_LEG_KEY, BEST_LEG_COLUMNS, LEG_KEY, PM_LE
 from cairn.sources.changelog import ChangeLog
 from cairn.sources.keyed import KeyedTable, last_per_key
 from cairn.sources.records import DECODED_FEED_SQL
-from cairn.streaming.runner import RunLimits, rows_processed, run
+from cairn.streaming.runner import RunLimits, run
 from cairn.streaming.sources import DEFAULT_MAX_LATENESS, decoded_stream, feed_stream
 
 
@@ -99,11 +102,11 @@ def stream_top_airlines(spark, feed: FeedInput, output: str, limits: RunLimits =
 
 
 def _stream_partner_rankings(spark, msgs: DataFrame, partner: str, list_col: str, output: str, limits: RunLimits,
-                             k: int, round_pct: bool, checkpoint: str | None, flag) -> DataFrame:
+                             k: int, round_pct: bool, checkpoint: str | None, flag, airports: str | None) -> DataFrame:
     counts = msgs.groupBy("origin", partner).agg(F.count(F.lit(1)).alias("flights"), F.sum(flag).cast("long").alias("hits"))
-    ranking = _ensure(KeyedTable(spark, f"{output}/ranking", ["origin", "rank"]),
+    ranking = _ensure(KeyedTable(spark, f"{output}/{list_col}/ranking", ["origin", "rank"]),
                       f"origin string, rank int, {partner} string, pct double")
-    airport = KeyedTable(spark, f"{output}/airport", ["code"])
+    column = KeyedTable(spark, f"{airports or output + '/airport'}/{list_col}", ["code"])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rates = batch.withColumn("pct", pct("hits", "flights"))
@@ -111,31 +114,47 @@ def _stream_partner_rankings(spark, msgs: DataFrame, partner: str, list_col: str
         shown = F.bround("pct", 3) if round_pct else F.col("pct")
         stored = ranking.replace(ranked.select("origin", "rank", partner, shown.alias("pct")))
         lists = ranked_list(stored, ["origin"], "rank", partner, list_col).withColumnRenamed("origin", "code")
-        airport.update_columns(lists)
+        column.update_columns(lists)
 
-    run(counts.writeStream.outputMode("complete").foreachBatch(publish), _checkpoint(output, checkpoint), limits)
+    checkpoint = checkpoint or f"{output}/{list_col}/_checkpoint"
+    run(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, limits)
     return ranking.read()
 
 
+def airport_table(spark, path: str) -> DataFrame:
+    """(code, top_carriers, top_dest): the airport table that the ranking streams fill.
+
+    Each stream writes a column of its own under ``path``, so that both can run at once without
+    overwriting each other. A column that no stream has written yet is left out.
+    """
+    columns = [KeyedTable(spark, f"{path}/{name}", ["code"]) for name in ("top_carriers", "top_dest")]
+    written = [c.read() for c in columns if c.exists()]
+    return reduce(lambda a, b: a.join(b, "code", "full_outer"), written)
+
+
 def stream_airport_carrier_rankings(spark, feed: FeedInput, output: str,
                                     limits: RunLimits = RunLimits(False, "5 seconds"), k: int = 10,
-                                    checkpoint: str | None = None) -> DataFrame:
+                                    checkpoint: str | None = None, airports: str | None = None) -> DataFrame:
     """Running per-airport top-k carriers (carrier-delay rule), rates shown to 3 decimals.
 
-    Also keeps column top_carriers of the airport table at ``output``/airport.
+    Also keeps column top_carriers of the airport table at ``airports``, by default ``output``/airport;
+    :func:`airport_table` reads it.
     """
     r = rule("carrier_stream")
     msgs = decoded(spark, feed, ["carrier"]).where(r.counted & present("origin"))
-    return _stream_partner_rankings(spark, msgs, "carrier", "top_carriers", output, limits, k, True, checkpoint, r.flag)
+    return _stream_partner_rankings(spark, msgs, "carrier", "top_carriers", output, limits, k, True, checkpoint, r.flag, airports)
 
 
 def stream_airport_destination_rankings(spark, feed: FeedInput, output: str,
                                         limits: RunLimits = RunLimits(False, "5 seconds"), k: int = 10,
-                                        checkpoint: str | None = None) -> DataFrame:
-    """Running per-airport top-k destinations by departure punctuality; keeps column top_dest."""
+                                        checkpoint: str | None = None, airports: str | None = None) -> DataFrame:
+    """Running per-airport top-k destinations by departure punctuality.
+
+    Also keeps column top_dest of the airport table, as :func:`stream_airport_carrier_rankings` does.
+    """
     r = rule("departure_stream")
     msgs = decoded(spark, feed, ["departure"]).where(r.counted & present("origin") & present("dest"))
-    return _stream_partner_rankings(spark, msgs, "dest", "top_dest", output, limits, k, False, checkpoint, r.flag)
+    return _stream_partner_rankings(spark, msgs, "dest", "top_dest", output, limits, k, False, checkpoint, r.flag, airports)
 
 
 def stream_weekday_on_time(spark, feed: FeedInput, output: str, limits: RunLimits = RunLimits(False, "60 seconds"),
@@ -162,47 +181,44 @@ def stream_weekday_on_time(spark, feed: FeedInput, output: str, limits: RunLimit
 # -- route mean delay ------------------------------------------------------------------
 
 
-def stream_route_mean_delay(spark, feed: FeedInput, output: str, limits: RunLimits = RunLimits(False, "5 seconds"),
-                            checkpoint: str | None = None) -> DataFrame:
-    """Running mean arrival delay per route, upserted for the routes each batch changes."""
+def _route_delays(spark, feed: FeedInput, output: str):
+    """The running sums per route as a stream writer, and the keyed table that it fills."""
     msgs = decoded(spark, feed, ["route"]).where(
         F.col("arr_delay").isNotNull() & present("origin") & present("dest")
     )
     sums = msgs.groupBy("origin", "dest").agg(
-        F.sum(truncate_to_long("arr_delay")).alias("s"), F.count(F.lit(1)).alias("n")
+        F.sum(truncate_to_long("arr_delay")).alias("s"), F.count(truncate_to_long("arr_delay")).alias("n")
     )
     table = _ensure(KeyedTable(spark, f"{output}/route_delay", ["origin", "dest"]), "origin string, dest string, mean bigint")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         table.upsert(batch.select("origin", "dest", F.expr("s div n").alias("mean")))
 
-    run(sums.writeStream.outputMode("update").foreachBatch(publish), _checkpoint(output, checkpoint), limits)
+    return sums.writeStream.outputMode("update").foreachBatch(publish), table
+
+
+def stream_route_mean_delay(spark, feed: FeedInput, output: str, limits: RunLimits = RunLimits(False, "5 seconds"),
+                            checkpoint: str | None = None) -> DataFrame:
+    """Running mean arrival delay per route, upserted for the routes each batch changes."""
+    writer, table = _route_delays(spark, feed, output)
+    run(writer, _checkpoint(output, checkpoint), limits)
     return table.read()
 
 
 def publish_until_exhausted(spark, feed: FeedInput, output: str, batches_per_run: int = 2,
-                            checkpoint: str | None = None, max_runs: int = 10_000) -> DataFrame:
-    """Run the route-delay job in short stints - each stopped after a few capped batches -
-    restarting from the checkpoint until a stint finds nothing new."""
-    limits = RunLimits(available_now=True, max_batches=batches_per_run)
-    ckpt = _checkpoint(output, checkpoint)
-    for _ in range(max_runs):
-        msgs = decoded(spark, feed, ["route"]).where(
-            F.col("arr_delay").isNotNull() & present("origin") & present("dest")
-        )
-        sums = msgs.groupBy("origin", "dest").agg(
-            F.sum(truncate_to_long("arr_delay")).alias("s"), F.count(F.lit(1)).alias("n")
-        )
-        table = _ensure(KeyedTable(spark, f"{output}/route_delay", ["origin", "dest"]),
-                        "origin string, dest string, mean bigint")
-
-        def publish(batch: DataFrame, batch_id: int, table=table) -> None:
-            table.upsert(batch.select("origin", "dest", F.expr("s div n").alias("mean")))
-
-        q = run(sums.writeStream.outputMode("update").foreachBatch(publish), ckpt, limits)
-        if rows_processed(q) == 0:
-            break
-    return KeyedTable(spark, f"{output}/route_delay", ["origin", "dest"]).read()
+                            checkpoint: str | None = None, timeout: float | None = None) -> DataFrame:
+    """Run the route-delay job in short stints, each stopped after a few capped batches and resumed
+    from the checkpoint, until one ends by itself because the stream is exhausted.
+
+    With ``timeout``, no stint goes on after that many seconds; the next call resumes there.
+    """
+    deadline = None if timeout is None else time.monotonic() + timeout
+    while True:
+        left = None if deadline is None else max(deadline - time.monotonic(), 0.0)
+        writer, table = _route_delays(spark, feed, output)
+        limits = RunLimits(available_now=True, max_batches=batches_per_run, timeout=left)
+        if run(writer, _checkpoint(output, checkpoint), limits) or left == 0.0:
+            return table.read()
 
 
 # -- best legs and itineraries ---------------------------------------------------------

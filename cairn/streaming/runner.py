@@ -39,24 +39,33 @@ def start(writer: DataStreamWriter, checkpoint: str, limits: RunLimits) -> Strea
     return writer.start()
 
 
-def run(writer: DataStreamWriter, checkpoint: str, limits: RunLimits) -> StreamingQuery:
-    """Start the query and block until it finishes or a limit is reached, then stop it."""
+def run(writer: DataStreamWriter, checkpoint: str, limits: RunLimits) -> bool:
+    """Start the query and block until it finishes or a limit is reached, then stop it.
+
+    Returns whether it finished by itself, having processed all that was there at its start.
+    """
     q = start(writer, checkpoint, limits)
     deadline = None if limits.timeout is None else time.monotonic() + limits.timeout
+    first = None
+    finished = False
     try:
-        while q.isActive:
-            if limits.max_batches is not None and len(q.recentProgress) >= limits.max_batches:
-                break
+        while not finished:
+            last = q.lastProgress
+            if last is not None:
+                # Spark keeps only the newest progress reports, so batches are counted by their ids.
+                first = q.recentProgress[0]["batchId"] if first is None else first
+                if limits.max_batches is not None and last["batchId"] - first + 1 >= limits.max_batches:
+                    break
             if deadline is not None and time.monotonic() >= deadline:
                 break
-            q.awaitTermination(0.2)
+            finished = bool(q.awaitTermination(0.2))
     finally:
         if q.isActive:
             q.stop()
     exc = q.exception()
     if exc is not None:
         raise exc
-    return q
+    return finished
 
 
 def run_many(writers: list[tuple[DataStreamWriter, str]], limits: RunLimits) -> list[StreamingQuery]:
@@ -78,7 +87,3 @@ def run_many(writers: list[tuple[DataStreamWriter, str]], limits: RunLimits) ->
         if q.exception() is not None:
             raise q.exception()
     return queries
-
-
-def rows_processed(q: StreamingQuery) -> int:
-    return sum(int(p.get("numInputRows", 0)) for p in q.recentProgress)

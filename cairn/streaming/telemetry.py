@@ -25,9 +25,10 @@ per-batch cap, not by the data at rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cairn.operators.positions import with_earlier_max
 from cairn.plans.telemetry import POLL_ID, TENANT_BANDWIDTH_SQL, host_ports, host_vlans
 from cairn.sources.changelog import ChangeLog
 from cairn.sources.keyed import KeyedTable
@@ -99,11 +100,9 @@ def stream_bandwidth_monitor(spark: SparkSession, source: str, ports: DataFrame,
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         prev_max = progress.current(before_batch=batch_id).agg(F.max("max_ts")).first()[0]
-        arrivals = Window.orderBy("received_at", *POLL_ID).rowsBetween(Window.unboundedPreceding, -1)
-        seen = F.max("ts").over(arrivals)
+        rows = with_earlier_max(batch.select(*REPORT_COLUMNS), "ts", "_seen", "received_at", *POLL_ID)
         if prev_max is not None:
-            seen = F.greatest(seen, F.lit(prev_max).cast("timestamp"))
-        rows = batch.select(*REPORT_COLUMNS).withColumn("_seen", seen)
+            rows = rows.withColumn("_seen", F.greatest("_seen", F.lit(prev_max).cast("timestamp")))
         kept = rows.where(F.col("_seen").isNull() | (F.col("ts") >= F.col("_seen") - lateness)).drop("_seen").cache()
         batch_max = batch.agg(F.max("ts")).first()[0]
         new_max = max([t for t in (prev_max, batch_max) if t is not None], default=None)
@@ -112,8 +111,9 @@ def stream_bandwidth_monitor(spark: SparkSession, source: str, ports: DataFrame,
         current = stored.withColumn("window_start", _window_start()).join(touched, "window_start", "left_semi")
         for table, df in zip(tables.values(), rollups(current.drop("window_start"), ports, hosts)):
             table.append(df, batch_id)
-        if new_max is not None:
-            open_reports.replace(open_reports.read().where(F.col("ts") >= F.lit(new_max).cast("timestamp") - horizon))
+        if prev_max is not None:
+            # Counted from the newest poll before this batch, so that a replay of it finds the same reports.
+            open_reports.replace(open_reports.read().where(F.col("ts") >= F.lit(prev_max).cast("timestamp") - horizon))
         progress.append(spark.createDataFrame([(batch_id, new_max)], "batch_id bigint, max_ts timestamp"), batch_id)
         kept.unpersist()
 
