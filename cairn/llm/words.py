@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in groups of about this many bytes, which bounds a task's working memory.
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 19
 
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
