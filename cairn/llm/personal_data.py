@@ -207,11 +207,14 @@ def all_spans(text: str, base: list[Span], field: SpanField) -> list[Span]:
 
 def fit_field(docs: DataFrame) -> SpanField:
     """Fit the random field on SAMPLE_TEXTS texts with digits or an @, chosen by a hash."""
-    sample = (
-        docs.where(F.col("text").rlike("[0-9@]") & (F.length("text") <= SAMPLE_CHARS))
-        .select("text").orderBy(F.xxhash64("text"), "text").limit(SAMPLE_TEXTS).collect()
-    )
-    return SpanField.fit([r["text"] for r in sample])
+    order = F.xxhash64("text")
+    usable = (F.length("text") <= SAMPLE_CHARS) & F.col("text").rlike("[0-9@]")
+    # The hashes alone are ranked, so that the driver gets no text but those of the sample.
+    hashes = docs.where(usable).select(order.alias("h")).distinct().orderBy("h").limit(SAMPLE_TEXTS).collect()
+    if not hashes:
+        return SpanField()
+    texts = docs.where((order <= hashes[-1]["h"]) & usable).select("text").distinct().collect()
+    return SpanField.fit(sorted(r["text"] for r in texts))
 
 
 SPAN = "array<struct<kind:string,start:int,end:int>>"
