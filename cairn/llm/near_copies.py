@@ -6,10 +6,15 @@ The signature is split into 10 chunks of 6. If two differ in at most 19 symbols,
 most one difference, so both have an equal key among those that leave out one symbol of a chunk: all
 such pairs meet. Of more different pairs at the required similarity, about two in 100,000 do not.
 
-Links between documents that meet are confirmed on their full shingle sets. Only components are asked
-for, so pairs within a component need no test. Candidates first lead each document to the least id of
-each key it shares; pairs that still join two components are then all listed and tested. Every round
-tests, for each component, its closest candidates, many times as many as the round before.
+Many pairs that are too different meet as well. A profile of 1024 further hash functions, one bit of
+each, tells them apart while candidates are joined: a pair is listed once, at the first key that it
+shares, and only if its profiles differ in few enough bits.
+
+Links between documents that are left are confirmed on their full shingle sets. Only components are
+asked for, so pairs within a component need no test. Candidates first lead each document to the least
+id of each key it shares, then to another member of the key's largest component; pairs that still join
+two components are then all listed and tested. Every round tests, for each component, its closest
+candidates, many times as many as the round before.
 """
 
 from __future__ import annotations
@@ -21,7 +26,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from cairn.llm.words import Words, groups, mix, runs
 from cairn.operators.graph import connected_components
@@ -31,11 +35,13 @@ from cairn.sources.tables import read_table
 SHINGLE = 4
 CHUNKS, CHUNK = 10, 6
 SYMBOLS = CHUNKS * CHUNK
-#: Pairs of signatures with more differences are no candidates. At the required similarity of 0.8 the
-#: mean is 12 and the deviation 3.1, which leaves out fewer than one pair in 100,000.
-MOST_DIFFERENT = 27
+PROFILE = 1024
+#: Pairs of profiles with more different bits are no candidates. At the required similarity of 0.8 the
+#: mean is 102 and the deviation 9.6, which leaves out about one pair in a million.
+MOST_DIFFERENT = 148
 FIRST_TESTED, MORE_TESTED = 1, 32  # closest candidates of a component in the first round, and the factor of the next
 FUNCTIONS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
+PROFILE_FUNCTIONS = (mix(np.arange(1001, PROFILE + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
@@ -63,23 +69,33 @@ def signature(shingles: np.ndarray) -> bytes:
     return (mix(least) & np.uint64(0xFF)).astype(np.uint8).tobytes()
 
 
+def profile(shingles: np.ndarray) -> np.ndarray:
+    """One bit of the least hash under each profile function, as 64-bit numbers."""
+    high = (shingles >> np.uint64(32)).astype(np.uint32)
+    least = np.full(PROFILE, np.iinfo(np.uint32).max, dtype=np.uint32)
+    for low in range(0, len(high), 128):
+        least = np.minimum(least, (high[low : low + 128, None] * PROFILE_FUNCTIONS).min(axis=0))
+    return np.packbits((mix(least.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
+
+
 def described(docs: DataFrame) -> DataFrame:
-    """(doc_id, row, n_shingles, set_id, signature); equal sets have equal ids, NULL if empty.
+    """(doc_id, row, n_shingles, set_id, signature, profile); equal sets have equal ids, NULL if empty.
 
     row is a hash of the id and the text, by which a text is found again.
     """
 
     def describe(texts: pa.Array) -> pa.Array:
-        n, ids, signatures = [], [], []
+        n, ids, signatures, profiles = [], [], [], []
         for s in shingle_sets(texts):
             n.append(len(s))
             ids.append(int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "big", signed=True) if len(s) else None)
             signatures.append(signature(s) if len(s) else None)
+            profiles.append(profile(s) if len(s) else None)
         return pa.StructArray.from_arrays(
-            [pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(signatures, pa.binary())],
-            names=["n_shingles", "set_id", "signature"])
+            [pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(signatures, pa.binary()), pa.array(profiles, pa.list_(pa.int64()))],
+            names=["n_shingles", "set_id", "signature", "profile"])
 
-    udf = F.arrow_udf(describe, "n_shingles long, set_id long, signature binary")
+    udf = F.arrow_udf(describe, "n_shingles long, set_id long, signature binary, profile array<long>")
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), udf("text").alias("d")).select("doc_id", "row", "d.*")
 
 
@@ -93,10 +109,10 @@ def chunk_keys(signature: Column) -> Column:
     return F.array(*keys)
 
 
-@F.arrow_udf(IntegerType())
-def differences(a: pa.Array, b: pa.Array) -> pa.Array:
-    x, y = (np.frombuffer(b"".join(s.to_pylist()), dtype=np.uint8).reshape(-1, SYMBOLS) for s in (a, b))
-    return pa.array((x != y).sum(axis=1).astype(np.int32))
+def differences(a: str, b: str) -> Column:
+    """In how many bits the profiles in two columns differ."""
+    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(1, PROFILE // 64)),
+               F.bit_count(F.col(a)[0].bitwiseXOR(F.col(b)[0])))
 
 
 def similar(percent: int):
@@ -118,8 +134,8 @@ def similar(percent: int):
 class Linker:
     """Finds the components of sets from candidate pairs (a, b), testing pairs only between components."""
 
-    def __init__(self, steps: StepTables, sets: DataFrame, sets_of, percent: int):
-        self.steps, self.sets, self.sets_of, self.similar = steps, sets, sets_of, similar(percent)
+    def __init__(self, steps: StepTables, sets_of, percent: int):
+        self.steps, self.sets_of, self.similar = steps, sets_of, similar(percent)
         self.links = self.labels = None
 
     def component(self, rows: DataFrame, column: str, name: str) -> DataFrame:
@@ -130,11 +146,8 @@ class Linker:
         return rows.join(labels, column, "left").withColumn(name, F.coalesce(name, column))
 
     def connect(self, pairs: DataFrame) -> None:
-        """Test `pairs` until each is tested or within a component."""
-        signature = lambda c: self.sets.select(F.col("set_id").alias(c), F.col("signature").alias(f"signature_{c}"))
-        near = pairs.join(signature("a"), "a").join(signature("b"), "b").select(
-            "a", "b", differences("signature_a", "signature_b").alias("apart"))
-        left = self.steps.keep(near.where(F.col("apart") <= MOST_DIFFERENT))
+        """Test `pairs` (a, b, apart) until each is tested or within a component, those least apart first."""
+        left = self.steps.keep(pairs)
         shingles = self.sets_of(left.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
         most = FIRST_TESTED
         while True:
@@ -196,7 +209,7 @@ def components(docs: DataFrame, percent: int) -> DataFrame:
     steps = StepTables(docs.sparkSession, "near-copies")
     rows = steps.keep(described(docs))
     sets = steps.keep(rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("row").alias("row"), F.min("signature").alias("signature")))
+        F.min("row").alias("row"), F.min("signature").alias("signature"), F.min("profile").alias("profile")))
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         """(set_id, shingles) of some sets, from one text of each."""
@@ -209,27 +222,54 @@ def components(docs: DataFrame, percent: int) -> DataFrame:
     leaders = steps.keep(keyed.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where(
         "leader <> last").select("key", "leader"))
     met = steps.keep(keyed.join(leaders, "key"))
-    linker = Linker(steps, sets, sets_of, percent)
-    led = met.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct()
-    linker.connect(led)
-    linker.connect(cross_pairs(met, linker).join(led, ["a", "b"], "left_anti"))
+    linker = Linker(steps, sets_of, percent)
+    led = steps.keep(met.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct())
+    linker.connect(near_pairs(led, sets))
+    linker.connect(near_pairs(second_leaders(met, linker), sets))
+    linker.connect(cross_pairs(met, sets, linker))
     return linker.component(rows.select("doc_id", "row", "n_shingles", "set_id"), "set_id", "of").drop("set_id")
 
 
-def cross_pairs(met: DataFrame, linker: Linker) -> DataFrame:
-    """All pairs (a, b), a > b, of sets that share a key but no component.
+def near_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(a, b, apart) of the `pairs` whose profiles are near."""
+    profiles = lambda c: sets.select(F.col("set_id").alias(c), F.col("profile").alias(f"profile_{c}"))
+    return pairs.join(profiles("a"), "a").join(profiles("b"), "b").select(
+        "a", "b", differences("profile_a", "profile_b").alias("apart")).where(F.col("apart") <= MOST_DIFFERENT)
 
-    Of each key the most frequent component is set aside: only the other members look for partners,
-    so a large group that is linked already costs nothing.
-    """
+
+def still_apart(met: DataFrame, linker: Linker) -> DataFrame:
+    """(key, set_id, of, main) of keys whose sets are in several components; main is the most frequent one."""
     placed = linker.steps.keep(linker.component(met, "set_id", "of").select("key", "set_id", "of"))
     parts = placed.groupBy("key", "of").agg(F.count(F.lit(1)).alias("n"))
     main = parts.groupBy("key").agg(F.max(F.struct("n", "of")).alias("main"), F.count(F.lit(1)).alias("parts"))
     open_keys = linker.steps.keep(main.where("parts > 1").select("key", F.col("main.of").alias("main")))
-    members = linker.steps.keep(placed.join(open_keys, "key"))
-    others = members.where("of <> main").select("key", F.col("set_id").alias("x"), F.col("of").alias("of_x"))
-    return others.join(members, "key").where("of <> of_x").select(
-        F.greatest("x", "set_id").alias("a"), F.least("x", "set_id").alias("b")).distinct()
+    return linker.steps.keep(placed.join(open_keys, "key"))
+
+
+def second_leaders(met: DataFrame, linker: Linker) -> DataFrame:
+    """Pairs (a, b) of each set outside its key's main component and one set inside, another for each key."""
+    members = still_apart(met, linker)
+    inside = members.where("of = main").groupBy("key").agg(F.min_by("set_id", F.xxhash64("key", "set_id")).alias("b"))
+    return members.where("of <> main").join(inside, "key").select(F.col("set_id").alias("a"), "b").distinct()
+
+
+def cross_pairs(met: DataFrame, sets: DataFrame, linker: Linker) -> DataFrame:
+    """The pairs (a, b, apart), a > b, of sets that share a key but no component and have near profiles.
+
+    Of each key the most frequent component is set aside: only the other members look for partners,
+    so a large group that is linked already costs nothing. A pair is listed at the first key it shares.
+    """
+    wide = sets.select("set_id", "profile", chunk_keys(F.col("signature")).alias("keys"))
+    members = still_apart(met, linker).join(wide, "set_id")
+    others = members.where("of <> main").select(
+        *[F.col(c).alias(f"{c}_x") for c in ("key", "set_id", "of", "profile", "keys")])
+    apart = differences("profile_x", "profile")
+    first_key = F.element_at("keys", F.array_position(F.zip_with("keys_x", "keys", lambda x, y: x == y), True).cast("int"))
+    once = (F.col("of") == F.col("main")) | (F.col("set_id_x") > F.col("set_id"))  # two that both look meet twice
+    meet = (F.col("key_x") == F.col("key")) & (F.col("of") != F.col("of_x")) & once
+    near = F.when(apart <= MOST_DIFFERENT, first_key == F.col("key"))
+    return others.join(members, meet & near).select(
+        F.greatest("set_id_x", "set_id").alias("a"), F.least("set_id_x", "set_id").alias("b"), apart.alias("apart"))
 
 
 def run_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
