@@ -18,10 +18,10 @@ def day_part(dep_time="dep_time") -> Column:
     return F.when(t < NOON, F.lit("AM")).when(t >= NOON, F.lit("PM"))
 
 
-def in_year(date_col, year: int) -> Column:
-    """A calendar range test on a date (pushed down to the Parquet scan as two bounds)."""
-    c = col_of(date_col)
-    return (c >= F.lit(dt.date(year, 1, 1))) & (c <= F.lit(dt.date(year, 12, 31)))
+def in_year(date_col, year: int, days_later: int = 0) -> Column:
+    """Whether a date is some days after one of the year (pushed down to the Parquet scan as two bounds)."""
+    c, shift = col_of(date_col), dt.timedelta(days=days_later)
+    return (c >= F.lit(dt.date(year, 1, 1) + shift)) & (c <= F.lit(dt.date(year, 12, 31) + shift))
 
 
 def usable_leg() -> Column:

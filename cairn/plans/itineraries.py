@@ -76,11 +76,15 @@ def two_leg_itineraries(
 ) -> DataFrame:
     """Best two-leg trips: best AM leg X->Y on d (d in ``year``), best PM leg Y->Z on d + gap."""
     legs = best_legs(distinct_legs(flights))
-    am = legs.where(F.col("day_part") == "AM")
-    if year is not None:
-        am = am.where(in_year("flight_date", year))
-    pm = legs.where(F.col("day_part") == "PM")
-    return pair_legs(am, pm, gap_days, round_trips)
+    return pair_legs(*halves(legs, gap_days, year), gap_days, round_trips)
+
+
+def halves(legs: DataFrame, gap_days: int, year: int | None) -> tuple[DataFrame, DataFrame]:
+    """Morning legs of ``year`` and the afternoon legs that can follow them; all legs if it is None."""
+    am, pm = legs.where(F.col("day_part") == "AM"), legs.where(F.col("day_part") == "PM")
+    if year is None:
+        return am, pm
+    return am.where(in_year("flight_date", year)), pm.where(in_year("flight_date", year, gap_days))
 
 
 def write_routed_legs(legs: DataFrame, path: str) -> None:
@@ -132,10 +136,7 @@ def run_two_leg_itineraries(spark, data_dir, output=None, gap_days=2, year=2008,
     legs = best_legs(distinct_legs(flights))
     write_routed_legs(legs, f"{output}/legs")
     stored = read_routed_legs(spark, f"{output}/legs")
-    am = stored.where(F.col("day_part") == "AM")
-    if year is not None:
-        am = am.where(in_year("flight_date", year))
-    trips = pair_legs(am, stored.where(F.col("day_part") == "PM"), gap_days, round_trips)
+    trips = pair_legs(*halves(stored, gap_days, year), gap_days, round_trips)
     return KeyedTable(spark, f"{output}/trips", TRIP_KEY).upsert(trips)
 
 

@@ -31,13 +31,17 @@ def test_itineraries_use_an_equi_join(spark, small_dir):
     p = plan(it.run_two_leg_itineraries(spark, small_dir))
     assert "NestedLoopJoin" not in p and "CartesianProduct" not in p
     assert "HashJoin" in p or "SortMergeJoin" in p
+    lines = p.splitlines()
+    for day in ("2008-01-01", "2008-01-03"):  # morning legs, and afternoon legs two days later
+        at = next(i for i, line in enumerate(lines) if "Filter" in line and f">= {day}" in line)
+        assert any("FileScan" in line for line in lines[at + 1 : at + 3])
 
 
 def test_rankings_limit_groups_before_the_shuffle(spark, small_dir):
     df = fl.run_top_carriers_per_route(spark, small_dir)
     df.collect()
     p = df._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in p or "Window" in p
+    assert "WindowGroupLimit" in p
 
 
 def test_text_and_links_stay_in_the_jvm(spark, small_dir):
