@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -72,6 +73,25 @@ def test_near_copies(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [2, 3, 11, 13, 20, 21, 30]
 
 
+def test_near_copies_of_one_text_partly_too_different(spark):
+    rng = random.Random(7)
+    rows = []
+    for i in range(80):
+        text = words(0, 150).split()
+        for at in rng.sample(range(150), rng.randrange(9)):
+            text[at] = f"edit{i}"
+        rows.append((i, " ".join(text)))
+    sets = [{tuple(t.split()[i : i + 4]) for i in range(147)} for _, t in rows]
+    component = list(range(80))
+    for a in range(80):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    assert 2 < len(set(component)) < 80
+    assert {r["doc_id"]: r["component_id"] for r in near_copies(table(spark, rows)).collect()} == dict(enumerate(component))
+
+
 def test_empty_tables(spark):
     assert without_repeats(table(spark, [])).count() == 0
     assert near_copies(table(spark, [])).count() == 0
