@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -112,6 +113,20 @@ def test_license_lines(spark):
         (1, 2, "MIT", 1.0), (1, 3, "CC-BY-NC-4.0", 1.0)]
 
 
+def test_license_notices_across_lines_and_inside_paragraphs(spark):
+    mit = licenses.MIT_GRANT + licenses.MIT_REST
+    texts = [
+        "A library.\n\n" + textwrap.fill(mit, 72) + "\nThe end.", "Read this first. " + mit + " Then go on.",
+        "We wrote it in May. Licensed under CC BY 4.0. Write to us.", "It is released\nunder the MIT\nLicense. Licensed under CC BY-SA\n4.0.",
+        "/*\n" + textwrap.fill(licenses.BSD + licenses.BSD_NAMES + licenses.AS_IS, 60, initial_indent=" * ", subsequent_indent=" * "),
+        "Licensed under the Apache License, Version 1.1.", "The software is under the table, and the license is of the copyright holder.",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [tuple(r) for r in licenses.license_lines(docs).orderBy("doc_id", "line_no").collect()]
+    assert got == [(0, 3, "MIT", 1.0), (1, 1, "MIT", 1.0), (2, 1, "CC-BY-4.0", 1.0), (3, 1, "MIT", 1.0), (3, 3, "CC-BY-SA-4.0", 1.0),
+                   (4, 2, "BSD-3-Clause", 1.0), (5, 1, "Apache-1.1", 1.0)]
+
+
 def test_source_mix(spark, odd, medium_dir):
     docs = spark.read.parquet(f"{medium_dir}/documents.parquet")
     rows = mixing.source_mix(docs).collect()
