@@ -1,7 +1,7 @@
 """Near copies of documents by a multi-index Hamming join of MinHash signatures.
 
-A document is the set of its 4-word shingles. Its signature has 60 symbols, the low byte of the least
-hash under each of 60 hash functions; two sets of similarity s differ in about (1 - s) * 60 symbols.
+A document is the set of its shingles, runs of five words by default. Its signature has 60 symbols,
+the low byte of the least hash under each of 60 hash functions; two sets of similarity s differ in about (1 - s) * 60 symbols.
 The signature is split into 10 chunks of 6. If two differ in at most 19 symbols, some chunk has at
 most one difference, so both have an equal key among those that leave out one symbol of a chunk: all
 such pairs meet. Of more different pairs at the required similarity, about two in 100,000 do not.
@@ -32,7 +32,7 @@ from cairn.operators.graph import connected_components
 from cairn.session import StepTables
 from cairn.sources.tables import read_table
 
-SHINGLE = 4
+SHINGLE = 5  # words
 CHUNKS, CHUNK = 10, 6
 SYMBOLS = CHUNKS * CHUNK
 PROFILE = 1024
@@ -44,7 +44,7 @@ FUNCTIONS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
 PROFILE_FUNCTIONS = (mix(np.arange(1001, PROFILE + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
-def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's shingles, A-Z taken as a-z.
 
     A text of fewer words has one shingle of them all, a text without words none.
@@ -78,7 +78,7 @@ def profile(shingles: np.ndarray) -> np.ndarray:
     return np.packbits((mix(least.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
 
 
-def described(docs: DataFrame) -> DataFrame:
+def described(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, row, n_shingles, set_id, signature, profile); equal sets have equal ids, NULL if empty.
 
     row is a hash of the id and the text, by which a text is found again.
@@ -86,7 +86,7 @@ def described(docs: DataFrame) -> DataFrame:
 
     def describe(texts: pa.Array) -> pa.Array:
         n, ids, signatures, profiles = [], [], [], []
-        for s in shingle_sets(texts):
+        for s in shingle_sets(texts, size):
             n.append(len(s))
             ids.append(int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "big", signed=True) if len(s) else None)
             signatures.append(signature(s) if len(s) else None)
@@ -173,29 +173,29 @@ class Linker:
             self.labels = self.steps.keep(connected_components(self.links))
 
 
-def near_copies(docs: DataFrame, percent: int = 80) -> DataFrame:
+def near_copies(docs: DataFrame, percent: int = 80, size: int = SHINGLE) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of `docs` (doc_id, text).
 
-    Documents are linked if their shingle sets share at least `percent` of their union; the default
-    signature is made for 80 and more. component_id is the least doc_id that links lead to, kept
+    Documents are linked if their sets of shingles of `size` words share at least `percent` of their
+    union; the signature is made for 80 and more. component_id is the least doc_id that links lead to, kept
     whether the row has it itself. A NULL text or one without words has no shingles and stands alone.
     Repeated rows are exact copies of each other, so all of them have the same component; rows that
     share an id but not the text are different documents.
     """
     steps = StepTables(docs.sparkSession, "near-copies")
-    placed = steps.keep(components(docs, percent))
+    placed = steps.keep(components(docs, percent, size))
     least = steps.keep(placed.where("of IS NOT NULL").groupBy("of").agg(F.min("doc_id").alias("least")))
     return placed.join(least, "of", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
     ).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
+def one_of_each(docs: DataFrame, percent: int = 80, size: int = SHINGLE) -> DataFrame:
     """The rows of `docs`, all columns, without near copies: of each component the least id stays.
 
     Of rows with equal id and text one stays. Texts without words are copies of nothing else.
     """
-    placed = components(docs, percent)
+    placed = components(docs, percent, size)
     alone = placed.where("of IS NULL").select("row")
     chosen = placed.where("of IS NOT NULL").groupBy("of").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"))
     wanted = StepTables(docs.sparkSession, "near-copies").keep(alone.union(chosen.select("least.row")).distinct())
@@ -204,16 +204,16 @@ def one_of_each(docs: DataFrame, percent: int = 80) -> DataFrame:
     return rows.join(wanted, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
 
 
-def components(docs: DataFrame, percent: int) -> DataFrame:
+def components(docs: DataFrame, percent: int, size: int = SHINGLE) -> DataFrame:
     """(doc_id, row, n_shingles, of): `of` names the component of each row, NULL without shingles."""
     steps = StepTables(docs.sparkSession, "near-copies")
-    rows = steps.keep(described(docs))
+    rows = steps.keep(described(docs, size))
     sets = steps.keep(rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("row").alias("row"), F.min("signature").alias("signature"), F.min("profile").alias("profile")))
 
     def sets_of(wanted: DataFrame) -> DataFrame:
         """(set_id, shingles) of some sets, from one text of each."""
-        full = F.arrow_udf(lambda texts: pa.array([s.tobytes() for s in shingle_sets(texts)], pa.binary()), "binary")
+        full = F.arrow_udf(lambda texts: pa.array([s.tobytes() for s in shingle_sets(texts, size)], pa.binary()), "binary")
         chosen = sets.join(wanted, "set_id").select("set_id", "row")
         texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row")).join(chosen, "row")
         return steps.keep(texts.dropDuplicates(["set_id"]).select("set_id", full("text").alias("shingles")))
@@ -273,4 +273,5 @@ def cross_pairs(met: DataFrame, sets: DataFrame, linker: Linker) -> DataFrame:
 
 
 def run_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return near_copies(read_table(spark, data_dir, "documents"))
+    """Near copies in the documents table by shingles of four words."""
+    return near_copies(read_table(spark, data_dir, "documents"), size=4)

@@ -64,15 +64,23 @@ def test_near_copies(spark):
         (2, words(0, 60) + " " + words(1000, 1040)),  # too different
         (11, "one two"), (12, "One  two"), (13, "two one"), (20, None), (21, " "), (30, words(2000, 2010)), (30, words(2000, 2010)),
     ]
-    got = {(r["doc_id"], r["n_shingles"], r["component_id"], r["kept"]) for r in near_copies(table(spark, rows)).collect()}
+    got = {(r["doc_id"], r["n_shingles"], r["component_id"], r["kept"]) for r in near_copies(table(spark, rows), size=4).collect()}
     assert got == {
         (5, 97, 3, False), (3, 97, 3, True), (9, 97, 3, False), (2, 97, 2, True), (11, 1, 11, True), (12, 1, 11, False),
         (13, 1, 13, True), (20, 0, 20, True), (21, 0, 21, True), (30, 7, 30, True)}
-    left = one_of_each(table(spark, rows))
+    left = one_of_each(table(spark, rows), size=4)
     assert left.columns == ["doc_id", "text", "key", "hash"]
     assert sorted(r["doc_id"] for r in left.collect()) == [2, 3, 11, 13, 20, 21, 30]
 
 
+def test_copies_that_only_shorter_shingles_link_both_stay(spark):
+    base = words(0, 200).split()
+    changed = [f"new{i}" if i % 40 == 20 else w for i, w in enumerate(base)]  # 0.82 alike by four words, 0.77 by five
+    rows = table(spark, [(1, " ".join(base)), (2, " ".join(changed))])
+    assert sorted(r["doc_id"] for r in one_of_each(rows).collect()) == [1, 2]
+    assert [r["doc_id"] for r in one_of_each(rows, size=4).collect()] == [1]
+
+
 def test_near_copies_of_one_text_partly_too_different(spark):
     rng = random.Random(7)
     rows = []
@@ -89,7 +97,7 @@ def test_near_copies_of_one_text_partly_too_different(spark):
                 low, high = sorted((component[a], component[b]))
                 component = [low if c == high else c for c in component]
     assert 2 < len(set(component)) < 80
-    assert {r["doc_id"]: r["component_id"] for r in near_copies(table(spark, rows)).collect()} == dict(enumerate(component))
+    assert {r["doc_id"]: r["component_id"] for r in near_copies(table(spark, rows), size=4).collect()} == dict(enumerate(component))
 
 
 def test_empty_tables(spark):
