@@ -10,11 +10,14 @@ A vocabulary of merges has ranks instead of probabilities; a piece of rank r cou
 as word frequencies roughly do. `sharpness` above 1 favours frequent, and so longer, pieces.
 
 Everything runs on arrays: the distinct words of a group of texts are filtered together, and then
-all their occurrences are drawn together.
+all their occurrences are drawn together. A word here has all spaces before it, which pieces may
+join. A long one is divided where no piece reaches across, which changes no segmentation; if what is
+left is still long, it is filtered by itself.
 """
 
 from __future__ import annotations
 
+import math
 import os
 from collections.abc import Iterator
 
@@ -27,7 +30,8 @@ from cairn.llm.words import BASE, INVERSE, groups, mix, powers
 from cairn.sources.tables import read_table
 
 GROUP_BYTES = 1 << 20
-LONGEST_WORD = 48  # characters; a longer word is cut there
+LONGEST_WORD = 48  # characters; longer words are divided or filtered by themselves
+BLOCK = 1 << 16  # characters of long words that are looked up at once
 WIDTHS = (*range(2, 17), 20, 24, 32, LONGEST_WORD)  # words up to each length are filtered together
 SPACE_MARK = "▁"
 UNKNOWN = 1e-5  # weight of a character that has no piece of its own and is written as bytes
@@ -52,7 +56,7 @@ class Lattice:
         self.texts = [b""] * n
         for text, i in [*((t.encode(), i) for t, i in pieces.items()), *((bytes([b]), i) for b, i in bytes_.items())]:
             self.texts[i] = text
-        own = [(t, i) for t, i in pieces.items() if " " not in t[1:]]  # a space only ever starts a word
+        own = [(t, i) for t, i in pieces.items() if " " not in t.lstrip(" ")]  # spaces only ever start a word
         self.longest = max(len(t) for t, _ in own)
         rank = {i: r for r, (_, i) in enumerate(sorted(own, key=lambda p: (-vocabulary.get_score(p[1]), p[1])))}
         padded = code_points("".join(t.ljust(self.longest, "\0") for t, _ in own)).reshape(len(own), -1).T
@@ -112,12 +116,15 @@ class Lattice:
         first = np.concatenate([[0], np.cumsum(lengths)])
         drawn = np.full(len(chars), -1, dtype=np.int32)  # at the last character of each drawn piece
         if len(chars):
-            starts = np.flatnonzero(chars == 32)
-            size = np.diff(np.append(starts, len(chars)))
-            cuts = -(-size // LONGEST_WORD)
-            part = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts)
-            starts = np.repeat(starts, cuts) + part * LONGEST_WORD
+            begins = chars == 32
+            begins[1:] &= chars[:-1] != 32
+            begins[first[:-1][lengths > 0]] = True
+            starts = np.flatnonzero(begins)
             size = np.diff(np.append(starts, len(chars)))
+            if size.max() > LONGEST_WORD:
+                long = size > LONGEST_WORD
+                starts = np.sort(np.concatenate([starts, self._divisions(chars, starts[long], size[long])]))
+                size = np.diff(np.append(starts, len(chars)))
             seeds = np.repeat(keys, lengths)
             place = (np.arange(len(chars)) - np.repeat(first[:-1], lengths)).astype(np.uint64)
             total = np.zeros(len(chars) + 1, dtype=np.uint64)
@@ -129,8 +136,61 @@ class Lattice:
                 low = width
                 if len(own):
                     self._draw(chars, words[own], starts[own], size[own], width, seeds, place, drawn)
+            for i in np.flatnonzero(size > LONGEST_WORD):
+                part = slice(starts[i], starts[i] + size[i])
+                self._draw_long(chars[part], chances(seeds[part], place[part]), drawn[part])
         return self._written(chars, drawn, first)
 
+    def _divisions(self, chars, starts, size) -> np.ndarray:
+        """The places inside the given words that no piece reaches across."""
+        offset = np.cumsum(size + 1) - size - 1  # a character that no piece has stands after each word
+        at = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+        source, target = np.repeat(starts, size) + at, np.repeat(offset, size) + at
+        joined = np.zeros(int((size + 1).sum()), dtype=chars.dtype)
+        joined[target] = chars[source]
+        across = np.zeros(len(joined) + 1, dtype=np.int32)  # pieces that begin to reach across here, less those that end
+        for low in range(0, len(joined), BLOCK):
+            block = joined[low : low + BLOCK + self.longest - 1]
+            for k, hashes in enumerate(run_hashes(block, min(self.longest, len(block)))):
+                if k:
+                    begin = low + np.flatnonzero(self.find(hashes[:BLOCK])[0] >= 0)
+                    across[begin + 1] += 1
+                    across[begin + k + 1] -= 1
+        return source[(np.cumsum(across)[target] == 0) & (at > 0)]
+
+    def _ending(self, chars, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, weights) of the pieces that end at each place from low to high, by length."""
+        before = min(low, self.longest - 1)
+        block = chars[low - before : high]
+        ids = np.full((len(block), self.longest), -1, dtype=np.int32)
+        weights = np.zeros((len(block), self.longest))
+        for k, hashes in enumerate(run_hashes(block, min(self.longest, len(block)))):
+            ids[k:, k], weights[k:, k] = self.find(hashes)
+        weights[:, 0][ids[:, 0] < 0] = UNKNOWN
+        return ids[before:], weights[before:]
+
+    def _draw_long(self, chars, chance, drawn) -> None:
+        """Filters one word of any length and draws its pieces; only the sums are kept for all of it."""
+        logs = np.zeros(len(chars) + 1)  # of the sums, which get too small for a number
+        recent = np.zeros(self.longest)  # the last sums, latest first, as shares of the latest
+        recent[0] = 1
+        for low in range(0, len(chars), BLOCK):
+            for end, weights in enumerate(self._ending(chars, low, min(low + BLOCK, len(chars)))[1], low):
+                total = float(weights @ recent)
+                logs[end + 1] = logs[end] + math.log(total)
+                recent[1:] = recent[:-1] / total
+                recent[0] = 1
+        last = len(chars) - 1
+        for low in range((len(chars) - 1) // BLOCK * BLOCK, -1, -BLOCK):
+            ids, weights = self._ending(chars, low, min(low + BLOCK, len(chars)))
+            while last >= low:
+                n = min(last + 1, self.longest)
+                upto = np.cumsum(weights[last - low, :n] * np.exp(logs[last + 1 - n : last + 1][::-1] - logs[last + 1]))
+                length = int((upto[:-1] <= chance[last] * upto[-1]).sum())
+                piece = ids[last - low, length]
+                drawn[last] = piece if piece >= 0 else -2
+                last -= length + 1
+
     def _draw(self, chars, words, starts, size, width, seeds, place, drawn) -> None:
         """Filters the distinct words once and draws the pieces of all their occurrences, last ones first."""
         _, one, word = np.unique(words, return_index=True, return_inverse=True)
@@ -140,7 +200,7 @@ class Lattice:
         left = size.copy()
         while len(word):
             last = starts + left - 1
-            chance = (mix(seeds[last] + mix(place[last])) >> np.uint64(11)).astype(float) / (1 << 53)
+            chance = chances(seeds[last], place[last])
             length = (upto[word, left - 1] <= chance[:, None]).sum(axis=1)
             piece = ids[word, left - 1, length]
             piece[piece < 0] = -2
@@ -167,6 +227,11 @@ class Lattice:
         return b"".join([self.texts[i] for i in ids])[1:].decode()
 
 
+def chances(seeds: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """A random number from 0 to 1 for each place of a text."""
+    return (mix(seeds + mix(place)) >> np.uint64(11)).astype(float) / (1 << 53)
+
+
 def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), dtype=np.uint32)
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import re
 import textwrap
+from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,6 +49,48 @@ def test_sampled_pieces_are_lossless_and_reproducible(spark, odd):
     assert texts == [t for _, t, _ in ODD]
 
 
+def segmentations(lattice, text):
+    """The probability of each segmentation of a short text with its leading space, from all of them."""
+    weight = {lattice.texts[i].decode(): (i, float(w)) for i, w in zip(lattice.ids, lattice.weights)}
+    found = [((), 1.0, " " + text)]
+    while any(rest for *_, rest in found):
+        found = [(ids + (weight[rest[:n]][0],), p * weight[rest[:n]][1], rest[n:]) if rest else (ids, p, rest)
+                 for ids, p, rest in found for n in range(1, max(len(rest), 1) + 1) if not rest or rest[:n] in weight]
+    total = sum(p for _, p, _ in found)
+    return {ids: p / total for ids, p, _ in found}
+
+
+@pytest.fixture(scope="module")
+def lattice():
+    with open(tokenizer("piece_bpe_32k.model"), "rb") as f:
+        return sampled_pieces.Lattice(f.read(), sharpness=0.3)
+
+
+@pytest.mark.parametrize("text", ["   if", "the", "a  b"])
+@pytest.mark.parametrize("longest", [48, 1])
+def test_pieces_are_drawn_by_the_probability_of_their_segmentation(lattice, monkeypatch, text, longest):
+    monkeypatch.setattr(sampled_pieces, "LONGEST_WORD", longest)  # 1: every word is handled as a long one
+    monkeypatch.setattr(sampled_pieces, "WIDTHS", [w for w in sampled_pieces.WIDTHS if w <= longest])
+    monkeypatch.setattr(sampled_pieces, "BLOCK", 1 << 16 if longest > 1 else 3)
+    n = 4000
+    ids, sizes = lattice.sample([text] * n, np.arange(n, dtype=np.uint64))
+    drawn = Counter(tuple(part.tolist()) for part in np.split(ids, np.cumsum(sizes)[:-1]))
+    expected = segmentations(lattice, text)
+    assert set(drawn) <= set(expected)
+    assert all(abs(drawn[s] / n - p) < 0.04 for s, p in expected.items())
+
+
+def test_pieces_join_spaces_and_reach_across_any_place_of_a_long_word(lattice):
+    ids, sizes = lattice.sample(["x" + " " * 40 + "y", "=" * 300, "漢字" * 100], np.arange(3, dtype=np.uint64))
+    parts = [[lattice.texts[i].decode(errors="replace") for i in part] for part in np.split(ids, np.cumsum(sizes)[:-1])]
+    assert any(len(p) > 1 and not p.strip() for p in parts[0])
+    reached = set()
+    for key in range(40):
+        ends = np.cumsum([len(lattice.texts[i]) for i in lattice.sample(["=" * 300], np.array([key], dtype=np.uint64))[0]])
+        reached.add(48 in ends)
+    assert False in reached
+
+
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
     "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
