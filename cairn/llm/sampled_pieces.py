@@ -278,7 +278,7 @@ def piece_decoder(spark: SparkSession, model_path: str):
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         lattice = Lattice(shared.value)
         for batch in batches:
-            yield pa.array([None if ids is None else lattice.decode(ids) for ids in batch.to_pylist()], pa.string())
+            yield pa.array([lattice.decode(ids.values.to_numpy().tolist()) if ids.is_valid else None for ids in batch], pa.string())
 
     return F.arrow_udf(decode, "string")
 
@@ -295,6 +295,11 @@ def sampled_pieces(docs: DataFrame, model_path: str, seed: int = 0) -> DataFrame
 
 
 def run_sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampled pieces of the documents table with the model in the folder TOKENIZER_DIR."""
+    """Sampled pieces of the documents table with the model in the folder TOKENIZER_DIR, decoded again.
+
+    decoded_sha256 is the digest of the text that the pieces give, NULL for a NULL text.
+    """
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sampled_pieces(read_table(spark, data_dir, "documents"), path)
+    decode = piece_decoder(spark, path)
+    pieces = sampled_pieces(read_table(spark, data_dir, "documents"), path)
+    return pieces.withColumn("decoded_sha256", F.sha2(decode("pieces").cast("binary"), 256))

@@ -49,6 +49,13 @@ def test_sampled_pieces_are_lossless_and_reproducible(spark, odd):
     assert texts == [t for _, t, _ in ODD]
 
 
+def test_pieces_of_the_documents_table_decode_to_its_texts(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    expected = {tuple(r) for r in docs.select("doc_id", F.sha2(F.col("text").cast("binary"), 256)).collect()}
+    got = sampled_pieces.run_sampled_pieces(spark, small_dir).select("doc_id", "decoded_sha256").collect()
+    assert {tuple(r) for r in got} == expected
+
+
 def segmentations(lattice, text):
     """The probability of each segmentation of a short text with its leading space, from all of them."""
     weight = {lattice.texts[i].decode(): (i, float(w)) for i, w in zip(lattice.ids, lattice.weights)}
