@@ -62,7 +62,7 @@ def with_targets(sized: DataFrame, weights: tuple[float, ...], share: float, mos
 
 def queued(rows: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
            seed: int = 0) -> DataFrame:
-    """`rows` (doc_id, source, size and others) with each one's place in the mix, in the mix's order.
+    """`rows` (doc_id, source, size and others) with each one's place in the mix.
 
     Adds source_size, target, finish and taken. Sources in order of code points, NULL last, weigh
     `weights` in turn and share `share` times all words, none more than `most` times its own.
@@ -90,20 +90,23 @@ def queued(rows: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float
         taken += F.greatest(F.lit(0), F.least("size", F.floor("target") - k * F.col("source_size") - start))
     finish = (start + F.col("size")) / F.nullif(F.col("target"), F.lit(0.0))
     return served.withColumns({"taken": taken, "finish": finish}).drop(
-        "shuffled", "run", "of", "at", "before", "within").orderBy("finish", "doc_id")
+        "shuffled", "run", "of", "at", "before", "within")
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The rows of `docs` (doc_id, source, text) as often as the mix takes them, in its order.
 
     Options are those of `queued`. Documents stay whole: one that is taken in part counts if at
-    least half of it is. Documents without words are left out.
+    least half of it is. A repeat has its place where its source's queue comes to it again. Documents
+    without words are left out.
     """
     whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
     rows = docs.select("doc_id", "source", word_count(F.coalesce("text", F.lit(""))).alias("size"), whole.alias("row"))
     times = F.round(F.col("taken") / F.col("size")).cast("int")
-    copies = F.explode(F.array_repeat("row", times)).alias("row")
-    return queued(rows, **options).where("size > 0").select(copies).select("row.*")
+    passes = F.explode(F.slice(F.sequence(F.lit(0), times), 1, times)).alias("pass")
+    copies = queued(rows, **options).where("size > 0").select("doc_id", "row", "finish", "source_size", "target", passes)
+    place = F.col("finish") + F.col("pass") * F.col("source_size") / F.col("target")
+    return copies.orderBy(place, "doc_id").select("row.*")
 
 
 def source_mix(docs: DataFrame, **options) -> DataFrame:
@@ -112,7 +115,7 @@ def source_mix(docs: DataFrame, **options) -> DataFrame:
     size is the number of words, 0 for a NULL text.
     """
     sized = cut_lineage(docs.select("doc_id", "source", word_count(F.coalesce("text", F.lit(""))).alias("size")))
-    return queued(sized, **options).select("doc_id", "size", "source_size", "target", "taken", "finish")
+    return queued(sized, **options).orderBy("finish", "doc_id").select("doc_id", "size", "source_size", "target", "taken", "finish")
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -192,6 +192,12 @@ def test_source_mix(spark, odd, medium_dir):
     assert mixing.source_mix(odd).count() == len(ODD) and mixing.mixed(odd).columns == odd.columns
 
 
+def test_repeated_documents_are_spread_over_the_mix(spark):
+    docs = spark.createDataFrame([(i, "a" if i < 10 else "b", "one two") for i in range(40)], "doc_id long, source string, text string")
+    order = [r["source"] for r in mixing.mixed(docs).collect()]
+    assert [order[i : i + 15].count("a") for i in range(0, 60, 15)] == [5, 5, 5, 5]
+
+
 def test_targets_that_reach_their_limit_are_shared_again():
     assert mixing.source_targets([10, 100, 100], [3, 1, 2], 315, 2) == pytest.approx([20, 295 / 3, 590 / 3])
 
