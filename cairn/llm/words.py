@@ -65,10 +65,11 @@ class Words:
     """The words of a group of texts.
 
     starts, ends: byte positions in `data`, in order; first: for each text the index of its first
-    word, then the number of all words. A NULL text has no words.
+    word, then the number of all words. A NULL text has no words. `separators` says for each byte
+    whether it stands between words.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, separators: np.ndarray = SPACES):
         if texts.null_count:
             texts = texts.fill_null("")
         at = offsets(texts) if len(texts) else np.zeros(1, dtype=np.int32)
@@ -80,7 +81,7 @@ class Words:
             self.starts = self.ends = np.zeros(0, dtype=np.int64)
             self.first = np.zeros(len(at), dtype=np.int64)
             return
-        inside = ~SPACES[self.data]
+        inside = ~separators[self.data]
         begins = inside.copy()
         begins[1:] &= ~inside[:-1]
         edge = at[(at > 0) & (at < len(self.data))]
