@@ -1,10 +1,11 @@
 """Byte-level BPE tokens of whole texts, with every distinct word of the corpus encoded once.
 
 Texts are split into words, which are encoded apart from each other. Documents are handled in chunks:
-a chunk's words are numbered, and its texts become sequences of numbers, the words' positions. The words
-are shuffled so that all equal ones meet and are encoded once; their ids go back to the chunks that hold
-them, where the texts are put together by position. A word travels once for each chunk that has it,
-so the most frequent one costs no more than a rare one.
+a chunk's distinct words are numbered, and its texts become sequences of numbers, the words' positions. The
+words are shuffled by their hash, so that all equal ones meet in one task and are encoded once; their ids go
+back to the chunks that hold them, where the texts are put together by position. A word travels once for
+each chunk that has it, however often it occurs there, and the words that a chunk sends to one task
+travel as one row.
 """
 
 from __future__ import annotations
@@ -12,8 +13,11 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +34,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 CHUNK = 1 << 24
 #: Words of a chunk that are put together at once.
 ASSEMBLED = 1 << 19
+#: Distinct words that a task remembers; then its memory is emptied and fills anew.
+REMEMBERED = 1_000_000
+BETWEEN = b"\xff"  # never part of a text in UTF-8
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,61 +45,82 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def chunks(ids: pa.Array, texts: pa.Array) -> Iterator[tuple[int, pa.Array, list[str], list[int], np.ndarray]]:
-    """(key, document ids, distinct words, words in each text, positions) of each chunk of texts."""
-    split = regex.compile(SPLIT).findall
-    for low, high in groups(texts, CHUNK):
-        digest, number = hashlib.blake2b(repr(ids[low].as_py()).encode(), digest_size=8), defaultdict()
-        number.default_factory = number.__len__
-        counts, positions = [], []
-        for text in texts.slice(low, high - low):
-            text = text.as_py()
-            digest.update(text.encode())
-            found = split(text)
-            counts.append(len(found))
-            positions.append(np.fromiter(map(number.__getitem__, found), dtype=np.uint32, count=len(found)))
-        key = int.from_bytes(digest.digest(), "big", signed=True)
-        yield key, ids.slice(low, high - low), list(number), counts, np.concatenate(positions)
+def pack(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32, compressed: first their lowest bytes, then the next ones."""
+    planes = np.asarray(numbers, dtype="<u4").view(np.uint8).reshape(-1, 4).T
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def list_of(values: pa.Array, lengths) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), values)
+def unpack(packed: bytes) -> np.ndarray:
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], 4 * n, "zstd"), dtype=np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, n).T).view("<u4").ravel()
 
 
-def word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for key, _, words, _, _ in chunks(batch.column("doc_id"), batch.column("text")):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words, pa.string()), pa.array(np.full(len(words), key)), pa.array(np.arange(len(words), dtype=np.int32))],
-                names=["word", "chunk", "number"])
+@dataclass
+class Chunk:
+    """Some texts as positions: numbers of distinct words, which are numbered as they first occur."""
+
+    key: int
+    ids: pa.Array
+    words: list[bytes]
+    counts: list[int]  # words in each text
+    positions: np.ndarray
+
+    def places(self, tasks: int) -> np.ndarray:
+        """The task that encodes each word."""
+        return np.fromiter(map(zlib.crc32, self.words), dtype=np.int64, count=len(self.words)) % tasks
 
 
-def layout_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
+    split = regex.compile(SPLIT).findall
     for batch in batches:
-        for key, ids, words, counts, positions in chunks(batch.column("doc_id"), batch.column("text")):
-            packed = pa.compress(positions.tobytes(), "zstd", asbytes=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([key]), list_of(ids, [len(ids)]), list_of(pa.array(counts, pa.int32()), [len(counts)]),
-                 pa.array([len(words)], pa.int32()), pa.array([packed], pa.binary())],
-                names=["chunk", "doc_ids", "counts", "words", "positions"])
+        ids, texts = batch.column("doc_id"), batch.column("text")
+        for low, high in groups(texts, CHUNK):
+            digest, number = hashlib.blake2b(repr(ids[low].as_py()).encode(), digest_size=8), defaultdict()
+            number.default_factory = number.__len__
+            counts, positions = [], []
+            for text in texts.slice(low, high - low):
+                digest.update(text.as_buffer())
+                found = split(text.as_py())
+                counts.append(len(found))
+                positions.append(np.fromiter(map(number.__getitem__, found), dtype=np.int64, count=len(found)))
+            yield Chunk(int.from_bytes(digest.digest(), "big", signed=True), ids.slice(low, high - low),
+                        [w.encode() for w in number], counts, np.concatenate(positions))
+
+
+def without_first(positions: np.ndarray) -> np.ndarray:
+    """Positions with 0 for the first occurrence of each word, which says its number, and others one higher."""
+    before = np.concatenate([[-1], np.maximum.accumulate(positions)[:-1]]) if len(positions) else positions
+    return np.where(positions > before, 0, positions + 1)
+
+
+def with_first(coded: np.ndarray) -> np.ndarray:
+    positions, first = coded.astype(np.int64) - 1, coded == 0
+    positions[first] = np.arange(first.sum())
+    return positions
+
+
+def list_of(values: pa.Array) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
 
 
 def assemble(layouts: pa.Table, encoded: pa.Table) -> pa.Table:
-    """(doc_id, ids) of the documents in a chunk, from the ids of its numbered words."""
-    number, found = encoded["number"].to_numpy(), encoded["ids"].combine_chunks()
-    found = found.chunk(0) if isinstance(found, pa.ChunkedArray) else found
-    ids = found.flatten().to_numpy()
-    lengths = found.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    size = np.zeros(int(number.max(initial=-1)) + 1, dtype=np.int64)
-    start = np.zeros_like(size)
-    size[number], start[number] = lengths, np.cumsum(lengths) - lengths
+    """(doc_id, ids) of the documents in a chunk, from the ids of its words."""
+    packs = {place: at for at, place in enumerate(encoded["place"].to_pylist())}
+    parts = [packs[place] for place in sorted(packs)]
+    none = [np.zeros(0, dtype=np.uint32)]
+    ids = np.concatenate(none + [unpack(encoded["ids"][at].as_py()) for at in parts])
+    lengths = np.concatenate(none + [unpack(encoded["lengths"][at].as_py()) for at in parts]).astype(np.int64)
     out = [pa.table({"doc_id": pa.array([], layouts["doc_ids"].type.value_type), "ids": pa.array([], pa.list_(pa.int32()))})]
     for row in range(len(layouts)):
-        if layouts["words"][row].as_py() != len(size):
+        order = np.argsort(unpack(layouts["places"][row].as_py()), kind="stable")
+        if len(order) != len(lengths):
             raise RuntimeError("the documents were not the same when they were read again; store them first")
+        size, start = np.zeros_like(lengths), np.zeros_like(lengths)
+        size[order], start[order] = lengths, np.cumsum(lengths) - lengths
+        words = with_first(unpack(layouts["positions"][row].as_py()))
         ends = np.concatenate([[0], np.cumsum(layouts["counts"][row].values.to_numpy())])
-        packed = layouts["positions"][row].as_buffer()
-        words = np.frombuffer(pa.decompress(packed, decompressed_size=int(ends[-1]) * 4, codec="zstd"), dtype=np.uint32)
         low = 0
         while low < len(ends) - 1:
             high = max(low + 1, int(np.searchsorted(ends, ends[low] + ASSEMBLED, side="right")) - 1)
@@ -115,22 +143,50 @@ def encoded(docs: DataFrame, ranks_path: str) -> DataFrame:
     """
     import tiktoken
 
-    shared = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    spark = docs.sparkSession
+    shared = spark.sparkContext.broadcast(read_ranks(ranks_path))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            places = chunk.places(tasks)
+            order = np.argsort(places, kind="stable")
+            own, first = np.unique(places[order], return_index=True)
+            words = [BETWEEN.join(map(chunk.words.__getitem__, part)) for part in np.split(order, first[1:]) if len(part)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(own, pa.int32()), pa.array(np.full(len(own), chunk.key)), pa.array([len(w) for w in words], pa.int32()),
+                 pa.array([pa.compress(w, "zstd", asbytes=True) for w in words], pa.binary())],
+                names=["place", "chunk", "size", "words"])
+
+    def layout_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([chunk.key]), list_of(chunk.ids), list_of(pa.array(chunk.counts, pa.int32())),
+                 pa.array([pack(chunk.places(tasks))]), pa.array([pack(without_first(chunk.positions))])],
+                names=["chunk", "doc_ids", "counts", "places", "positions"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_word = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=shared.value, special_tokens={}).encode_ordinary
+        known: dict[bytes, list[int]] = {}
         for batch in batches:
-            word = batch.column("word").dictionary_encode()  # equal words stand together
-            ids = [encode_word(w) for w in word.dictionary.to_pylist()]
+            lengths, ids = [], []
+            for size, packed in zip(batch.column("size").to_pylist(), batch.column("words").to_pylist()):
+                words = pa.decompress(packed, size, "zstd", asbytes=True).split(BETWEEN)
+                if len(known) > REMEMBERED:
+                    known.clear()
+                known.update((w, encode_word(w.decode())) for w in words if w not in known)
+                found = [known[w] for w in words]
+                lengths.append(pack(np.fromiter(map(len, found), dtype=np.uint32, count=len(found))))
+                ids.append(pack(np.fromiter(chain.from_iterable(found), dtype=np.uint32)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("chunk"), batch.column("number"), pa.array(ids, pa.list_(pa.int32())).take(word.indices)],
-                names=["chunk", "number", "ids"])
+                [batch.column("chunk"), batch.column("place"), pa.array(lengths, pa.binary()), pa.array(ids, pa.binary())],
+                names=["chunk", "place", "lengths", "ids"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    words = texts.mapInArrow(word_rows, "word string, chunk long, number int")
-    found = words.repartition("word").sortWithinPartitions("word").mapInArrow(encode, "chunk long, number int, ids array<int>")
-    layouts = texts.mapInArrow(layout_rows, f"chunk long, doc_ids array<{kind}>, counts array<int>, words int, positions binary")
+    words = texts.mapInArrow(word_rows, "place int, chunk long, size int, words binary")
+    found = words.repartitionById(tasks, F.col("place")).mapInArrow(encode, "chunk long, place int, lengths binary, ids binary")
+    layouts = texts.mapInArrow(layout_rows, f"chunk long, doc_ids array<{kind}>, counts array<int>, places binary, positions binary")
     return layouts.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(assemble, f"doc_id {kind}, ids array<int>")
 
 
