@@ -199,7 +199,7 @@ def decoder(spark: SparkSession, ranks_path: str):
 
     def decode(ids: pa.Array) -> pa.Array:
         table = shared.value
-        texts = (b"".join(map(table.__getitem__, i.values.to_pylist())) if i.is_valid else None for i in ids)
+        texts = (b"".join(map(table.__getitem__, i.values.to_numpy().tolist())) if i.is_valid else None for i in ids)
         return pa.array(texts, pa.binary())
 
     return F.arrow_udf(decode, "binary")
