@@ -6,15 +6,12 @@ The signature is split into 10 chunks of 6. If two differ in at most 19 symbols,
 most one difference, so both have an equal key among those that leave out one symbol of a chunk: all
 such pairs meet. Of more different pairs at the required similarity, about two in 100,000 do not.
 
-Many pairs that are too different meet as well. A profile of 1024 further hash functions, one bit of
-each, tells them apart while candidates are joined: a pair is listed once, at the first key that it
-shares, and only if its profiles differ in few enough bits.
-
-Links between documents that are left are confirmed on their full shingle sets. Only components are
-asked for, so pairs within a component need no test. Candidates first lead each document to the least
-id of each key it shares, then to another member of the key's largest component; pairs that still join
-two components are then all listed and tested. Every round tests, for each component, its closest
-candidates, many times as many as the round before.
+All links are confirmed on full shingle sets, and pairs never become rows. Each set is first tested
+against one other, the key leader with which it shares most keys; this links most of a large group of
+near copies. Of each key whose sets are still in several components, the most frequent component is
+the hub; the other sets of the key are compared with all that meet there. A hub's sets are dealt into tiles,
+and a task compares two tiles: the sizes of all intersections are one matrix product. It returns which
+components are linked, so never more rows than it got.
 """
 
 from __future__ import annotations
@@ -24,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.words import Words, groups, mix, runs
@@ -35,13 +32,10 @@ from cairn.sources.tables import read_table
 SHINGLE = 5  # words
 CHUNKS, CHUNK = 10, 6
 SYMBOLS = CHUNKS * CHUNK
-PROFILE = 1024
-#: Pairs of profiles with more different bits are no candidates. At the required similarity of 0.8 the
-#: mean is 102 and the deviation 9.6, which leaves out about one pair in a million.
-MOST_DIFFERENT = 148
-FIRST_TESTED, MORE_TESTED = 1, 32  # closest candidates of a component in the first round, and the factor of the next
 FUNCTIONS = mix(np.arange(1, SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
-PROFILE_FUNCTIONS = (mix(np.arange(1001, PROFILE + 1001, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+TILE_SETS, TILE_SHINGLES = 2048, 1 << 21  # about how many sets, and shingles of all its sets, a tile has
+RARE = 8  # shingles of at most so many sets are counted pair by pair, others by matrix products
+COLUMNS = 2048  # shingles in one matrix product
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -69,33 +63,22 @@ def signature(shingles: np.ndarray) -> bytes:
     return (mix(least) & np.uint64(0xFF)).astype(np.uint8).tobytes()
 
 
-def profile(shingles: np.ndarray) -> np.ndarray:
-    """One bit of the least hash under each profile function, as 64-bit numbers."""
-    high = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(PROFILE, np.iinfo(np.uint32).max, dtype=np.uint32)
-    for low in range(0, len(high), 128):
-        least = np.minimum(least, (high[low : low + 128, None] * PROFILE_FUNCTIONS).min(axis=0))
-    return np.packbits((mix(least.astype(np.uint64)) & np.uint64(1)).astype(np.uint8)).view(np.int64)
-
-
 def described(docs: DataFrame, size: int) -> DataFrame:
-    """(doc_id, row, n_shingles, set_id, signature, profile); equal sets have equal ids, NULL if empty.
+    """(doc_id, row, n_shingles, set_id, signature); equal sets have equal ids, NULL if empty.
 
     row is a hash of the id and the text, by which a text is found again.
     """
 
     def describe(texts: pa.Array) -> pa.Array:
-        n, ids, signatures, profiles = [], [], [], []
+        n, ids, signatures = [], [], []
         for s in shingle_sets(texts, size):
             n.append(len(s))
             ids.append(int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "big", signed=True) if len(s) else None)
             signatures.append(signature(s) if len(s) else None)
-            profiles.append(profile(s) if len(s) else None)
-        return pa.StructArray.from_arrays(
-            [pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(signatures, pa.binary()), pa.array(profiles, pa.list_(pa.int64()))],
-            names=["n_shingles", "set_id", "signature", "profile"])
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(ids, pa.int64()), pa.array(signatures, pa.binary())],
+                                          names=["n_shingles", "set_id", "signature"])
 
-    udf = F.arrow_udf(describe, "n_shingles long, set_id long, signature binary, profile array<long>")
+    udf = F.arrow_udf(describe, "n_shingles long, set_id long, signature binary")
     return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), udf("text").alias("d")).select("doc_id", "row", "d.*")
 
 
@@ -109,12 +92,6 @@ def chunk_keys(signature: Column) -> Column:
     return F.array(*keys)
 
 
-def differences(a: str, b: str) -> Column:
-    """In how many bits the profiles in two columns differ."""
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(1, PROFILE // 64)),
-               F.bit_count(F.col(a)[0].bitwiseXOR(F.col(b)[0])))
-
-
 def similar(percent: int):
     """Whether two sorted sets share at least this percentage of their union."""
 
@@ -131,46 +108,109 @@ def similar(percent: int):
     return F.arrow_udf(test, "boolean")
 
 
-class Linker:
-    """Finds the components of sets from candidate pairs (a, b), testing pairs only between components."""
-
-    def __init__(self, steps: StepTables, sets_of, percent: int):
-        self.steps, self.sets_of, self.similar = steps, sets_of, similar(percent)
-        self.links = self.labels = None
-
-    def component(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """`rows` with the component `name` of the set in `column`; a set without links is its own."""
-        if self.labels is None:
-            return rows.withColumn(name, F.col(column))
-        labels = self.labels.select(F.col("id").alias(column), F.col("component").alias(name))
-        return rows.join(labels, column, "left").withColumn(name, F.coalesce(name, column))
-
-    def connect(self, pairs: DataFrame) -> None:
-        """Test `pairs` (a, b, apart) until each is tested or within a component, those least apart first."""
-        left = self.steps.keep(pairs)
-        shingles = self.sets_of(left.select(F.explode(F.array("a", "b")).alias("set_id")).distinct())
-        most = FIRST_TESTED
-        while True:
-            between = self.component(self.component(left, "a", "of_a"), "b", "of_b").where("of_a <> of_b")
-            closest = Window.partitionBy("of_a").orderBy("apart", "b", "a")
-            ranked = self.steps.keep(between.withColumn("rank", F.row_number().over(closest)).select("a", "b", "apart", "rank"))
-            if ranked.isEmpty():
-                break
-            self.test(ranked.where(F.col("rank") <= most), shingles)
-            left = ranked.where(F.col("rank") > most).drop("rank")
-            if left.isEmpty():
-                break
-            most *= MORE_TESTED
-        self.steps.drop(shingles)
-
-    def test(self, pairs: DataFrame, shingles: DataFrame) -> None:
-        full = lambda c: shingles.select(F.col("set_id").alias(c), F.col("shingles").alias(f"shingles_{c}"))
-        found = pairs.select("a", "b").join(full("a"), "a").join(full("b"), "b").where(
-            self.similar("shingles_a", "shingles_b")).select(F.col("a").alias("src"), F.col("b").alias("dst"))
-        found = self.steps.keep(found)
-        if not found.isEmpty():
-            self.links = found if self.links is None else self.links.union(found)
-            self.labels = self.steps.keep(connected_components(self.links))
+def intersections(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many shingles each of the sets at `left` shares with each of those at `right`.
+
+    No place may stand twice in `left` or in `right`.
+    """
+    of = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, shingle, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    order = np.argsort(shingle, kind="stable")
+    of, shingle = of[order], shingle[order]
+    row, column = np.full(len(sets), -1), np.full(len(sets), -1)
+    row[left], column[right] = np.arange(len(left)), np.arange(len(right))
+    out = np.zeros((len(left), len(right)), dtype=np.float32)
+    itself = left[column[left] >= 0]
+    out[row[itself], column[itself]] = [len(sets[i]) for i in itself]
+
+    rare = times[shingle] <= RARE
+    of_rare, rare = of[rare], shingle[rare]
+    for step in range(1, RARE):  # the sets of a shingle stand side by side
+        same = np.flatnonzero(rare[step:] == rare[:-step])
+        for a, b in ((of_rare[same], of_rare[same + step]), (of_rare[same + step], of_rare[same])):
+            wanted = (row[a] >= 0) & (column[b] >= 0)
+            place, n = np.unique(row[a[wanted]] * len(right) + column[b[wanted]], return_counts=True)
+            out.ravel()[place] += n
+
+    frequent = np.flatnonzero(times > RARE)
+    for low in range(0, len(frequent), COLUMNS):
+        own = frequent[low : low + COLUMNS]
+        part = slice(*np.searchsorted(shingle, (own[0], own[-1] + 1)))
+        known = times[shingle[part]] > RARE
+        holds = np.zeros((len(sets), len(own)), dtype=np.float32)
+        holds[of[part][known], np.searchsorted(own, shingle[part][known])] = 1
+        product = holds[left] @ holds[right].T
+        product[row[itself], column[itself]] = 0
+        out += product
+    return out
+
+
+def merged(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The least label that links between the labels in `a` and `b` lead to, for each label."""
+    while True:
+        low = np.minimum(labels[a], labels[b])
+        new = labels.copy()
+        np.minimum.at(new, labels[a], low)
+        np.minimum.at(new, labels[b], low)
+        while (new[new] != new).any():
+            new = new[new]
+        new = new[labels]
+        if (new == labels).all():
+            return labels
+        labels = new
+
+
+def tile_linker(percent: int):
+    """A function of the sets in two tiles that gives (src, dst), linked components."""
+
+    def link(tiles: pa.Table) -> pa.Table:
+        _, first, place = np.unique(tiles["set_id"].to_numpy(), return_index=True, return_inverse=True)
+        asks = tiles["asks"].to_numpy().astype(bool)
+        left, right = np.unique(place[asks]), np.unique(place[~asks])
+        src = dst = np.zeros(0, dtype=np.int64)
+        if len(left) and len(right):
+            names, component = np.unique(tiles["of"].to_numpy()[first], return_inverse=True)
+            sets = [np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in tiles["shingles"].take(pa.array(first))]
+            size = np.array([len(s) for s in sets])
+            both = intersections(sets, left, right).astype(np.int64)
+            a, b = np.nonzero((100 + percent) * both >= percent * (size[left][:, None] + size[right][None]))
+            labels = merged(np.arange(len(names)), component[left[a]], component[right[b]])
+            moved = np.flatnonzero(labels != np.arange(len(names)))
+            src, dst = names[moved], names[labels[moved]]
+        return pa.table({"src": src, "dst": dst})
+
+    return link
+
+
+def hub_members(met: DataFrame, labels: DataFrame, steps: StepTables) -> DataFrame:
+    """(hub, set_id, of) of the sets at keys whose sets are in several components; the hub is the most frequent one."""
+    placed = steps.keep(met.join(labels, "set_id", "left").select("key", "set_id", F.coalesce("of", "set_id").alias("of")))
+    parts = placed.groupBy("key", "of").agg(F.count(F.lit(1)).alias("n"))
+    hubs = parts.groupBy("key").agg(F.max(F.struct("n", "of"))["of"].alias("hub"), F.count(F.lit(1)).alias("parts"))
+    members = steps.keep(placed.join(hubs.where("parts > 1").select("key", "hub"), "key").select("hub", "set_id", "of").distinct())
+    steps.drop(placed)
+    return members
+
+
+def tile_links(members: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
+    """(src, dst): components that a link joins, among `members` (hub, set_id, of) of each hub.
+
+    The sets outside the hub's component ask, all sets answer. Both are dealt into tiles by their ids, and
+    every tile that asks meets every one that answers.
+    """
+    asks, n, size = F.col("of") != F.col("hub"), F.count(F.lit(1)), F.sum(F.octet_length("shingles") / 8)
+    rows = members.join(shingles, "set_id")
+    tiles = lambda n, size: F.greatest(F.ceil(n / TILE_SETS), F.ceil(size / TILE_SHINGLES), F.lit(1))
+    counted = rows.groupBy("hub").agg(
+        tiles(n, size).alias("answering"),
+        tiles(F.count_if(asks), F.sum(F.when(asks, F.octet_length("shingles") / 8))).alias("asking"))
+    dealt = rows.join(counted, "hub")
+    tile = lambda of: F.pmod(F.xxhash64("set_id"), F.col(of))
+    each = lambda of: F.explode(F.sequence(F.lit(0).cast("long"), F.col(of) - 1))
+    columns = ["set_id", "of", "shingles"]
+    asking = dealt.where(asks).select("hub", tile("asking").alias("i"), each("answering").alias("j"), F.lit(1).alias("asks"), *columns)
+    answering = dealt.select("hub", each("asking").alias("i"), tile("answering").alias("j"), F.lit(0).alias("asks"), *columns)
+    return asking.union(answering).groupBy("hub", "i", "j").applyInArrow(tile_linker(percent), "src long, dst long")
 
 
 def near_copies(docs: DataFrame, percent: int = 80, size: int = SHINGLE) -> DataFrame:
@@ -183,7 +223,7 @@ def near_copies(docs: DataFrame, percent: int = 80, size: int = SHINGLE) -> Data
     share an id but not the text are different documents.
     """
     steps = StepTables(docs.sparkSession, "near-copies")
-    placed = steps.keep(components(docs, percent, size))
+    placed = components(docs, percent, size)
     least = steps.keep(placed.where("of IS NOT NULL").groupBy("of").agg(F.min("doc_id").alias("least")))
     return placed.join(least, "of", "left").select(
         "doc_id", "n_shingles", F.coalesce("least", "doc_id").alias("component_id")
@@ -209,67 +249,33 @@ def components(docs: DataFrame, percent: int, size: int = SHINGLE) -> DataFrame:
     steps = StepTables(docs.sparkSession, "near-copies")
     rows = steps.keep(described(docs, size))
     sets = steps.keep(rows.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("row").alias("row"), F.min("signature").alias("signature"), F.min("profile").alias("profile")))
-
-    def sets_of(wanted: DataFrame) -> DataFrame:
-        """(set_id, shingles) of some sets, from one text of each."""
-        full = F.arrow_udf(lambda texts: pa.array([s.tobytes() for s in shingle_sets(texts, size)], pa.binary()), "binary")
-        chosen = sets.join(wanted, "set_id").select("set_id", "row")
-        texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row")).join(chosen, "row")
-        return steps.keep(texts.dropDuplicates(["set_id"]).select("set_id", full("text").alias("shingles")))
-
+        F.min("row").alias("row"), F.min("signature").alias("signature")))
     keyed = sets.select("set_id", F.explode(chunk_keys(F.col("signature"))).alias("key"))
-    leaders = steps.keep(keyed.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where(
-        "leader <> last").select("key", "leader"))
+    leaders = keyed.groupBy("key").agg(F.min("set_id").alias("leader"), F.max("set_id").alias("last")).where(
+        "leader <> last").select("key", "leader")
     met = steps.keep(keyed.join(leaders, "key"))
-    linker = Linker(steps, sets_of, percent)
-    led = steps.keep(met.where("set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b")).distinct())
-    linker.connect(near_pairs(led, sets))
-    linker.connect(near_pairs(second_leaders(met, linker), sets))
-    linker.connect(cross_pairs(met, sets, linker))
-    return linker.component(rows.select("doc_id", "row", "n_shingles", "set_id"), "set_id", "of").drop("set_id")
-
-
-def near_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """(a, b, apart) of the `pairs` whose profiles are near."""
-    profiles = lambda c: sets.select(F.col("set_id").alias(c), F.col("profile").alias(f"profile_{c}"))
-    return pairs.join(profiles("a"), "a").join(profiles("b"), "b").select(
-        "a", "b", differences("profile_a", "profile_b").alias("apart")).where(F.col("apart") <= MOST_DIFFERENT)
-
-
-def still_apart(met: DataFrame, linker: Linker) -> DataFrame:
-    """(key, set_id, of, main) of keys whose sets are in several components; main is the most frequent one."""
-    placed = linker.steps.keep(linker.component(met, "set_id", "of").select("key", "set_id", "of"))
-    parts = placed.groupBy("key", "of").agg(F.count(F.lit(1)).alias("n"))
-    main = parts.groupBy("key").agg(F.max(F.struct("n", "of")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    open_keys = linker.steps.keep(main.where("parts > 1").select("key", F.col("main.of").alias("main")))
-    return linker.steps.keep(placed.join(open_keys, "key"))
-
-
-def second_leaders(met: DataFrame, linker: Linker) -> DataFrame:
-    """Pairs (a, b) of each set outside its key's main component and one set inside, another for each key."""
-    members = still_apart(met, linker)
-    inside = members.where("of = main").groupBy("key").agg(F.min_by("set_id", F.xxhash64("key", "set_id")).alias("b"))
-    return members.where("of <> main").join(inside, "key").select(F.col("set_id").alias("a"), "b").distinct()
 
-
-def cross_pairs(met: DataFrame, sets: DataFrame, linker: Linker) -> DataFrame:
-    """The pairs (a, b, apart), a > b, of sets that share a key but no component and have near profiles.
-
-    Of each key the most frequent component is set aside: only the other members look for partners,
-    so a large group that is linked already costs nothing. A pair is listed at the first key it shares.
-    """
-    wide = sets.select("set_id", "profile", chunk_keys(F.col("signature")).alias("keys"))
-    members = still_apart(met, linker).join(wide, "set_id")
-    others = members.where("of <> main").select(
-        *[F.col(c).alias(f"{c}_x") for c in ("key", "set_id", "of", "profile", "keys")])
-    apart = differences("profile_x", "profile")
-    first_key = F.element_at("keys", F.array_position(F.zip_with("keys_x", "keys", lambda x, y: x == y), True).cast("int"))
-    once = (F.col("of") == F.col("main")) | (F.col("set_id_x") > F.col("set_id"))  # two that both look meet twice
-    meet = (F.col("key_x") == F.col("key")) & (F.col("of") != F.col("of_x")) & once
-    near = F.when(apart <= MOST_DIFFERENT, first_key == F.col("key"))
-    return others.join(members, meet & near).select(
-        F.greatest("set_id_x", "set_id").alias("a"), F.least("set_id_x", "set_id").alias("b"), apart.alias("apart"))
+    # The full sets of all that meet another one, each from one text.
+    full = F.arrow_udf(lambda texts: pa.array([s.tobytes() for s in shingle_sets(texts, size)], pa.binary()), "binary")
+    chosen = met.select("set_id").distinct().join(sets, "set_id").select("set_id", "row")
+    texts = docs.select("text", F.xxhash64("doc_id", "text").alias("row")).join(chosen, "row")
+    shingles = steps.keep(texts.dropDuplicates(["set_id"]).select("set_id", full("text").alias("shingles")))
+
+    shared = met.where("set_id <> leader").groupBy("set_id", "leader").agg(F.count(F.lit(1)).alias("n"))
+    closest = shared.groupBy("set_id").agg(F.max(F.struct("n", "leader"))["leader"].alias("leader"))
+    leading = shingles.select(F.col("set_id").alias("leader"), F.col("shingles").alias("others"))
+    led = steps.keep(closest.join(shingles, "set_id").join(leading, "leader").where(similar(percent)("shingles", "others")).select(
+        F.col("set_id").alias("src"), F.col("leader").alias("dst")))
+    labels = lambda links: steps.keep(connected_components(links).select(F.col("id").alias("set_id"), F.col("component").alias("of")))
+    first = labels(led)
+    members = hub_members(met, first, steps)
+    links = steps.keep(tile_links(members, shingles, percent))
+    second = labels(links)
+    joined = second.select(F.col("set_id").alias("of"), F.col("of").alias("merged"))
+    own = rows.join(first, "set_id", "left").withColumn("of", F.coalesce("of", "set_id"))
+    placed = steps.keep(own.join(joined, "of", "left").select("doc_id", "row", "n_shingles", F.coalesce("merged", "of").alias("of")))
+    steps.drop(rows, sets, met, shingles, led, first, members, links, second)
+    return placed
 
 
 def run_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
