@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -101,8 +102,8 @@ def trimmed(text: str, start: int, end: int) -> tuple[int, int]:
 
 def features(span: str, words: int) -> tuple[str, ...]:
     """What a whole span looks like."""
-    digits = sum(c.isdigit() for c in span[:80])
-    letters = sum(c.isalpha() for c in span[:80])
+    digits = sum(map(str.isdigit, span))
+    letters = sum(map(str.isalpha, span))
     numeric = not letters and digits
     shape = "@" if "@" in span else "x" if letters else "9"
     return (
@@ -194,14 +195,29 @@ def log_sum(values: list[float]) -> float:
     return top if top == -math.inf else top + math.log(sum(math.exp(v - top) for v in values))
 
 
+def overlap_test(spans: list[Span]):
+    """A function that says whether the stretch from start to end overlaps any of the spans."""
+    starts, ends = [], []
+    for start, end in sorted((s, e) for _, s, e in spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+
+    def overlaps(start: int, end: int) -> bool:
+        at = bisect_right(ends, start)
+        return at < len(starts) and starts[at] < end
+
+    return overlaps
+
+
 def all_spans(text: str, base: list[Span], field: SpanField) -> list[Span]:
     """The patterns' spans and those of the field that overlap none of them, by kind and then start."""
-    taken = sorted((s, e) for _, s, e in base)
-    out = list(base)
+    taken, out = overlap_test(base), list(base)
     for run in stretches(text):
-        if any(s < run[-1][1] and e > run[0][0] for s, e in taken) and len(run) == 1:
-            continue
-        out += [x for x in field.best(text, run) if not any(s < x[2] and e > x[1] for s, e in taken)]
+        if len(run) > 1 or not taken(*run[0]):
+            out += [x for x in field.best(text, run) if not taken(x[1], x[2])]
     return sorted(out, key=lambda x: (KINDS.index(x[0]), x[1]))
 
 
