@@ -72,6 +72,11 @@ class StepTables:
             _, path = self._paths.pop(id(table))
             remove_tree(self.spark, path)
 
+    def drop_all_but(self, *tables: DataFrame) -> None:
+        """Remove every table that this object has written except `tables`."""
+        kept = {id(table) for table in tables}
+        self.drop(*[table for table, _ in list(self._paths.values()) if id(table) not in kept])
+
 
 # Session settings for large inputs, applied by the command-line entry points unless
 # already set (spark-submit --conf or spark-defaults take precedence).

@@ -24,6 +24,7 @@ LAYOUTS: dict[str, list[str]] = {
     "departure": ["origin", "dep_delay_minutes", "dest"],
     "route": ["origin", "dest", "arr_delay"],
     "leg": ["origin", "dest", "flight_date", "flight_num", "dep_time", "arr_delay", "cancelled"],
+    "arrival": ["origin", "dest", "carrier", "arr_delay", "cancelled"],
 }
 
 FIELD_TYPES: dict[str, str] = {

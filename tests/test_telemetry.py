@@ -70,3 +70,22 @@ def test_middle_event_of_large_runs(spark):
         ids = sorted(r[0] for r in rows if r[1] == run)
         want.append(ids[len(ids) // 2])
     assert sorted(r["event_id"] for r in ck.middle_events(log, accuracy=1000).collect()) == sorted(want)
+
+
+@pytest.mark.parametrize("run,sql", [(tm.run_tenant_traffic, tm.TENANT_TRAFFIC_SQL), (tm.run_switch_incidents, tm.SWITCH_INCIDENTS_SQL)],
+                         ids=["tenant_traffic", "switch_incidents"])
+def test_successive_polls(spark, data_dirs, run, sql):
+    for folder in data_dirs:
+        tables = {t: f"{folder}/{t}.parquet" for t in ("port_stats", "ports", "hosts")}
+        assert rows_of(run(spark, folder)) == duck_rows(sql, tables)
+
+
+def test_restarts_and_long_gaps(spark):
+    at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
+    polls = [(0, 100, 10), (5, 130, 10), (5, 130, 10), (10, 4, 30), (7300, 9, 31), (7305, 9, 31)]  # a restart at 10, then two silent hours
+    stats = spark.createDataFrame([(at(s), "e1", 1, tx, rx) for s, tx, rx in polls],
+                                  "ts timestamp, switch string, port_no int, tx_bytes bigint, rx_bytes bigint")
+    ports = spark.createDataFrame([("e1", "edge", 1, "h1", "host")], "switch string, switch_role string, port_no int, peer string, peer_kind string")
+    hosts = spark.createDataFrame([("h1", [7, 7, 8])], "host string, vlans array<int>")
+    assert rows_of(tm.tenant_traffic(stats, ports, hosts).where("vlan = 7")) == [(T0, 7, 34, 30), (at(7260), 7, 5, 1)]
+    assert rows_of(tm.switch_incidents(stats)) == [("e1", at(5), at(7300), 1, True)]
