@@ -136,7 +136,7 @@ def _typed_sql(field: str, name: str) -> str:
     return f"CASE WHEN regexp_full_match({field}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST({field} AS DATE) END"
 
 
-def _decoded_sql() -> str:
+def _decoded_sql(table: str = "flight_feed") -> str:
     expected = "CASE topic " + " ".join(f"WHEN '{t}' THEN {len(l)}" for t, l in LAYOUTS.items()) + " END"
     cols = []
     for name in DECODED_COLUMNS:
@@ -145,12 +145,13 @@ def _decoded_sql() -> str:
     return f"""
 SELECT topic, partition_id, offset_no, event_ts, {', '.join(cols)}
 FROM (SELECT DISTINCT topic, partition_id, offset_no, event_ts, msg_value, string_split(msg_value, ',') AS f
-      FROM flight_feed)
+      FROM {table})
 WHERE len(f) = {expected}
 """
 
 
 DECODED_FEED_SQL = _decoded_sql()
+DECODED_ARRIVALS_SQL = _decoded_sql("arrival_feed")
 
 
 def read_records(spark, path: str, layout: Sequence[str]) -> tuple[DataFrame, DataFrame]:

@@ -19,8 +19,7 @@ the same tables.
 from __future__ import annotations
 
 import time
-from functools import reduce
-
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -125,11 +124,27 @@ def airport_table(spark, path: str) -> DataFrame:
     """(code, top_carriers, top_dest): the airport table that the ranking streams fill.
 
     Each stream writes a column of its own under ``path``, so that both can run at once without
-    overwriting each other. A column that no stream has written yet is left out.
+    overwriting each other. An airport that a stream does not rank, or not yet, has NULL there.
     """
-    columns = [KeyedTable(spark, f"{path}/{name}", ["code"]) for name in ("top_carriers", "top_dest")]
-    written = [c.read() for c in columns if c.exists()]
-    return reduce(lambda a, b: a.join(b, "code", "full_outer"), written)
+    columns = []
+    for name in ("top_carriers", "top_dest"):
+        column = KeyedTable(spark, f"{path}/{name}", ["code"])
+        columns.append(column.read() if column.exists() else spark.createDataFrame([], f"code string, {name} array<string>"))
+    return columns[0].join(columns[1], "code", "full_outer")
+
+
+def stream_airport_table(spark, feed: FeedInput, output: str, limits: RunLimits = RunLimits(False, "5 seconds"),
+                         airports: str | None = None) -> DataFrame:
+    """Both ranking streams at the same time, filling one airport table; returns the table.
+
+    Each stream has its own checkpoint under ``output``, the same as when it is started by itself.
+    """
+    airports = airports or f"{output}/airport"
+    jobs = (stream_airport_carrier_rankings, stream_airport_destination_rankings)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for done in [pool.submit(job, spark, feed, output, limits, airports=airports) for job in jobs]:
+            done.result()
+    return airport_table(spark, airports)
 
 
 def stream_airport_carrier_rankings(spark, feed: FeedInput, output: str,
@@ -359,6 +374,13 @@ SELECT origin, rank, dest, pct FROM (
 WHERE rank <= 10
 """
 
+_BEST = "SELECT origin AS code, list({of} ORDER BY rank) AS {name} FROM ({ranking}) GROUP BY origin"
+STREAM_AIRPORT_TABLE_SQL = f"""
+SELECT code, top_carriers, top_dest
+FROM ({_BEST.format(of='carrier', name='top_carriers', ranking=STREAM_AIRPORT_CARRIER_RANKINGS_SQL)})
+FULL JOIN ({_BEST.format(of='dest', name='top_dest', ranking=STREAM_AIRPORT_DESTINATION_RANKINGS_SQL)}) USING (code)
+"""
+
 STREAM_ROUTE_MEAN_DELAY_SQL = f"""
 SELECT origin, dest, (sum(trunc(arr_delay)::BIGINT)::BIGINT // count(*))::BIGINT AS mean
 FROM {_over_decoded('route')}
