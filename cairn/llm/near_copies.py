@@ -210,7 +210,8 @@ def tile_links(members: DataFrame, shingles: DataFrame, percent: int) -> DataFra
     columns = ["set_id", "of", "shingles"]
     asking = dealt.where(asks).select("hub", tile("asking").alias("i"), each("answering").alias("j"), F.lit(1).alias("asks"), *columns)
     answering = dealt.select("hub", each("asking").alias("i"), tile("answering").alias("j"), F.lit(0).alias("asks"), *columns)
-    return asking.union(answering).groupBy("hub", "i", "j").applyInArrow(tile_linker(percent), "src long, dst long")
+    met = asking.union(answering).repartition("hub", "i", "j")  # else all tiles of a hub would stay in one task
+    return met.groupBy("hub", "i", "j").applyInArrow(tile_linker(percent), "src long, dst long")
 
 
 def near_copies(docs: DataFrame, percent: int = 80, size: int = SHINGLE) -> DataFrame:
