@@ -22,12 +22,15 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cairn.plans import clocks, feed, flights, hosts, itineraries, links, ml, tables, telemetry, text
+from cairn.plans import clocks, feed, flights, forecast, hosts, itineraries, links, ml, publish, tables, telemetry, text
 from cairn.session import BATCH_DEFAULTS, STREAMING_DEFAULTS, build_session
 from cairn.sources.archives import ingest_archives
+from cairn.sources.flight_store import load_delivery
+from cairn.sources.records import LAYOUTS
 from cairn.sources.tables import read_table
 from cairn.streaming import feed as stream_feed
 from cairn.streaming import flights as stream_flights
+from cairn.streaming import routes as stream_routes
 from cairn.streaming import telemetry as stream_telemetry
 from cairn.streaming import words as stream_words
 from cairn.streaming.runner import RunLimits
@@ -86,6 +89,10 @@ BATCH_JOBS = {
     "host_bandwidth": telemetry.run_host_bandwidth,
     "switch_drops": telemetry.run_switch_drops,
     "tenant_bandwidth": telemetry.run_tenant_bandwidth,
+    "tenant_traffic": telemetry.run_tenant_traffic,
+    "switch_incidents": telemetry.run_switch_incidents,
+    "link_regions": links.run_link_regions,
+    "arrival_delay_forecast": forecast.run_arrival_delay_forecast,
 }
 
 # Jobs that write their own results under --output (key/value text, keyed tables, folders);
@@ -96,7 +103,7 @@ WRITES_ITSELF = {
     "flight_extract_parse", "keyed_upsert", "column_upsert", "result_file_roundtrip", "top_title_words",
     "top_linked_pages", "orphan_pages", "popularity_league", "connected_components", "shortest_paths", "page_rank",
     "kmeans_clusters", "random_forest_predict", "wide_column_put", "wide_column_scan", "top_title_word_stats",
-    "causal_relations",
+    "causal_relations", "link_regions", "arrival_delay_forecast",
 }
 
 # Job -> (topics, default trigger interval)
@@ -107,6 +114,7 @@ FEED_JOBS = {
     "stream_airport_destination_rankings": (stream_flights.stream_airport_destination_rankings, ["departure"], "5 seconds"),
     "stream_route_mean_delay": (stream_flights.stream_route_mean_delay, ["route"], "5 seconds"),
     "stream_weekday_on_time": (stream_flights.stream_weekday_on_time, ["leg"], "60 seconds"),
+    "stream_top_carriers_per_route": (stream_routes.stream_top_carriers_per_route, ["arrival"], "5 seconds"),
     "stream_best_legs": (stream_flights.stream_best_legs, ["leg"], "10 seconds"),
     "stream_itineraries": (stream_flights.stream_itineraries, ["leg"], "10 seconds"),
 }
@@ -140,6 +148,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--checkpoint", help="checkpoint folder (default: <output>/_checkpoint)")
     p.add_argument("--k", type=int, help="list length of ranking jobs")
     p.add_argument("--iterations", type=int, default=10, help="PageRank iterations")
+    p.add_argument("--source-page", type=int, default=1, help="page from which shortest_paths counts hops")
+    p.add_argument("--airports", help="shared airport table of the airport rankings (default: <output>/airport)")
     p.add_argument("--seed", default=text.SAMPLE_SEED, help="seed text of sampled_top_words")
     p.add_argument("--ports", help="data folder holding ports.parquet and hosts.parquet (bandwidth_monitor)")
     p.add_argument("--stop-words", help="data folder holding stop_words.parquet (word streams)")
@@ -160,6 +170,8 @@ def main(argv: list[str] | None = None) -> int:
             kwargs["n" if job in ("top_title_words", "top_title_word_stats", "top_linked_pages") else "k"] = args.k
         if job == "page_rank":
             kwargs["iterations"] = args.iterations
+        if job == "shortest_paths":
+            kwargs["source"] = args.source_page
         result = BATCH_JOBS[job](spark, args.input, args.output, **kwargs)
         if job not in WRITES_ITSELF:
             result.write.mode("errorifexists").parquet(args.output)
@@ -168,12 +180,22 @@ def main(argv: list[str] | None = None) -> int:
     elif job == "flight_archive_ingest":
         rows, rejects = ingest_archives(spark, args.input, args.columns.split(","), args.output)
         print(f"unreadable archives: {rejects.count()}, listed in {args.output}/rejects", file=sys.stderr)
+    elif job == "flight_store_refresh":
+        for reject in load_delivery(spark, args.input, args.output).toLocalIterator():
+            print(f"not loaded: {reject['archive']}: {reject['error']}", file=sys.stderr)
+    elif job == "flight_feed_publish":
+        topics = args.topics.split(",") if args.topics else list(LAYOUTS)
+        publish.run_flight_feed_publish(spark, args.input, args.output, topics, args.format)
+    elif job == "stream_airport_table":
+        feed_in = stream_flights.FeedInput(args.source, args.format, args.max_per_trigger)
+        stream_flights.stream_airport_table(spark, feed_in, args.output, _limits(args, "5 seconds"), args.airports)
     elif job in FEED_JOBS:
         fn, topics, interval = FEED_JOBS[job]
         if args.topics:
             topics = args.topics.split(",")
         feed_in = stream_flights.FeedInput(args.source, args.format, args.max_per_trigger, topics=tuple(topics))
-        fn(spark, feed_in, args.output, _limits(args, interval), checkpoint=args.checkpoint)
+        shared = {"airports": args.airports} if args.airports and job.startswith("stream_airport_") else {}
+        fn(spark, feed_in, args.output, _limits(args, interval), checkpoint=args.checkpoint, **shared)
     elif job == "flight_feed_decode":
         feed_in = stream_flights.FeedInput(args.source, args.format, args.max_per_trigger)
         topics = args.topics.split(",") if args.topics else None

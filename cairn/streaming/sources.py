@@ -37,7 +37,8 @@ def feed_stream(
 ) -> DataFrame:
     """Raw feed messages (topic, partition_id, offset_no, event_ts, msg_key, msg_value)."""
     if source_format == "kafka":
-        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", source)
+        # A first run reads each topic from its start; later ones go on from their checkpoint.
+        reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", source).option("startingOffsets", "earliest")
         reader = reader.option("subscribe", ",".join(topics)) if topics else reader.option("subscribePattern", ".*")
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)

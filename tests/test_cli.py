@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from cairn.cli import main
+from cairn.streaming.routes import carrier_lists
 from cairn.plans import flights as fl
 from tests.conftest import rows_of
 
@@ -49,3 +50,10 @@ def test_word_count_from_text_files(spark, tmp_path):
                  "--output", str(out)]) == 0
     lines = sorted("".join(p.read_text() for p in out.glob("part-*")).splitlines())
     assert lines == ["cat\t2", "hat\t1"]
+
+
+def test_publish_then_rank_routes(spark, small_dir, tmp_path):
+    feed, out = str(tmp_path / "feed"), str(tmp_path / "routes")
+    assert main(["flight_feed_publish", "--input", small_dir, "--output", feed, "--topics", "arrival"]) == 0
+    assert main(["stream_top_carriers_per_route", "--source", feed, "--output", out, "--available-now"]) == 0
+    assert carrier_lists(spark, out).count() > 100
