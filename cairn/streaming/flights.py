@@ -32,9 +32,9 @@ from cairn.functions.policies import rule
 from cairn.operators.aggregates import endpoint_counts
 from cairn.operators.ranking import ranked_list, top_k, top_k_per_group
 from cairn.plans.itineraries import AM_LEG_KEY, BEST_LEG_COLUMNS, LEG_KEY, PM_LEG_KEY, TRIP_KEY, pair_legs
-from cairn.sources.changelog import ChangeLog
 from cairn.sources.keyed import KeyedTable, last_per_key
-from cairn.sources.records import DECODED_FEED_SQL
+from cairn.sources.records import DECODED_FEED_SQL, decode_messages
+from cairn.streaming.batches import BatchTable
 from cairn.streaming.runner import RunLimits, run
 from cairn.streaming.sources import DEFAULT_MAX_LATENESS, decoded_stream, feed_stream
 
@@ -244,7 +244,10 @@ _TRIPS_SCHEMA = ("x string, y string, z string, x_dep_date date, x_dep_time int,
 
 
 def _best_leg_state(spark, feed: FeedInput) -> DataFrame:
-    legs = decoded(spark, feed, ["leg"]).where(
+    topics = list(feed.topics or ["leg"])
+    raw = feed_stream(spark, feed.source, topics, feed.source_format, feed.max_per_trigger, feed.glob)
+    # A message that is delivered again cannot change a minimum, so none is remembered.
+    legs = decode_messages(raw, topics).where(
         F.coalesce(F.col("cancelled") == 0.0, F.lit(False))
         & F.col("arr_delay").isNotNull()
         & F.col("dep_time").isNotNull()
@@ -257,17 +260,11 @@ def _best_leg_state(spark, feed: FeedInput) -> DataFrame:
     )
 
 
-def _schema(spark, ddl: str):
-    return spark.createDataFrame([], ddl).schema
-
-
-def _leg_logs(spark, output):
-    """Change logs of best legs, in folders by month: morning legs keyed by where they
+def _leg_tables(spark, output):
+    """Tables of best legs, in folders by month: morning legs keyed by where they
     land, afternoon legs by where they leave."""
-    schema = _schema(spark, _LEGS_SCHEMA)
-    by_month = {"leg_month": (F.trunc("flight_date", "month"), "date")}
-    am = ChangeLog(spark, f"{output}/legs_am", AM_LEG_KEY, schema, derived=by_month)
-    pm = ChangeLog(spark, f"{output}/legs_pm", PM_LEG_KEY, schema, derived=by_month)
+    am = BatchTable(spark, f"{output}/legs_am", AM_LEG_KEY, _LEGS_SCHEMA, month_of="flight_date")
+    pm = BatchTable(spark, f"{output}/legs_pm", PM_LEG_KEY, _LEGS_SCHEMA, month_of="flight_date")
     return am, pm
 
 
@@ -275,28 +272,28 @@ def stream_best_legs(spark, feed: FeedInput, output: str, limits: RunLimits = Ru
                      checkpoint: str | None = None) -> DataFrame:
     """Running best leg per (origin, dest, date, half-day), never replaced by a worse one.
 
-    Each batch appends the legs it improved to the morning or afternoon change log
-    (folders by month); the stored legs are the latest row per key.
+    Each batch appends the legs it improved to the morning or afternoon table
+    (folders by month); the stored legs are the newest row per key.
     """
-    am, pm = _leg_logs(spark, output)
+    am, pm = _leg_tables(spark, output)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        am.append(batch.where(F.col("day_part") == "AM").select(*BEST_LEG_COLUMNS), batch_id)
-        pm.append(batch.where(F.col("day_part") == "PM").select(*BEST_LEG_COLUMNS), batch_id)
+        am.write(batch.where(F.col("day_part") == "AM").select(*BEST_LEG_COLUMNS), batch_id)
+        pm.write(batch.where(F.col("day_part") == "PM").select(*BEST_LEG_COLUMNS), batch_id)
         batch.unpersist()
 
     run(_best_leg_state(spark, feed).writeStream.outputMode("update").foreachBatch(publish),
         _checkpoint(output, checkpoint), limits)
-    return am.current().unionByName(pm.current())
+    return am.read().unionByName(pm.read())
 
 
 def _partner_filter(df: DataFrame, shift: int) -> Column:
-    """A filter on the leg logs for the batch's leg dates shifted by ``shift`` days: the
+    """A filter on the leg tables for the batch's leg dates shifted by ``shift`` days: the
     month folders prune the read, the date list narrows it (a calendar-bounded list)."""
     dates = [r[0] for r in df.select(F.date_add("flight_date", shift)).distinct().collect()]
     months = sorted({d.replace(day=1) for d in dates})
-    return F.col("leg_month").isin(months) & F.col("flight_date").isin(dates)
+    return F.col("month").isin(months) & F.col("flight_date").isin(dates)
 
 
 def stream_itineraries(spark, feed: FeedInput, output: str, limits: RunLimits = RunLimits(False, "10 seconds"),
@@ -305,28 +302,27 @@ def stream_itineraries(spark, feed: FeedInput, output: str, limits: RunLimits =
 
     A batch appends its improved legs, then pairs improved morning legs with the stored
     afternoon legs ``gap_days`` later and improved afternoon legs with the stored morning
-    legs ``gap_days`` earlier - reading only those months and dates of the leg logs - and appends the
+    legs ``gap_days`` earlier - reading only those months and dates of the leg tables - and appends the
     resulting trips; a trip's latest row reflects the latest best of both its legs.
     """
-    am, pm = _leg_logs(spark, output)
-    trips = ChangeLog(spark, f"{output}/trips", TRIP_KEY, _schema(spark, _TRIPS_SCHEMA),
-                      derived={"trip_month": (F.trunc("x_dep_date", "month"), "date")})
+    am, pm = _leg_tables(spark, output)
+    trips = BatchTable(spark, f"{output}/trips", TRIP_KEY, _TRIPS_SCHEMA, month_of="x_dep_date")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         changed_am = batch.where(F.col("day_part") == "AM").select(*BEST_LEG_COLUMNS)
         changed_pm = batch.where(F.col("day_part") == "PM").select(*BEST_LEG_COLUMNS)
         # Store the legs first, so two legs of one trip that arrive in the same batch meet.
-        am.append(changed_am, batch_id)
-        pm.append(changed_pm, batch_id)
-        forward = pair_legs(changed_am, pm.current(_partner_filter(changed_am, gap_days)), gap_days, round_trips=True)
-        backward = pair_legs(am.current(_partner_filter(changed_pm, -gap_days)), changed_pm, gap_days, round_trips=True)
-        trips.append(last_per_key(forward.unionByName(backward), TRIP_KEY), batch_id)
+        am.write(changed_am, batch_id)
+        pm.write(changed_pm, batch_id)
+        forward = pair_legs(changed_am, pm.read(_partner_filter(changed_am, gap_days)), gap_days, round_trips=True)
+        backward = pair_legs(am.read(_partner_filter(changed_pm, -gap_days)), changed_pm, gap_days, round_trips=True)
+        trips.write(last_per_key(forward.unionByName(backward), TRIP_KEY), batch_id)
         batch.unpersist()
 
     run(_best_leg_state(spark, feed).writeStream.outputMode("update").foreachBatch(publish),
         _checkpoint(output, checkpoint), limits)
-    return trips.current()
+    return trips.read()
 
 
 # ----------------------------------------------------------------------------------

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from cairn.functions.codes import present
-from cairn.sources import fs
 from cairn.sources.records import DECODED_ARRIVALS_SQL, message_rejects
+from cairn.streaming.batches import BatchTable
 from cairn.streaming.flights import FeedInput, decoded
 from cairn.streaming.runner import RunLimits, run_many
 from cairn.streaming.sources import feed_stream, unique_messages
@@ -43,11 +43,7 @@ def ranked_carriers(k: int):
 
 def carrier_lists(spark: SparkSession, output: str) -> DataFrame:
     """(origin, dest, carriers, pcts): the present list of every route, best carrier first."""
-    if not any(name.startswith("batch=") for name in fs.list_children(spark, f"{output}/routes")):
-        return spark.createDataFrame([], LISTS)
-    written = spark.read.schema(f"{LISTS}, batch long").option("basePath", f"{output}/routes").parquet(f"{output}/routes")
-    newest = F.max_by(F.struct("carriers", "pcts"), "batch").alias("best")
-    return written.groupBy("origin", "dest").agg(newest).select("origin", "dest", "best.*")
+    return BatchTable(spark, f"{output}/routes", ["origin", "dest"], LISTS).read()
 
 
 def stream_top_carriers_per_route(spark: SparkSession, feed: FeedInput, output: str, limits: RunLimits = RunLimits(False, "5 seconds"),
@@ -62,14 +58,13 @@ def stream_top_carriers_per_route(spark: SparkSession, feed: FeedInput, output:
     lists = arrivals.select("origin", "dest", "carrier", on_time).groupBy("origin", "dest").applyInPandasWithState(
         ranked_carriers(k), LISTS, "carriers array<string>, flights array<long>, hits array<long>", "append", GroupStateTimeout.NoTimeout)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/routes/batch={batch_id}")
+    table = BatchTable(spark, f"{output}/routes", ["origin", "dest"], LISTS)
 
     topics = list(feed.topics or [TOPIC])
     raw = feed_stream(spark, feed.source, topics, feed.source_format, feed.max_per_trigger, feed.glob)
     rejects = message_rejects(unique_messages(raw, feed.max_lateness))
     checkpoint = checkpoint or f"{output}/_checkpoint"
-    run_many([(lists.writeStream.outputMode("append").foreachBatch(publish), f"{checkpoint}/routes"),
+    run_many([(lists.writeStream.outputMode("append").foreachBatch(table.write), f"{checkpoint}/routes"),
               (rejects.writeStream.format("parquet").option("path", f"{output}/quarantine"), f"{checkpoint}/quarantine")], limits)
     best = carrier_lists(spark, output).select("origin", "dest", F.posexplode(F.arrays_zip("carriers", "pcts")).alias("at", "best"))
     return best.select("origin", "dest", (F.col("at") + 1).alias("rank"), F.col("best.carriers").alias("carrier"), F.col("best.pcts").alias("pct"))

@@ -8,12 +8,12 @@ counted once, also when its copy arrives in a later batch.
 
 State lives in keyed tables written from ``foreachBatch``:
 
-* ``_progress``: a change log of the newest poll time after each batch id, so a
+* ``_progress``: the newest poll time after each batch id, so a
   replayed batch sees exactly the threshold it saw the first time;
 * ``_open_reports``: the counted reports (copies included) whose windows can still
   change (within twice the lateness of the newest poll), used to recompute the
   windows a batch touches, counting each poll once;
-* ``hosts``, ``switch_drops``, ``tenants``: change logs of the roll-ups per
+* ``hosts``, ``switch_drops``, ``tenants``: the roll-ups per
   5-second tumbling window aligned to the epoch; each batch appends the windows it
   touched, and the latest row per window and key is the roll-up.
 
@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 
 from cairn.operators.positions import with_earlier_max
 from cairn.plans.telemetry import POLL_ID, TENANT_BANDWIDTH_SQL, host_ports, host_vlans
-from cairn.sources.changelog import ChangeLog
 from cairn.sources.keyed import KeyedTable
+from cairn.streaming.batches import BatchTable
 from cairn.streaming.runner import RunLimits, run
 from cairn.streaming.sources import port_stats_stream
 
@@ -59,19 +59,19 @@ def rollups(reports: DataFrame, ports: DataFrame, hosts: DataFrame) -> tuple[Dat
     return per_host, drops, tenants
 
 
-def _output_logs(spark: SparkSession, output: str, ports: DataFrame, hosts: DataFrame, report_schema) -> dict:
+def _outputs(spark: SparkSession, output: str, ports: DataFrame, hosts: DataFrame, report_schema) -> dict:
     empty = rollups(spark.createDataFrame([], report_schema), ports, hosts)
     return {
-        "hosts": ChangeLog(spark, f"{output}/hosts", ["window_start", "host"], empty[0].schema),
-        "switch_drops": ChangeLog(spark, f"{output}/switch_drops", ["window_start", "switch"], empty[1].schema),
-        "tenants": ChangeLog(spark, f"{output}/tenants", ["window_start", "vlan"], empty[2].schema),
+        "hosts": BatchTable(spark, f"{output}/hosts", ["window_start", "host"], empty[0].schema),
+        "switch_drops": BatchTable(spark, f"{output}/switch_drops", ["window_start", "switch"], empty[1].schema),
+        "tenants": BatchTable(spark, f"{output}/tenants", ["window_start", "vlan"], empty[2].schema),
     }
 
 
 def monitor_outputs(spark: SparkSession, output: str, ports: DataFrame, hosts: DataFrame) -> dict[str, DataFrame]:
     """The monitor's current tables: ``hosts``, ``switch_drops`` and ``tenants``."""
     schema = spark.createDataFrame([], _REPORT_DDL).schema
-    return {name: log.current() for name, log in _output_logs(spark, output, ports, hosts, schema).items()}
+    return {name: table.read() for name, table in _outputs(spark, output, ports, hosts, schema).items()}
 
 
 _REPORT_DDL = ("ts timestamp, switch string, port_no int, tx_bytes bigint, rx_bytes bigint, tx_dropped bigint, "
@@ -89,17 +89,16 @@ def stream_bandwidth_monitor(spark: SparkSession, source: str, ports: DataFrame,
     """
     lateness = F.expr(f"INTERVAL {allowed_lateness}")
     horizon = F.expr(f"INTERVAL {allowed_lateness}") * 2
-    progress = ChangeLog(spark, f"{output}/_progress", ["batch_id"],
-                         spark.createDataFrame([], "batch_id bigint, max_ts timestamp").schema)
+    progress = BatchTable(spark, f"{output}/_progress", ["batch_id"], "batch_id bigint, max_ts timestamp")
     # Copies of a poll are all kept (keyed with their arrival time); the roll-up counts a poll
     # once, taking each counter's non-NULL value from any copy.
     open_reports = KeyedTable(spark, f"{output}/_open_reports", [*POLL_ID, "received_at"])
     raw = port_stats_stream(spark, source, max_files_per_trigger, glob)
     open_reports.create_if_absent(raw.select(*REPORT_COLUMNS).schema)
-    tables = _output_logs(spark, output, ports, hosts, raw.select(*REPORT_COLUMNS).schema)
+    tables = _outputs(spark, output, ports, hosts, raw.select(*REPORT_COLUMNS).schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        prev_max = progress.current(before_batch=batch_id).agg(F.max("max_ts")).first()[0]
+        prev_max = progress.read(before=batch_id).agg(F.max("max_ts")).first()[0]
         rows = with_earlier_max(batch.select(*REPORT_COLUMNS), "ts", "_seen", "received_at", *POLL_ID)
         if prev_max is not None:
             rows = rows.withColumn("_seen", F.greatest("_seen", F.lit(prev_max).cast("timestamp")))
@@ -110,15 +109,15 @@ def stream_bandwidth_monitor(spark: SparkSession, source: str, ports: DataFrame,
         touched = kept.select(_window_start().alias("window_start")).distinct()
         current = stored.withColumn("window_start", _window_start()).join(touched, "window_start", "left_semi")
         for table, df in zip(tables.values(), rollups(current.drop("window_start"), ports, hosts)):
-            table.append(df, batch_id)
+            table.write(df, batch_id)
         if prev_max is not None:
             # Counted from the newest poll before this batch, so that a replay of it finds the same reports.
             open_reports.replace(open_reports.read().where(F.col("ts") >= F.lit(prev_max).cast("timestamp") - horizon))
-        progress.append(spark.createDataFrame([(batch_id, new_max)], "batch_id bigint, max_ts timestamp"), batch_id)
+        progress.write(spark.createDataFrame([(batch_id, new_max)], "batch_id bigint, max_ts timestamp"), batch_id)
         kept.unpersist()
 
     run(raw.writeStream.foreachBatch(publish), checkpoint or f"{output}/_checkpoint", limits)
-    return tables["tenants"].current()
+    return tables["tenants"].read()
 
 
 # Expected-result SQL (DuckDB) over views ``port_stats``, ``ports`` and ``hosts``: polls sit on 5 s

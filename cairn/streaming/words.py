@@ -1,8 +1,7 @@
 """Running word counts over lines read as a stream of text files.
 
 Counts are streaming state updated once per batch (update mode); each batch
-appends the words it changed to a change log, whose latest row per word is the
-count. The running top-n is exact and incremental:
+writes the words it changed, and a word's newest row is its count. The running top-n is exact and incremental:
 counts only grow, so a word that did not change in a batch can only enter the
 top-n if it was already there - the new top-n is the best n among the previous
 top-n and the words this batch changed, never a scan of the whole vocabulary.
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from cairn.functions.text import sentence_token_array
 from cairn.operators.ranking import top_k
 from cairn.plans.text import stop_list
-from cairn.sources.changelog import ChangeLog
 from cairn.sources.keyed import KeyedTable
+from cairn.streaming.batches import BatchTable
 from cairn.streaming.runner import RunLimits, run
 from cairn.streaming.sources import line_stream
 
@@ -49,13 +48,13 @@ def stream_word_count(spark: SparkSession, source: str, output: str, stop_words:
                       checkpoint: str | None = None) -> DataFrame:
     """Running word counts (case kept); with ``stop_words``, lower-cased and stop words removed."""
     counts = _counts(line_stream(spark, source, max_files_per_trigger), stop_words)
-    log = ChangeLog(spark, f"{output}/counts", ["word"], spark.createDataFrame([], "word string, n bigint").schema)
+    table = BatchTable(spark, f"{output}/counts", ["word"], "word string, n bigint")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
+        table.write(batch, batch_id)
 
     run(counts.writeStream.outputMode("update").foreachBatch(publish), checkpoint or f"{output}/_checkpoint", limits)
-    return log.current()
+    return table.read()
 
 
 def stream_top_words(spark: SparkSession, source: str, output: str, stop_words: DataFrame, n: int = 10,

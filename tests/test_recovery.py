@@ -8,9 +8,9 @@ import zipfile
 import pytest
 
 from cairn.sources.archives import ingest_archives
-from cairn.sources.changelog import ChangeLog
 from cairn.session import scratch_path
 from cairn.streaming import flights as sf
+from cairn.streaming.batches import BatchTable
 from cairn.streaming.runner import RunLimits
 from cairn.streaming.telemetry import _REPORT_DDL, monitor_outputs, stream_bandwidth_monitor
 from tests.conftest import rows_of
@@ -63,16 +63,16 @@ def test_monitor_replays_a_batch_that_failed(spark, monkeypatch, failing_write):
     hosts = spark.createDataFrame([("h1", [100], "m1"), ("h2", [100], "m2")], "host string, vlans array<int>, mac string")
     out = scratch_path(spark, "monitor")
     start = lambda: stream_bandwidth_monitor(spark, f"{source}/part-*", ports, hosts, out, limits=RunLimits(available_now=True))
-    append, calls = ChangeLog.append, []
+    write, calls = BatchTable.write, []
 
     def broken(self, df, batch_id):
         if batch_id == 1:
             calls.append(self.path)
             if len(calls) == failing_write:
                 raise OSError("made-up failure")
-        return append(self, df, batch_id)
+        return write(self, df, batch_id)
 
-    monkeypatch.setattr(ChangeLog, "append", broken)
+    monkeypatch.setattr(BatchTable, "write", broken)
     with pytest.raises(Exception):
         start()
     got = {(r["window_start"].minute, r["vlan"]): r["tx_bytes"] for r in start().collect()}

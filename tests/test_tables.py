@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -14,6 +15,7 @@ from cairn.plans import tables as tb
 from cairn.sources.keyed import KeyedTable, lookup
 from cairn.sources.kvtext import read_kv_text, write_kv_text
 from cairn.sources.widecolumn import put_cells, scan_column
+from cairn.streaming.batches import BatchTable
 from tests.conftest import duck_rows, rows_of
 
 
@@ -101,19 +103,23 @@ def test_keyed_upsert_and_column_upsert_match_expected_sql(spark, data_dirs):
         assert rows_of(tb.run_column_upsert(spark, d)) == duck_rows(tb.COLUMN_UPSERT_SQL, fl)
 
 
-def test_change_log_latest_row_wins_replays_are_harmless_and_filters_prune(spark):
-    from cairn.sources.changelog import ChangeLog
-
-    schema = spark.createDataFrame([], "k string, d date, v int").schema
-    log = ChangeLog(spark, fresh(spark, "log"), ["k", "d"], schema, ["d"])
-    d1, d2 = dt.date(2008, 1, 1), dt.date(2008, 1, 2)
-    assert log.current().count() == 0
-    log.append(spark.createDataFrame([("a", d1, 1), ("b", d2, 1)], schema), 0)
-    log.append(spark.createDataFrame([("a", d1, 2)], schema), 1)
-    log.append(spark.createDataFrame([("a", d1, 2)], schema), 1)
-    assert rows_of(log.current()) == [("a", d1, 2), ("b", d2, 1)]
-    assert rows_of(log.current(F.col("d") == d2)) == [("b", d2, 1)]
-    assert rows_of(log.current(before_batch=1)) == [("a", d1, 1), ("b", d2, 1)]
+@pytest.mark.parametrize("month_of", [None, "d"])
+def test_newest_batch_wins_repeats_are_harmless_and_filters_prune(spark, month_of):
+    schema = "k string, d date, v int"
+    table = BatchTable(spark, fresh(spark, "batches"), ["k", "d"], schema, month_of)
+    d1, d2 = dt.date(2008, 1, 1), dt.date(2008, 2, 2)
+    assert table.read().count() == 0
+    table.write(spark.createDataFrame([("a", d1, 1), ("b", d2, 1)], schema), 0)
+    for _ in range(2):
+        table.write(spark.createDataFrame([("a", d1, None)], schema), 1)
+    table.write(spark.createDataFrame([], schema), 2)
+    assert rows_of(table.read()) == [("a", d1, None), ("b", d2, 1)]
+    assert rows_of(table.read(F.col("d") == d2)) == [("b", d2, 1)]
+    assert rows_of(table.read(before=1)) == [("a", d1, 1), ("b", d2, 1)]
+    if month_of:
+        filtered = table.read(F.col("month") == dt.date(2008, 2, 1))
+        assert rows_of(filtered) == [("b", d2, 1)]
+        assert "PartitionFilters: [isnotnull(month" in filtered._jdf.queryExecution().toString()
 
 
 def test_airport_profile_writers_own_their_columns(spark, small_dir):
@@ -128,22 +134,3 @@ def test_airport_profile_writers_own_their_columns(spark, small_dir):
     assert again.count() > 0
     after = KeyedTable(spark, path, ["code"]).read()
     assert rows_of(after.select("code", "popularity", "top_dest")) == before
-
-
-def test_change_log_compaction_keeps_the_same_table(spark):
-    from cairn.sources.changelog import ChangeLog
-
-    schema = spark.createDataFrame([], "k string, d date, v int").schema
-    derived = {"m": (F.trunc("d", "month"), "date")}
-    log = ChangeLog(spark, fresh(spark, "compact"), ["k"], schema, derived=derived)
-    d1 = dt.date(2008, 1, 5)
-    for b in range(4):
-        log.append(spark.createDataFrame([("a", d1, b), (f"k{b}", d1, b)], schema), b)
-    before = rows_of(log.current())
-    log.compact(2)
-    log.compact(2)
-    assert rows_of(log.current()) == before
-    log.append(spark.createDataFrame([("a", d1, 9)], schema), 4)
-    assert ("a", d1, 9) in rows_of(log.current())
-    assert rows_of(log.current(before_batch=2)) == [("a", d1, 1), ("k0", d1, 0), ("k1", d1, 1)]
-    assert rows_of(log.current(F.col("m") == dt.date(2008, 1, 1))) == rows_of(log.current())
