@@ -22,7 +22,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from cairn.plans import clocks, feed, flights, forecast, hosts, itineraries, links, ml, publish, tables, telemetry, text
+from cairn.plans import (
+    clocks, delay_report, feed, flights, forecast, hosts, itineraries, links, ml, publish, tables, telemetry, text,
+)
 from cairn.session import BATCH_DEFAULTS, STREAMING_DEFAULTS, build_session
 from cairn.sources.archives import ingest_archives
 from cairn.sources.flight_store import load_delivery
@@ -90,6 +92,7 @@ BATCH_JOBS = {
     "switch_drops": telemetry.run_switch_drops,
     "tenant_bandwidth": telemetry.run_tenant_bandwidth,
     "tenant_traffic": telemetry.run_tenant_traffic,
+    "delay_report": delay_report.run_delay_report,
     "switch_incidents": telemetry.run_switch_incidents,
     "link_regions": links.run_link_regions,
     "arrival_delay_forecast": forecast.run_arrival_delay_forecast,
