@@ -23,8 +23,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from cairn.plans import (
-    clocks, delay_report, feed, flights, forecast, hosts, itineraries, links, ml, publish, tables, telemetry, text,
+    clocks, delay_report, feed, flights, forecast, hosts, itineraries, links, ml, publish, search, tables,
+    telemetry, text,
 )
+from cairn.plans.airport_refresh import refresh_airports
 from cairn.session import BATCH_DEFAULTS, STREAMING_DEFAULTS, build_session
 from cairn.sources.archives import ingest_archives
 from cairn.sources.flight_store import load_delivery
@@ -34,6 +36,7 @@ from cairn.streaming import feed as stream_feed
 from cairn.streaming import flights as stream_flights
 from cairn.streaming import routes as stream_routes
 from cairn.streaming import telemetry as stream_telemetry
+from cairn.streaming import watch as stream_watch
 from cairn.streaming import words as stream_words
 from cairn.streaming.runner import RunLimits
 
@@ -95,6 +98,8 @@ BATCH_JOBS = {
     "delay_report": delay_report.run_delay_report,
     "switch_incidents": telemetry.run_switch_incidents,
     "link_regions": links.run_link_regions,
+    "related_pages": links.run_related_pages,
+    "title_search_index": search.run_title_index,
     "arrival_delay_forecast": forecast.run_arrival_delay_forecast,
 }
 
@@ -106,7 +111,7 @@ WRITES_ITSELF = {
     "flight_extract_parse", "keyed_upsert", "column_upsert", "result_file_roundtrip", "top_title_words",
     "top_linked_pages", "orphan_pages", "popularity_league", "connected_components", "shortest_paths", "page_rank",
     "kmeans_clusters", "random_forest_predict", "wide_column_put", "wide_column_scan", "top_title_word_stats",
-    "causal_relations", "link_regions", "arrival_delay_forecast",
+    "causal_relations", "link_regions", "arrival_delay_forecast", "title_search_index",
 }
 
 # Job -> (topics, default trigger interval)
@@ -153,6 +158,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--iterations", type=int, default=10, help="PageRank iterations")
     p.add_argument("--source-page", type=int, default=1, help="page from which shortest_paths counts hops")
     p.add_argument("--airports", help="shared airport table of the airport rankings (default: <output>/airport)")
+    p.add_argument("--store", help="flight store that airport_table_refresh loads a delivery into")
+    p.add_argument("--words", help="words that title_search looks for in the index --input")
+    p.add_argument("--phrase", action="store_true", help="find only titles in which the words follow each other")
     p.add_argument("--seed", default=text.SAMPLE_SEED, help="seed text of sampled_top_words")
     p.add_argument("--ports", help="data folder holding ports.parquet and hosts.parquet (bandwidth_monitor)")
     p.add_argument("--stop-words", help="data folder holding stop_words.parquet (word streams)")
@@ -186,12 +194,23 @@ def main(argv: list[str] | None = None) -> int:
     elif job == "flight_store_refresh":
         for reject in load_delivery(spark, args.input, args.output).toLocalIterator():
             print(f"not loaded: {reject['archive']}: {reject['error']}", file=sys.stderr)
+    elif job == "airport_table_refresh":
+        for reject in refresh_airports(spark, args.input, args.store, args.output).toLocalIterator():
+            print(f"not loaded: {reject['archive']}: {reject['error']}", file=sys.stderr)
+    elif job == "title_search":
+        find = search.titles_with_phrase if args.phrase else search.titles_with_words
+        find(spark, args.input, args.words).write.mode("errorifexists").parquet(args.output)
     elif job == "flight_feed_publish":
         topics = args.topics.split(",") if args.topics else list(LAYOUTS)
         publish.run_flight_feed_publish(spark, args.input, args.output, topics, args.format)
     elif job == "stream_airport_table":
         feed_in = stream_flights.FeedInput(args.source, args.format, args.max_per_trigger)
         stream_flights.stream_airport_table(spark, feed_in, args.output, _limits(args, "5 seconds"), args.airports)
+    elif job == "stream_airport_watch":
+        topics = tuple(args.topics.split(",")) if args.topics else None
+        feed_in = stream_flights.FeedInput(args.source, args.format, args.max_per_trigger, topics=topics)
+        past = read_table(spark, args.input, "flights", ["dest", "arr_delay", "cancelled"])
+        stream_watch.stream_airport_watch(spark, feed_in, args.output, past, _limits(args, "5 seconds"), checkpoint=args.checkpoint)
     elif job in FEED_JOBS:
         fn, topics, interval = FEED_JOBS[job]
         if args.topics:
