@@ -1,93 +1,50 @@
-"""Approximate semi-join through a Bloom filter, with an exact fallback.
+"""Approximate semi-join through a Bloom filter that is a table of its own.
 
-The filter is sized from the distinct build-key count for a target false-positive
-rate and its bits are aggregated on the executors (one row per 64-bit word); only
-the words reach the driver. The k double-hashed probe positions are JVM
-expressions. The bit test runs inside the probe's scan stage, so the large probe
-side is filtered without a shuffle:
-
-* small filters (up to ``literal_words`` words) are tested as a constant array
-  inside whole-stage code generation;
-* larger ones are shipped once per executor as a broadcast variable and tested by
-  a vectorised pandas UDF over Arrow batches;
-* above ``max_words`` the filter would not be small any more, and the job uses an
-  exact left-semi join instead (no false positives at all).
+All bits of a key lie in one block of 1,024, so the filter is a distributed table of blocks, about a fourth of the
+size of the keys, and a row is tested with a single join on its block's number. The planner broadcasts the table
+when it is small and shuffles both sides when it is not; the result is the same.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.operators.graph import bit_test, word_array
+BLOCK_BITS = 1024
+WORD_BITS = 64
+#: Bits that a key sets, each chosen by 10 bits of one hash.
+KEY_BITS = 6
 
 
-def bloom_parameters(n: int, fpp: float) -> tuple[int, int]:
-    """(m bits, k hashes) for n keys at false-positive rate ``fpp``."""
-    n = max(n, 1)
-    m = max(64, int(math.ceil(-n * math.log(fpp) / (math.log(2) ** 2))))
-    m = int(math.ceil(m / 64) * 64)
-    k = max(1, int(round(m / n * math.log(2))))
-    return m, k
+def _block(key: str, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks))
 
 
-def _positions(col, m: int, k: int):
-    h1 = F.pmod(F.xxhash64(col), F.lit(m))
-    h2 = F.pmod(F.hash(col).cast("long"), F.lit(m))
-    return [F.pmod(h1 + F.lit(i) * h2, F.lit(m)) for i in range(k)]
+def _positions(key: str) -> list[Column]:
+    """The places of a key's bits in its block."""
+    bits = F.xxhash64(key, F.lit(1))
+    return [F.shiftrightunsigned(bits, 10 * i).bitwiseAND(F.lit(BLOCK_BITS - 1)).cast("int") for i in range(KEY_BITS)]
 
 
-def _bits_test_udf(broadcast_words):
-    @F.pandas_udf("boolean")
-    def all_bits_set(*positions: pd.Series) -> pd.Series:
-        words = broadcast_words.value
-        ok = np.ones(len(positions[0]), dtype=bool)
-        for p in positions:
-            pos = p.to_numpy(dtype=np.int64)
-            ok &= ((words[pos >> 6] >> (pos & 63).astype(np.uint64)) & np.uint64(1)).astype(bool)
-        return pd.Series(ok)
+def bloom_filter(keys: DataFrame, key: str, blocks: int) -> DataFrame:
+    """(block, words): the bits of every block that a key falls into, as 64-bit words."""
+    bits = keys.select(_block(key, blocks).alias("block"), F.explode(F.array(*_positions(key))).alias("at"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("at") % WORD_BITS)
+    of_word = lambda i: F.bit_or(F.when(F.floor(F.col("at") / WORD_BITS) == i, bit).otherwise(F.lit(0).cast("long")))
+    return bits.groupBy("block").agg(F.array(*[of_word(i) for i in range(BLOCK_BITS // WORD_BITS)]).alias("words"))
 
-    return all_bits_set
 
+def bloom_semi_join(probe: DataFrame, probe_col: str, build: DataFrame, build_col: str, bits_per_key: int = 16) -> DataFrame:
+    """Rows of `probe` whose key may be among the keys of `build`.
 
-def bloom_semi_join(
-    probe: DataFrame,
-    probe_col: str,
-    build: DataFrame,
-    build_col: str,
-    fpp: float = 0.005,
-    literal_words: int = 1024,
-    max_words: int = 1 << 22,
-) -> DataFrame:
-    """Probe rows whose key may be in the build keys: no false negatives, ~``fpp`` false positives."""
-    keys = build.select(F.col(build_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-    n = keys.count()
-    m, k = bloom_parameters(n, fpp)
-    if m // 64 > max_words:
-        return probe.join(keys, probe[probe_col] == keys["_k"], "left_semi")
-    pos = F.explode(F.array(*_positions(F.col("_k"), m, k))).alias("pos")
-    rows = (
-        keys.select(pos)
-        .groupBy((F.col("pos") / 64).cast("long").alias("word"))
-        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("pos") % 64).cast("int"))).alias("bits"))
-        .collect()
-    )
-    words = [0] * (m // 64)
-    for r in rows:
-        words[r["word"]] = r["bits"]
-    present = F.col(probe_col).isNotNull()
-    if len(words) <= literal_words:
-        arr = word_array(words)
-        cond = None
-        for p in _positions(F.col(probe_col), m, k):
-            t = bit_test(arr, p)
-            cond = t if cond is None else cond & t
-        return probe.where(present & cond)
-    shipped = probe.sparkSession.sparkContext.broadcast(np.array(words, dtype=np.int64).view(np.uint64))
-    test = _bits_test_udf(shipped)
-    staged = probe.where(present).select("*", *[p.alias(f"_p{i}") for i, p in enumerate(_positions(F.col(probe_col), m, k))])
-    return staged.where(test(*[F.col(f"_p{i}") for i in range(k)])).select(*probe.columns)
+    Every row with such a key is kept; of the others about 1 in 1,000 with 16 bits for each key. NULL keys match
+    nothing.
+    """
+    keys = build.select(F.col(build_col).alias("key")).where("key IS NOT NULL").distinct()
+    blocks = -(-max(keys.count(), 1) * bits_per_key // BLOCK_BITS)
+    words = bloom_filter(keys, "key", blocks)
+    is_set = lambda at: F.call_function("shiftright", F.get("words", F.floor(at / WORD_BITS).cast("int")), at % WORD_BITS).bitwiseAND(F.lit(1)) == 1
+    match = F.col("block") == _block(probe_col, blocks)
+    for at in _positions(probe_col):
+        match &= is_set(at)
+    return probe.where(F.col(probe_col).isNotNull()).join(words, match, "left_semi")

@@ -81,6 +81,9 @@ def top_word_stats(top: DataFrame, n: int = 10) -> DataFrame:
     return base.select("mean", "sum", "min", "max", var.alias("var"))
 
 
+MAX_SENT_DRAWS = 1_000_000
+
+
 def normalise_seed(seed: str) -> str:
     return seed.strip().lower()
 
@@ -89,13 +92,12 @@ def seeded_sample(titles: DataFrame, seed: str, n: int = 10000, id_col: str = "t
     """(draw, title_id, title): exactly n draws with replacement, reproducible from ``seed``.
 
     Draw j takes the title at 0-based position h mod N in ascending ``id_col`` order,
-    where h is the first 15 hex digits of md5(seed + ':' + j). The draws are a
-    ``range`` of n rows - a size known to the planner - joined to the positioned
-    titles on the position.
+    where h is the first 15 hex digits of md5(seed + ':' + j). Only the ids, which must be
+    unique, are put in order; the texts are then read for the drawn ids.
     """
     spark = titles.sparkSession
     seed = normalise_seed(seed)
-    positioned = with_positions(titles, id_col, "pos")
+    positioned = with_positions(titles.select(id_col), id_col, "pos")
     total = positioned.count()
     if total == 0:
         return spark.createDataFrame([], "draw int, title_id bigint, title string")
@@ -103,7 +105,9 @@ def seeded_sample(titles: DataFrame, seed: str, n: int = 10000, id_col: str = "t
         "long"
     )
     draws = spark.range(n).select(F.col("id").cast("int").alias("draw"), F.pmod(h, F.lit(total)).alias("pos"))
-    return draws.join(positioned, "pos").select("draw", id_col, "title")
+    drawn = draws.join(positioned, "pos").select("draw", id_col)
+    # A row for each draw: small enough to send to every task unless very many are asked for.
+    return titles.join(F.broadcast(drawn) if n <= MAX_SENT_DRAWS else drawn, id_col).select("draw", id_col, "title")
 
 
 def sampled_top_words(titles: DataFrame, stop_words: DataFrame, seed: str, n: int = 10000, k: int = 20) -> DataFrame:

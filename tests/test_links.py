@@ -164,17 +164,15 @@ def test_league_rank_fixture(spark):
     assert got == {1: 0, 2: 1, 3: 1, 4: 3}
 
 
-def test_bloom_semi_join_vectorised_tier(spark, small_dir):
+def test_bloom_semi_join_of_many_keys_and_none(spark):
     from cairn.operators.bloom import bloom_semi_join
 
-    edges = lk.run_link_graph_parse(spark, small_dir)
-    kept = bloom_semi_join(edges.select("src", "dst"), "src", edges, "dst", literal_words=0)
-    targets = edges.where(F.col("dst").isNotNull()).select(F.col("dst").alias("src")).distinct()
-    truth = edges.join(targets, "src", "left_semi").select("src", "dst")
-    assert truth.exceptAll(kept).count() == 0
-    assert kept.exceptAll(truth).count() <= 0.01 * max(edges.count() - truth.count(), 1)
-    exact = bloom_semi_join(edges.select("src", "dst"), "src", edges, "dst", max_words=0)
-    assert rows_of(exact) == rows_of(truth)
+    keys = spark.range(0, 200_000, 2).withColumnRenamed("id", "key").union(spark.sql("SELECT CAST(NULL AS BIGINT)"))
+    probe = spark.range(-1, 200_000).select(F.when(F.col("id") >= 0, F.col("id")).alias("id"))
+    kept = bloom_semi_join(probe, "id", keys, "key").select("id", (F.col("id") % 2).alias("odd"))
+    counts = dict(kept.groupBy("odd").count().collect())
+    assert counts[0] == 100_000 and counts[1] <= 300
+    assert bloom_semi_join(probe, "id", keys.limit(0), "key").isEmpty()
 
 
 def test_hot_source_is_salted_and_results_do_not_change(spark):
