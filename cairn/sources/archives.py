@@ -3,7 +3,7 @@
 Archives are listed with the ``binaryFile`` source (recursive, ``*.zip`` only)
 selecting only path and length, so Spark does not load their bytes; each archive
 is one row and archives are spread over tasks. A zip archive cannot be split, so
-one archive is the unit of parallelism. Inside a task, ``mapInPandas`` opens each
+one archive is the unit of parallelism. Inside a task, ``mapInArrow`` opens each
 archive as a seekable stream through ``pyarrow.fs`` (local, HDFS or object
 stores), checks every member's CRC first - so a corrupt archive contributes no
 rows at all - then reads every member whose name contains ``.csv`` with the header
@@ -24,7 +24,7 @@ import zlib
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,20 +44,18 @@ def snake_case(name: str) -> str:
 def _reader(columns: Sequence[str]):
     out_cols = [snake_case(c) for c in columns]
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         csv.field_size_limit(sys.maxsize)
 
-        def frame(rows, status, path, member, error):
-            data = {c: [r[i] for r in rows] for i, c in enumerate(out_cols)}
+        def frame(rows, idx, status, path, member, error):
             n = len(rows) if rows else 1
-            if not rows:
-                data = {c: [None] for c in out_cols}
-            return pd.DataFrame(
-                {"status": [status] * n, "archive": [path] * n, "member": [member] * n, "error": [error] * n, **data}
-            )
+            text = lambda value: pa.array([value] * n, pa.string())
+            data = [pa.array([r[i] if i < len(r) else None for r in rows], pa.string()) for i in idx] if rows else [text(None)] * len(out_cols)
+            return pa.RecordBatch.from_arrays([text(status), text(path), text(member), text(error), *data],
+                                              ["status", "archive", "member", "error", *out_cols])
 
         for batch in batches:
-            for path in batch["path"]:
+            for path in batch.column("path").to_pylist():
                 raw = _open(path)  # a store that cannot be reached fails the job
                 try:
                     with raw, zipfile.ZipFile(raw) as zf:
@@ -77,14 +75,14 @@ def _reader(columns: Sequence[str]):
                                 for rec in rd:
                                     if not rec:
                                         continue
-                                    rows.append([rec[i] if i < len(rec) else None for i in idx])
+                                    rows.append(rec)
                                     if len(rows) >= CHUNK_ROWS:
-                                        yield frame(rows, "row", path, member, None)
+                                        yield frame(rows, idx, "row", path, member, None)
                                         rows = []
                                 if rows:
-                                    yield frame(rows, "row", path, member, None)
+                                    yield frame(rows, idx, "row", path, member, None)
                 except UNREADABLE as exc:
-                    yield frame([], "reject", path, None, f"{type(exc).__name__}: {exc}")
+                    yield frame([], [], "reject", path, None, f"{type(exc).__name__}: {exc}")
 
     return read, out_cols
 
@@ -112,7 +110,7 @@ def read_archives(spark: SparkSession, root: str, columns: Sequence[str]) -> Dat
         .select("path")
     )
     schema = "status string, archive string, member string, error string, " + ", ".join(f"{c} string" for c in out_cols)
-    return files.mapInPandas(read, schema)
+    return files.mapInArrow(read, schema)
 
 
 def ingest_archives(spark: SparkSession, root: str, columns: Sequence[str], output: str) -> tuple[DataFrame, DataFrame]:
