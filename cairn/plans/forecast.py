@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.session import StepTables
 from cairn.sources.tables import read_flights
 
 KNOWN = ["origin", "dest", "carrier", "airline_id", "flight_date", "flight_num", "dep_time", "dep_delay_minutes"]
@@ -33,9 +34,11 @@ def arrival_delay_forecast(flights: DataFrame, since: dt.date = dt.date(2008, 10
     asked = rows.where(F.col("flight_date") >= F.lit(since))
     if overall is None:
         return asked.select(*KNOWN, "arr_delay", F.col("dep_delay_minutes").alias("forecast"))
+    steps = StepTables(flights.sparkSession, "means")
     for code in CODES:
         own = (F.sum(lost) + PRIOR * overall) / (F.count(F.lit(1)) + PRIOR)
-        means = past.groupBy(code).agg(own.alias(f"lost_{code}"))
+        # Read back with its known, small size, it is sent to the flights, which stay where they are.
+        means = steps.keep(past.groupBy(code).agg(own.alias(f"lost_{code}")))
         rows = rows.join(means, code, "left").fillna(overall, [f"lost_{code}"])
     ready = VectorAssembler(inputCols=["dep_delay_minutes", *[f"lost_{c}" for c in CODES]], outputCol="features").transform(rows)
     train = ready.where((F.col("flight_date") < F.lit(since)) & F.col("arr_delay").isNotNull())

@@ -60,3 +60,14 @@ def test_published_messages_decode_to_the_flights(spark, small_dir, tmp_path):
     for topic, layout in LAYOUTS.items():
         assert set(layout) <= set(DECODED_COLUMNS)
         assert rows_of(decoded.where(F.col("topic") == topic).select(*layout)) == rows_of(flights.select(*layout))
+
+
+def test_forecast_leaves_flights_where_they_are(spark, medium_dir):
+    """The means of the codes are sent to the flights, also where the flights are too many to be sent."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        plan = run_arrival_delay_forecast(spark, medium_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("BroadcastHashJoin") == 4 and "hashpartitioning" not in plan
