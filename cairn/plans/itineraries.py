@@ -32,8 +32,12 @@ PM_LEG_KEY = ["origin", "flight_date", "dest"]
 
 
 def distinct_legs(flights: DataFrame) -> DataFrame:
-    """Each distinct leg record (the seven leg columns; NULL equals NULL) exactly once."""
-    return flights.select(*LEG_COLUMNS).distinct()
+    """Each distinct leg record (the seven leg columns; NULL equals NULL) exactly once.
+
+    Few records are repeated, so they are dealt out before they are compared: a task then remembers those of
+    its share only, not all records of a large input split.
+    """
+    return flights.select(*LEG_COLUMNS).repartition(*LEG_COLUMNS[:5]).distinct()
 
 
 def best_legs(flights: DataFrame) -> DataFrame:

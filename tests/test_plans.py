@@ -53,3 +53,8 @@ def test_text_and_links_stay_in_the_jvm(spark, small_dir):
 def test_host_bandwidth_shuffles_once(spark, small_dir):
     p = plan(tm.run_host_bandwidth(spark, small_dir))
     assert p.count("hashpartitioning(ts") == 1
+
+
+def test_leg_records_are_dealt_out_before_they_are_compared(spark, small_dir):
+    p = plan(it.run_distinct_legs(spark, small_dir))
+    assert p.count("Exchange") == 1 and "HashAggregate" not in p[p.index("Exchange"):]
