@@ -12,6 +12,8 @@ reader never meets half a month, and loading a delivery again gives the same row
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from cairn.sources.tables import FLIGHT_COLUMNS
 #: Header names of the archives' columns, in the order of the store's columns.
 HEADERS = ["Origin", "Dest", "UniqueCarrier", "AirlineID", "FlightDate", "FlightNum", "DepTime", "DepDelayMinutes",
            "ArrDelay", "CarrierDelay", "Cancelled"]
+#: Rows that one task writes, about.
+TASK_ROWS = 1_000_000
 MONTH_IN_NAME = r"([0-9]{4}-[0-9]{2})[^/]*$"
 
 
@@ -35,7 +39,7 @@ def load_delivery(spark: SparkSession, delivery: str, store: str) -> DataFrame:
     """
     steps = StepTables(spark, "delivery")
     month = F.regexp_extract("archive", MONTH_IN_NAME, 1)
-    read = steps.keep(read_archives(spark, delivery, HEADERS).withColumn("month", month))
+    read = steps.keep(read_archives(spark, delivery, HEADERS))
     damaged = read.where("status = 'reject'").select("archive", "error")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.zip").load(delivery)
     named = files.select(F.col("path").alias("archive")).withColumn("month", month)
@@ -45,9 +49,10 @@ def load_delivery(spark: SparkSession, delivery: str, store: str) -> DataFrame:
     if not good.isEmpty():
         target = f"{store.rstrip('/')}/load={max(_loads(spark, store), default=0) + 1:010d}"
         columns = [typed(F.col(snake_case(h)), c).cast(FIELD_TYPES[c]).alias(c) for h, c in zip(HEADERS, FLIGHT_COLUMNS)]
-        rows = read.where("status = 'row'").join(good.select("archive"), "archive", "left_semi")
-        rows.select("month", *columns).repartition("month", F.pmod(F.xxhash64("flight_date", "flight_num"), F.lit(8))).write.partitionBy(
-            "month").parquet(f"{target}/rows")
+        rows = read.where("status = 'row'").join(good, "archive")
+        # Each task sorts its rows by month, so a larger delivery has more tasks, not larger ones.
+        tasks = max(1, math.ceil(read.count() / TASK_ROWS))
+        rows.select("month", *columns).repartition(tasks, *FLIGHT_COLUMNS).write.partitionBy("month").parquet(f"{target}/rows")
         good.select("month").distinct().coalesce(1).write.parquet(f"{target}/months")
     steps.drop(read)
     return rejects

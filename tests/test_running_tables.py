@@ -6,6 +6,7 @@ import datetime as dt
 import zipfile
 
 from cairn.session import scratch_path
+from cairn.sources import flight_store
 from cairn.sources.flight_store import HEADERS, load_delivery, read_store
 from cairn.streaming import flights as sf
 from cairn.streaming.routes import stream_top_carriers_per_route
@@ -87,3 +88,12 @@ def test_route_rankings_fall_and_go_on_after_a_stop(spark):
     deliver("c", 0, ["A,B,XX,0.00,0.00"])  # delivered again
     assert run() == [("A", "B", 1, "WW", 100.0), ("A", "B", 2, "XX", 50.0), ("A", "C", 1, "ZZ", 0.0)]
     assert [r["msg_value"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["A,B,XX"]
+
+
+def test_large_months_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    """A made-up month of 200 flights, with about 20 for each task."""
+    monkeypatch.setattr(flight_store, "TASK_ROWS", 20)
+    archive(tmp_path / "first", "2008-06.zip", *[(f"A{i}", "2008-06-01", f"{i}.0") for i in range(200)])
+    flight_store.load_delivery(spark, str(tmp_path / "first"), str(tmp_path / "store"))
+    assert len(list((tmp_path / "store").glob("load=*/rows/month=2008-06/*.parquet"))) >= 8
+    assert sorted(r["arr_delay"] for r in flight_store.read_store(spark, str(tmp_path / "store")).collect()) == list(range(200))
