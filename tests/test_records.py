@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
-
+import io
 import os
 import uuid
 import zipfile
@@ -12,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.plans import feed as fd
+from cairn.sources import archives
 from cairn.sources.archives import ingest_archives, snake_case
 from cairn.sources.features import named_feature_rejects, parse_labelled_features, parse_named_features
 from cairn.sources.records import LAYOUTS, decode_messages, message_rejects, parse_records, record_rejects
@@ -95,3 +97,20 @@ def test_archive_ingest(spark, tmp_path):
     assert rows_of(rows) == sorted([("AAA", "BBB", "2008-01-01", "16.0"), ("AAA", "BBB", "2008-01-01", "16.0"),
                                     (" YY", "ZZZ", "2008-02-02", "")], key=repr)
     assert [r["archive"].rsplit("/", 1)[-1] for r in rejects.collect()] == ["bad.zip"]
+
+
+def test_archives_are_parsed_in_blocks(monkeypatch):
+    """Made-up members: only rows from a block with a short or long row on are read one by one."""
+    monkeypatch.setattr(archives, "BLOCK_BYTES", 1000)
+    plain = [[str(i), f'{i},"x"\n' if i % 7 == 0 else "", "é"] for i in range(2000)]
+    odd = [["a"], ["b", "", "c", "surplus"], ["d", "e", "f"]]
+    with zipfile.ZipFile(io.BytesIO(), "w") as zf:
+        for name, rows in (("plain", plain), ("odd", plain + odd), ("empty", [])):
+            text = io.StringIO(newline="")
+            csv.writer(text).writerows([["x", "y", "z"], *rows])
+            zf.writestr(name, text.getvalue() + "\n")
+        read = lambda name: [r for c in archives._chunks(zf, name, 3, [2, 0]) for r in zip(*(a.to_pylist() for a in c))]
+        assert read("odd") == [(r[2], r[0]) for r in plain] + [(None, "a"), ("c", "b"), ("f", "d")]
+        assert read("empty") == []
+        monkeypatch.setattr(archives.csv, "reader", None)
+        assert read("plain") == [(r[2], r[0]) for r in plain]
