@@ -60,3 +60,19 @@ def test_turning_links_round_swaps_in_and_out(spark, small_dir):
 def test_of_equal_sets_the_least_id_decides(spark):
     assert regions(spark, [(5, 6), (6, 5), (2, 3), (3, 2), (9, 2)]) == {2: "core", 3: "core", 5: "other", 6: "other", 9: "in"}
     assert regions(spark, [(3, 4), (4, 1)]) == {1: "core", 4: "in", 3: "in"}
+
+
+def test_no_region_smaller_than_the_core_is_searched(spark, monkeypatch):
+    def search(*_):
+        raise AssertionError("searched for a set larger than the core")
+
+    monkeypatch.setattr("cairn.operators.regions.largest_strong_set", search)
+    assert regions(spark, [(1, 2), (2, 3), (3, 1), (4, 1), (3, 5), (6, 6)]) == {
+        1: "core", 2: "core", 3: "core", 4: "in", 5: "out", 6: "other"}
+
+
+def test_page_with_most_links_is_outside_the_core(spark):
+    many = [(i, 50) for i in range(60, 64)] + [(50, i) for i in range(70, 74)]
+    ring = [(80, 81), (81, 82), (82, 83), (83, 80), (83, 60)]
+    assert regions(spark, many + ring) == expected_regions(many + ring)
+    assert regions(spark, many + ring)[50] == "out"
